@@ -45,7 +45,7 @@ def archive_changes(messages: DataFrame, store: Store) -> int:
     )
     with store.transaction() as tx:
         if not tx.is_empty(CHANGE_LOG):
-            entries, _ = tx.stage(entries)
+            entries = materialize(entries)
             archived = tx.read(CHANGE_LOG, keys_of=entries, key_filter=within_range_of(entries, "lsn"))
             entries = without_keys_of(entries, archived, CHANGE_LOG.key)
         # Rebalancing gathers a quiet day into one file and still spreads a busy one over many tasks.

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.functions.delimited import csv_fields, is_one_quoted_field, positions_in, unquoted
-from boardflow.functions.text import stripped, stripped_or_null, without_trailing_semicolons
+from boardflow.functions.text import cleaned_value, stripped, without_trailing_semicolons
 from boardflow.ingest.layout import bind_columns, data_rows, file_blocks
 from boardflow.operators.parsing import with_column_once
 from boardflow.schemas import EVENT_COLUMNS
+from boardflow.session import materialize
 from boardflow.sinks.store import Store, Table
 from boardflow.sources.exports import read_lines
 
@@ -36,10 +37,11 @@ def load_quoted_lines(lines: DataFrame, store: Store) -> None:
         .when(F.size("fields") < F.col("header_fields"), "fewer fields than the header")
     )
     with store.transaction() as tx:
-        blocks, _ = tx.stage(file_blocks(lines).withColumns(facts))
+        blocks = materialize(file_blocks(lines).withColumns(facts))
         rows = data_rows(lines, blocks).withColumn("fields", csv_fields(F.col("line_text")))
-        rows = bind_columns(rows.withColumn("reason", reason), F.transform("fields", stripped_or_null), EVENT_COLUMNS)
-        judged, _ = tx.stage(
+        values = F.transform("fields", lambda field: cleaned_value(field, stripped))
+        rows = bind_columns(rows.withColumn("reason", reason), values, EVENT_COLUMNS)
+        judged = materialize(
             rows.selectExpr("file_id", "line_no", *EVENT_COLUMNS, "reason", "nvl2(reason, raw_text, NULL) AS raw_text")
         )
         tx.replace(PARSED_ROWS, judged.where("reason IS NULL"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.functions.delimited import bar_fields, name_array, positions_in
+from boardflow.functions.text import starts_within
 from boardflow.ingest.layout import bind_columns, data_rows, file_blocks
 from boardflow.ingest.tracking_load import tracking_header_names, tracking_value
 from boardflow.operators.parsing import with_column_once
@@ -20,11 +21,15 @@ from boardflow.schemas import EVENT_COLUMNS
 from boardflow.session import materialize
 from boardflow.sources.dataset import read_table
 
-# A value's shape is the set of these traits that it has. The first piece of a split value keeps most of them.
-TRAITS = ("[0-9]", "[0-9]{10}", r"\p{L}", r"\S \S", r"\A\s", "[{]", ":", "/", "[.]", "-")
-SHAPES = 1 << len(TRAITS)
+# A value's shape is its kind of first character, its rough length, and which of these marks it holds.
+# The first piece of a split value keeps most of that.
+FIRST_CHARACTERS = ("09", "AZ", "az", "  ", "{{", '""')
+LENGTH_CLASSES = 5
+MARKS = " :/-."
+SHAPES = (len(FIRST_CHARACTERS) + 1) * LENGTH_CLASSES << len(MARKS)
 
-FREE_TEXT_COLUMNS = ("custom_track", "dl", "dt", "ed", "rl", "ua", "utm_campaign", "utm_content", "utm_term")
+# Columns in which commas are usual: free text, and bids with a decimal comma.
+FREE_TEXT_COLUMNS = ("bid", "custom_track", "dl", "dt", "ed", "rl", "ua", "utm_campaign", "utm_content", "utm_term")
 
 # Log-odds of a field that continues the one before it, and of one that trails behind the last column.
 CONTINUES_FREE_TEXT = -2.0
@@ -46,7 +51,8 @@ def realign_rows(lines: DataFrame) -> DataFrame:
         "positions": positions_in(names, EVENT_COLUMNS),
         "column_nos": F.transform(names, lambda name: F.array_position(name_array(EVENT_COLUMNS), name).cast("int")),
     }
-    blocks = materialize(file_blocks(lines).withColumns(facts))
+    continues = F.transform("names", lambda _, position: _odds_of_continuing(position))
+    blocks = materialize(file_blocks(lines).withColumns(facts).withColumn("continues", continues))
     rows = with_column_once(data_rows(lines, blocks), "fields", bar_fields(F.col("line_text")))
     rows = rows.withColumn("surplus", F.size("fields") - F.size("names"))
     shapes = F.transform("fields", _shape)
@@ -55,22 +61,24 @@ def realign_rows(lines: DataFrame) -> DataFrame:
     shifted = with_column_once(rows.where("surplus > 0"), "shapes", shapes)
     aligned = with_column_once(shifted, "best", _best_alignment(likelihoods))
 
-    def fields_of(position: Column) -> Column:
-        earlier = F.size(F.filter("best.takers", lambda taker: taker < position))
-        own = F.size(F.filter("best.takers", lambda taker: taker == position))
-        return F.slice("fields", position + earlier + 1, own + 1)
+    def width(start: Column, position: Column) -> Column:
+        end = F.when(_is_trailed(position), start + 1).otherwise(F.size("fields"))
+        return F.coalesce(F.get("best.starts", position + 1), end) - start
 
-    def rejoined(_: Column, position: Column) -> Column:
+    def rejoined(start: Column, width: Column) -> Column:
         # A bar with a space on both sides was written as a bar; any other was a comma.
-        return tracking_value(F.regexp_replace(F.array_join(fields_of(position), "|"), r"(?<! )\||\|(?! )", ","))
-
-    taker_names = F.transform(F.array_distinct("best.takers"), lambda taker: F.get("names", taker))
-    trailing = fields_of(F.size("names"))
-    return bind_columns(aligned, F.transform("names", rejoined), EVENT_COLUMNS).select(
+        text = F.regexp_replace(F.array_join(F.slice("fields", start + 1, width), "|"), r"(?<! )\||\|(?! )", ",")
+        return F.when(width == 1, F.get("fields", start)).otherwise(text)
+
+    aligned = aligned.withColumn("widths", F.transform("best.starts", width))
+    values = F.transform(F.zip_with("best.starts", "widths", rejoined), tracking_value)
+    wide_names = F.filter("names", lambda _, position: F.get("widths", position) > 1)
+    trailing = F.slice("fields", F.expr("element_at(best.starts, -1) + element_at(widths, -1) + 1"), F.col("surplus"))
+    return bind_columns(aligned, values, EVENT_COLUMNS).select(
         "file_id",
         "line_no",
         F.col("surplus").alias("surplus_fields"),
-        F.array_join(taker_names, ",").alias("rejoined_columns"),
+        F.array_join(wide_names, ",").alias("rejoined_columns"),
         F.when(F.size(trailing) > 0, F.array_join(trailing, "|")).alias("trailing_text"),
         (F.col("best.score") / F.size("fields")).alias("fit"),
         *EVENT_COLUMNS,
@@ -78,7 +86,25 @@ def realign_rows(lines: DataFrame) -> DataFrame:
 
 
 def _shape(field: Column) -> Column:
-    return sum(field.rlike(trait).cast("int") * (1 << bit) for bit, trait in enumerate(TRAITS))
+    kinds = (F.when(starts_within(field, *ends), kind) for kind, ends in enumerate(FIRST_CHARACTERS, 1))
+    first = F.coalesce(*kinds, F.lit(0))
+    length = F.least(F.log2(F.octet_length(field) + 1).cast("int"), F.lit(LENGTH_CLASSES - 1))
+    marks = sum(field.contains(mark).cast("int") * (1 << bit) for bit, mark in enumerate(MARKS))
+    return (first * LENGTH_CLASSES + length) * (1 << len(MARKS)) + marks
+
+
+def _is_free_text(position: Column) -> Column:
+    return F.get("column_nos", position).isin([EVENT_COLUMNS.index(name) + 1 for name in FREE_TEXT_COLUMNS])
+
+
+def _is_trailed(position: Column) -> Column:
+    """Whether fields behind this header position belong to no column at all."""
+    return (position == F.size("names") - 1) & ~_is_free_text(position)
+
+
+def _odds_of_continuing(position: Column) -> Column:
+    odds = F.when(_is_free_text(position), CONTINUES_FREE_TEXT).when(_is_trailed(position), TRAILS)
+    return odds.otherwise(CONTINUES_OTHER)
 
 
 def _learn_shapes(aligned: DataFrame) -> Column:
@@ -94,37 +120,30 @@ def _learn_shapes(aligned: DataFrame) -> Column:
 
 
 def _best_alignment(likelihoods: Column) -> Column:
-    """(score, takers) of the likeliest alignment; `takers` has the header position that takes each surplus field.
+    """(score, starts) of the likeliest alignment; `starts` has the field at which each header position begins.
 
-    After each field, state k holds the best alignment so far in which k fields were surplus.
+    After each field there is one state per header position that the field can belong to, holding the best
+    alignment that leads there. The work is therefore linear in the row's length, however many commas it had.
     """
-    free_text = [EVENT_COLUMNS.index(name) + 1 for name in FREE_TEXT_COLUMNS]
 
-    def alignment(score: Column, takers: Column) -> Column:
-        return F.when(score.isNotNull(), F.struct(score.alias("score"), takers.alias("takers")))
+    def lowest_position(field_no: Column) -> Column:
+        return F.greatest(field_no - F.col("surplus"), F.lit(-1))
+
+    def extended(state: Column, gain: Column, starts: Column) -> Column:
+        return F.when(state.isNotNull(), F.struct((state["score"] + gain).alias("score"), starts.alias("starts")))
 
     def read_field(states: Column, field_no: Column) -> Column:
-        def best(state: Column, surplus: Column) -> Column:
-            position = F.least(field_no - surplus, F.size("names"))
-            column_no = F.get("column_nos", position)
-            starts = F.get(F.get(likelihoods, column_no), F.get("shapes", field_no))
-            is_last = position == F.size("names") - 1
-            trails = is_last & ~column_no.isin(free_text)
-            continues = F.when(column_no.isin(free_text), CONTINUES_FREE_TEXT).when(is_last, TRAILS)
-            continues = continues.when(column_no.isNotNull(), CONTINUES_OTHER)
-            fewer = F.get(states, surplus - 1)
-            return F.greatest(
-                alignment(state["score"] + starts, state["takers"]),
-                alignment(fewer["score"] + continues, F.array_append(fewer["takers"], position + trails.cast("int"))),
-            )
-
-        return F.transform(states, best)
-
-    start = F.expr(
-        "CAST(transform(sequence(0, surplus), k -> IF(k = 0, struct(0D, array()), NULL))"
-        " AS array<struct<score: double, takers: array<int>>>)"
-    )
-    return F.aggregate(F.sequence(F.lit(0), F.size("fields") - 1), start, read_field)[F.col("surplus")]
+        def best(position: Column) -> Column:
+            previous, same = (F.get(states, at - lowest_position(field_no - 1)) for at in (position - 1, position))
+            likelihood = F.get(F.get(likelihoods, F.get("column_nos", position)), F.get("shapes", field_no))
+            begun = extended(previous, likelihood, F.array_append(previous["starts"], field_no))
+            continued = extended(same, F.get("continues", position), same["starts"])
+            return F.when(position >= 0, F.greatest(begun, continued))
+
+        return F.transform(F.sequence(lowest_position(field_no), F.least(field_no, F.size("names") - 1)), best)
+
+    before_first_field = F.expr("CAST(array((0, array())) AS array<struct<score: double, starts: array<int>>>)")
+    return F.element_at(F.aggregate(F.sequence(F.lit(0), F.size("fields") - 1), before_first_field, read_field), -1)
 
 
 def tracking_shifted_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

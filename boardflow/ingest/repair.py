@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from boardflow.functions.text import repaired_line
-from boardflow.sources.exports import read_lines, write_lines
-
-
-def repair_lines(lines: DataFrame) -> DataFrame:
-    """Repair every line, headers and blank lines included, so that line numbers keep their meaning."""
-    return lines.withColumn("line_text", repaired_line(F.col("line_text")))
+from boardflow.sources.exports import edit_lines
 
 
 def repair_files(spark: SparkSession, input_path: str, output_path: str) -> str:
-    """Write a repaired copy of each export and return its folder. A rerun replaces the earlier output."""
-    return write_lines(repair_lines(read_lines(spark, input_path)), output_path)
+    """Write a repaired copy of each export and return its folder. A rerun replaces the earlier output.
+
+    Every line is kept, headers and blank lines included, so that line numbers keep their meaning.
+    """
+    return edit_lines(spark, input_path, output_path, repaired_line)

@@ -12,10 +12,10 @@ from boardflow.functions.text import na_to_null
 from boardflow.functions.times import utc_now
 from boardflow.ingest.layout import bind_columns
 from boardflow.ingest.source_table import QUARANTINE, LoadReport, SourceTable
-from boardflow.operators.keyed import first_per_key, without_keys_of
+from boardflow.operators.keyed import first_per_key
 from boardflow.operators.parsing import with_column_once
 from boardflow.schemas import POSTING_COLUMNS, SEARCH
-from boardflow.session import materialize
+from boardflow.session import materialize, materialize_counted
 from boardflow.sources.exports import read_records
 
 
@@ -60,7 +60,7 @@ def load_search_records(records: DataFrame, target: SourceTable, offsets_path: s
     with target.loading(as_lines(records), offsets_path, header_facts(), header_problem()) as load:
         tx, report = load.tx, load.report
         reason = F.coalesce("malformed", F.when(F.isnull("job_id"), "no job_id"))
-        parsed, pending_count = tx.stage(
+        parsed, pending_count = materialize_counted(
             parse_postings(load.pending).select(
                 "file_id",
                 "line_no",
@@ -71,7 +71,7 @@ def load_search_records(records: DataFrame, target: SourceTable, offsets_path: s
         )
         valid = parsed.where("reason IS NULL")
         firsts = first_per_key(valid, ["job_id"], ["file_id", "line_no"])
-        new = without_keys_of(firsts, tx.read(target.entries, keys_of=valid), ["job_id"])
+        new = firsts.join(tx.read(target.entries, keys_of=valid), "job_id", "left_anti")
         report.inserted = target.append(tx, new.withColumn("updated_at", utc_now()))
         rejected = parsed.where("reason IS NOT NULL").withColumnRenamed("line_no", "place_in_file")
         report.rejected = tx.merge(QUARANTINE, rejected)

@@ -38,7 +38,7 @@ def recommend(events: DataFrame, postings: DataFrame, size: int) -> DataFrame:
     interests = listed.groupBy("uid", "list").agg(F.count("*").alias("clicks"))
     weight = F.when(F.col("list") == _OVERALL, SMOOTHING_CLICKS).otherwise(F.col("clicks"))
     wanted = _top_ranks(interests.withColumns({"weight": weight, "depth": F.col("clicks") + size}))
-    candidates = salted_join(wanted, _ranked_lists(listed, 2 * click_count), ["list", "rank"])
+    candidates = salted_join(wanted, _ranked_lists(listed), ["list", "rank"])
 
     # A posting reached through its category also earns the overall part of its score.
     score = F.col("weight") * F.col("share") + F.when(F.col("list") == _OVERALL, 0).otherwise(
@@ -49,11 +49,10 @@ def recommend(events: DataFrame, postings: DataFrame, size: int) -> DataFrame:
     return top_per_key(unseen, ["uid"], [F.desc("score"), "job_id"], size).select("uid", "place", "job_id")
 
 
-def _ranked_lists(listed: DataFrame, row_count: int) -> DataFrame:
+def _ranked_lists(listed: DataFrame) -> DataFrame:
     """Each list's postings with their `visitors`, `rank` by popularity and `share` of the list's clicks."""
-    # The hash spreads the many postings with equal counts, so that a long list can be cut anywhere.
-    order = F.expr("-visitors + pmod(xxhash64(job_id), 65536) / 65536")
-    popularity = listed.groupBy("list", "job_id").agg(F.count("*").alias("visitors")).withColumn("order", order)
+    counts = listed.groupBy("list", "job_id").agg(F.count("*").alias("visitors"))
+    popularity, row_count = materialize_counted(counts.withColumn("order", -F.col("visitors")))
     timeline = Timeline.of(popularity, ["list"], ["order", "job_id"], row_count)
     ranked = timeline.before(popularity, ahead=total(F.lit(1)), clicks_ahead=total(F.col("visitors")))
     ranked = timeline.after(ranked, clicks_behind=total(F.col("visitors")))

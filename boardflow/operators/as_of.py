@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 
 from boardflow.operators.timeline import Timeline, greatest
 
-_SLOTS_PER_TICK = 256
-
 
 def greatest_as_of(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, fact: str) -> DataFrame:
-    """Add to each row the greatest `fact` among its key's facts whose integer `time` is not after its own.
+    """Add to each row the greatest `fact` among its key's facts whose `time` is not after its own.
 
     Both sides are merged into one timeline, so the work is linear and no row is paired with every fact.
     Null keys match nothing.
     """
 
-    def slotted(side: DataFrame, first_slot: int) -> DataFrame:
-        # Facts take the early slots of a tick and rows the late ones; a burst at one instant stays divisible.
-        slot = first_slot + F.pmod(F.hash(*side.columns), F.lit(_SLOTS_PER_TICK // 2))
-        return side.withColumns({"_slot": F.col(time) * _SLOTS_PER_TICK + slot, "_asks": F.lit(first_slot > 0)})
+    def marked(side: DataFrame, asks: bool) -> DataFrame:
+        # Within one instant facts come first, and the hash keeps a burst of rows divisible.
+        return side.withColumns({"_asks": F.lit(asks), "_tie": F.hash(*side.columns)})
 
     known = facts.select(*keys, time, fact).dropna(subset=list(keys))
-    merged = slotted(rows, _SLOTS_PER_TICK // 2).unionByName(slotted(known, 0), allowMissingColumns=True)
-    answered = Timeline.of(merged, keys, ["_slot"]).before(merged, _answer=greatest(F.col(fact)))
+    merged = marked(rows, asks=True).unionByName(marked(known, asks=False), allowMissingColumns=True)
+    answered = Timeline.of(merged, keys, [time, "_asks", "_tie"]).before(merged, _answer=greatest(F.col(fact)))
     return answered.where("_asks").select(*rows.columns, F.col("_answer").alias(fact))

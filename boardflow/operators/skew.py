@@ -27,6 +27,7 @@ class HotKeys:
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
+    row_count: int = 0
     pieces: int = 1
 
     @classmethod
@@ -47,14 +48,18 @@ class HotKeys:
 
         rows_per_task = seen.get["rows"] / tasks
         hot = [key for key in largest if key.size > rows_per_task]
-        pieces = math.ceil(_PIECES_PER_TASK * sum(key.size for key in hot) / rows_per_task)
-        return cls(tuple(keys), tuple(key.key_hash for key in hot), max(pieces, 1))
+        hot_rows = sum(key.size for key in hot)
+        pieces = math.ceil(_PIECES_PER_TASK * hot_rows / rows_per_task)
+        return cls(tuple(keys), tuple(key.key_hash for key in hot), hot_rows, max(pieces, 1))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def key_hash(self) -> Column:
+        return F.xxhash64(*self.keys)
+
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return self.key_hash().isin(*self.hashes)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys in which the hot keys of `rows` are salted.

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import ArrayType
 
-from boardflow.functions.times import epoch_micros
 from boardflow.operators.skew import HotKeys
 from boardflow.session import materialize
 
+_PROBES_PER_RANGE = 20
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -50,27 +51,31 @@ def nearest(value: Column) -> Fold:
 class Timeline:
     """An order within each key, and the points at which hot keys are cut.
 
-    The order columns tell a key's rows apart, and the first is a number or timestamp that is never null.
-    Where keys are cut, scanned rows keep `range_column`, so that a further scan needs no further shuffle.
+    The order columns tell a key's rows apart. Where keys are cut, scanned rows keep `range_column`, so
+    that a further scan needs no further shuffle.
     """
 
     hot: HotKeys
     order: tuple[str, ...]
-    cuts: tuple[float, ...] = ()
+    cuts: tuple[str, ...] = ()
     range_column: str = field(default_factory=lambda: f"_range_{uuid.uuid4().hex[:8]}")
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
-    ) -> Timeline:
-        """Measure `rows`. The timeline also serves rows derived from them, such as pre-aggregated ones."""
-        hot = HotKeys.find(rows, keys, row_count)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Timeline:
+        """Measure `rows`. The timeline also serves rows derived from them, such as pre-aggregated ones.
+
+        As in `repartitionByRange`, a few random probes per range place the cuts. Any cuts give the same result.
+        """
+        uncut = cls(HotKeys.find(rows, keys, row_count), tuple(order))
+        hot = uncut.hot
         if not hot:
-            return cls(hot, tuple(order))
-        positions = rows.where(hot.is_hot()).select(_position(rows, order[0]).alias("position"))
-        shares = [piece / hot.pieces for piece in range(1, hot.pieces)]
-        cuts = positions.approxQuantile("position", shares, 0.25 / hot.pieces)
-        return cls(hot, tuple(order), tuple(sorted(set(cuts))))
+            return uncut
+        share = min(_PROBES_PER_RANGE * hot.pieces / hot.row_count, 1.0)
+        probes = rows.where(hot.is_hot()).select(uncut._place().alias("place")).sample(share, seed=0)
+        in_order = F.sort_array(F.collect_list("place"))
+        places = probes.agg(F.transform(in_order, lambda place: F.to_json(place))).first()[0]
+        stride = max(len(places) // hot.pieces, 1)
+        return replace(uncut, cuts=tuple(places[stride::stride]))
 
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, computed over the key's earlier rows."""
@@ -84,8 +89,7 @@ class Timeline:
         group, far = self.hot.keys, dict.fromkeys(folds, F.lit(None))
         if self.cuts:
             if self.range_column not in rows.columns:
-                range_no = F.when(self.hot.is_hot(), _range_no(_position(rows, self.order[0]), self.cuts))
-                rows = rows.withColumn(self.range_column, range_no.otherwise(0))
+                rows = self._with_range(rows)
             group, far = (*group, self.range_column), {name: F.col(f"_carried.{name}") for name in folds}
             rows = rows.join(self._carried(rows, folds, backwards), F.struct(*group) == F.col("_group"), "left")
 
@@ -96,6 +100,22 @@ class Timeline:
         }
         return rows.withColumns(results).drop("_group", "_carried")
 
+    def _place(self) -> Column:
+        return F.struct(self.hot.key_hash().alias("_key_hash"), *self.order)
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        """Number each hot row's range by the cuts at or before it, found by binary search."""
+        place = self._place()
+        place_type = rows.select(place).schema[0].dataType
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(place_type)))
+        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+        range_no = F.when(self.hot.is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        return rows.withColumn(self.range_column, range_no)
+
     def _carried(self, rows: DataFrame, folds: dict[str, Fold], backwards: bool) -> DataFrame:
         """For each range of a hot key, the folds over all ranges that the scan passes before it."""
 
@@ -120,19 +140,3 @@ def _other_rows(group: Sequence[str], order: Sequence[str], backwards: bool) ->
     direction = F.desc if backwards else F.asc
     window = Window.partitionBy(*group).orderBy(*map(direction, order))
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _position(rows: DataFrame, name: str) -> Column:
-    is_time = isinstance(rows.schema[name].dataType, TimestampNTZType)
-    return (epoch_micros(F.col(name)) if is_time else F.col(name)).cast("double")
-
-
-def _range_no(position: Column, cuts: Sequence[float]) -> Column:
-    """The number of cuts at or below the position, found by binary search."""
-    table = F.split(F.lit(",".join(map(repr, cuts))), ",").cast("array<double>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)

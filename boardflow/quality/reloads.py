@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from boardflow.operators.keyed import first_per_key
 from boardflow.operators.skew import salted_join
 from boardflow.schemas import EVENT_COLUMNS, TRACKING
+from boardflow.session import materialize, materialize_counted
 from boardflow.sinks.store import Store, Table
 from boardflow.sources.dataset import read_table
 
@@ -24,13 +25,13 @@ def remove_reloads(events: DataFrame, store: Store) -> int:
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_COLUMNS)), 256))
     with store.transaction() as tx:
-        keys, count = tx.stage(
+        keys, count = materialize_counted(
             events.select(digest.alias("digest"), F.isnull("updated_at").alias("unstamped"), "updated_at", "uuid")
         )
         earliest = first_per_key(keys, ["digest"], ["unstamped", "updated_at", "uuid"], copies=F.count("*"))
         repeated = earliest.where("copies > 1").selectExpr("digest", "uuid AS kept_uuid", "copies")
         members = salted_join(keys.select("digest", "uuid"), repeated, ["digest"], row_count=count)
-        members, _ = tx.stage(members.drop("digest"))
+        members = materialize(members.drop("digest"))
         kept = events.join(members, "uuid", "left").where("kept_uuid IS NULL OR kept_uuid = uuid")
         tx.replace(KEPT_EVENTS, kept.fillna(1, "copies"))
         return tx.replace(REMOVED_COPIES, members.where("kept_uuid <> uuid"))

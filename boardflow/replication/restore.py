@@ -41,9 +41,9 @@ def resync(source: DataFrame, sink: KeyedSink) -> DataFrame:
 def backfill(source: DataFrame, sink: KeyedSink) -> DataFrame:
     """Append the source rows whose key the sink has never held, and return them. Stored rows do not change."""
     table = sink.table
+    lacking = materialize(source.select(*sink_row(table)).join(sink.store.read(sink.entries), table.key, "left_anti"))
+    fitting = lacking.where(fits(table))
     with sink.store.transaction() as tx:
-        lacking = materialize(source.select(*sink_row(table)).join(tx.read(sink.entries), table.key, "left_anti"))
-        fitting = lacking.where(fits(table))
         appended = tx.append(sink.entries, fitting.withColumn("updated_at", utc_now()))
         quarantined = sink.quarantine_misfits(tx, lacking)
     log.info("%s: %d rows appended, %d quarantined", table.sink_name, appended, quarantined)

@@ -58,7 +58,8 @@ def budget_pacing(events: DataFrame, postings: DataFrame) -> DataFrame:
     so_far = F.sum("spend").over(Window.partitionBy("campaign_id").orderBy("spend_day"))
     paced = daily.withColumn("total_spend", so_far).join(campaign_budgets(postings), "campaign_id", "left")
     shown = (F.col(name).cast("double") for name in ("spend", "total_spend", "budget"))
-    return paced.select("campaign_id", "spend_day", "click_count", *shown, F.expr("total_spend > budget AS over_budget"))
+    over_budget = F.expr("total_spend > budget AS over_budget")
+    return paced.select("campaign_id", "spend_day", "click_count", *shown, over_budget)
 
 
 def channel_report(events: DataFrame) -> DataFrame:
@@ -84,9 +85,9 @@ def repeat_charges(events: DataFrame, within_ms: int = REPEAT_CLICK_MS) -> DataF
         F.count("*").alias("clicks"),
         F.sum("charge").alias("spend"),
         F.min_by("charge", "uuid").alias("first_charge"),
-        F.min("uuid").alias("first_uuid"),
+        F.min("uuid").alias("uuid"),
     )
-    timeline = Timeline.of(clicks, ["uid", "job_id"], ["event_ms", "first_uuid"])
+    timeline = Timeline.of(clicks, ["uid", "job_id"], ["event_ms", "uuid"])
     bursts = timeline.before(bursts, previous_ms=nearest(F.col("event_ms")))
     is_fresh = F.expr(f"previous_ms IS NULL OR event_ms - previous_ms > {within_ms}")
     repeat_spend = F.col("spend") - F.when(is_fresh, F.col("first_charge")).otherwise(0)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.files import Draft, Folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def build_session(app_name: str, master: str | None = None, **settings: str) -> SparkSession:
     """A session for the jobs of this library. Cluster size and packages belong on spark-submit."""
@@ -56,19 +61,32 @@ def write_counted(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     return seen.get["rows"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute rows once into a table in the shared folder; return that table and its row count.
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that the block materializes when it ends, so that a long-running stream leaves none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder, and return that table.
 
-    Unlike a cache, the table survives the loss of executors, and it gives the optimizer a true
-    size to choose joins by. It is removed when the application ends.
+    Unlike a cache, the table survives the loss of executors, and it gives the optimizer a true size to
+    choose joins by. It lasts until the enclosing `temporary_tables` block, or else the application, ends.
     """
     spark = rows.sparkSession
     draft = Draft(shared_folder(spark), "stage")
-    count = write_counted(rows, draft.path)
-    draft.discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(draft.path), count
+    cleanup = _cleanup.get()
+    if cleanup:
+        cleanup.enter_context(draft)
+    rows.write.parquet(draft.path)
+    if not cleanup:
+        draft.discard_on_exit()
+    return spark.read.schema(rows.schema).parquet(draft.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """`materialize_counted` without the count."""
-    return materialize_counted(rows)[0]
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    rows, seen = observed(rows, rows=F.count("*"))
+    return materialize(rows), seen.get["rows"]

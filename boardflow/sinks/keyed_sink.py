@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from boardflow.functions.rows import fits, too_long_columns
 from boardflow.functions.times import utc_now
-from boardflow.operators.keyed import without_keys_of
 from boardflow.schemas import CapturedTable
 from boardflow.session import work_folder
 from boardflow.sinks.store import Store, Table, Transaction
@@ -50,8 +49,7 @@ class KeyedSink:
 
     def insert_new(self, tx: Transaction, rows: DataFrame) -> int:
         """Insert the rows, one per key, whose key the sink has never held; return their number."""
-        key = self.entries.key
-        new = without_keys_of(rows, tx.read(self.entries, keys_of=rows), key)
+        new = rows.join(tx.read(self.entries, keys_of=rows), self.table.key, "left_anti")
         return tx.append(self.entries, new.select(*self.table.sink_columns, utc_now().alias("updated_at")))
 
     def quarantine_misfits(self, tx: Transaction, rows: DataFrame) -> int:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import copy
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from boardflow.files import Draft, Folder
 from boardflow.operators.keyed import with_keys_of, without_keys_of
-from boardflow.session import shared_folder, work_folder, write_counted
+from boardflow.session import temporary_tables, work_folder, write_counted
 
 MAX_FOLDERS = 32
 
@@ -105,16 +105,6 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes to a store that become visible together. Reads see the changes made so far."""
 
-    def __init__(self, folder: Folder, record: dict, cleanup: ExitStack):
-        super().__init__(folder, record)
-        self._cleanup = cleanup
-
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Compute rows once for use within this transaction; return them and their number."""
-        draft = self._cleanup.enter_context(Draft(shared_folder(self.spark), "stage"))
-        count = write_counted(rows, draft.path)
-        return self.spark.read.schema(rows.schema).parquet(draft.path), count
-
     def mark_batch(self, stream_id: str, batch_id: int) -> None:
         self._record["streams"][stream_id] = batch_id
 
@@ -209,12 +199,15 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes when it ends without an error. A block without changes commits nothing."""
+        """Commit the block's changes when it ends without an error. A block without changes commits nothing.
+
+        Tables materialized within the block last only as long as the block.
+        """
         unchanged = self._newest_record()
         unchanged["version"] += 1
         record = copy.deepcopy(unchanged)
-        with ExitStack() as cleanup:
-            yield Transaction(self._folder, record, cleanup)
+        with temporary_tables():
+            yield Transaction(self._folder, record)
         record["tables"] = {name: layout for name, layout in record["tables"].items() if any(layout.values())}
         if record != unchanged:
             self._commits.publish_text(_record_name(record["version"]), json.dumps(record, indent=1))

@@ -81,7 +81,7 @@ class LateEvents(StreamJob):
         timeline = Timeline.of(events, ["partition_no"], ARRIVAL_ORDER, batch.row_count)
         running = timeline.before(timeline.hot.join(events, marks, "left"), batch_mark_ms=greatest(F.col("event_ms")))
         mark = F.greatest("mark_ms", "batch_mark_ms")
-        judged, _ = tx.stage(
+        judged = materialize(
             running.select(
                 "partition_no",
                 "msg_offset",

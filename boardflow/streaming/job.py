@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from boardflow.schemas import CapturedTable
-from boardflow.session import work_folder
+from boardflow.session import materialize_counted, work_folder
 from boardflow.sinks.store import Store, Transaction
 from boardflow.sources.topics import MessageSource, TopicFolder
 
@@ -116,7 +116,7 @@ class StreamJob(ABC):
                 rows.write.format("noop").mode("append").save()
                 log.info("%s: batch %d was committed before", self.name, number)
                 return
-            staged, count = tx.stage(rows)
+            staged, count = materialize_counted(rows)
             counts = {}
             if count:
                 counts = self.write(Batch(stream_id, number, staged, count, tx))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boardflow.operators.changes import CHANGE_ID, deliveries, newest_changes
 from boardflow.replication.apply import merge_deliveries, sink_deliveries
 from boardflow.schemas import ARRIVAL_ORDER, SEARCH
-from boardflow.session import work_folder
+from boardflow.session import materialize, work_folder
 from boardflow.sinks.keyed_sink import KeyedSink
 from boardflow.sinks.store import Store, Table
 from boardflow.streaming.job import Batch, StreamJob
@@ -47,8 +47,8 @@ class CategoryCounts(StreamJob):
         tx = batch.tx
         known = tx.read(self.POSTINGS, keys_of=batch.rows).select("row_key", F.struct("*").alias("old"))
         newest = newest_changes(batch.rows, "is_live", "minor_category")
-        moved, moved_count = tx.stage(newest.join(known, "row_key", "left").where("old IS NULL OR lsn > old.lsn"))
-        tx.merge(self.POSTINGS, moved)
+        moved = materialize(newest.join(known, "row_key", "left").where("old IS NULL OR lsn > old.lsn"))
+        moved_count = tx.merge(self.POSTINGS, moved)
 
         steps = moved.where("is_live").selectExpr("minor_category", "1L AS job_count")
         steps = steps.union(moved.where("old.is_live").selectExpr("old.minor_category", "-1L"))

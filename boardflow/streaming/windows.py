@@ -11,6 +11,7 @@ from boardflow.operators.keyed import top_per_key, within_range_of
 from boardflow.operators.sessions import SESSION_GAP_MS, with_session_start
 from boardflow.operators.timeline import Timeline
 from boardflow.schemas import TRACKING
+from boardflow.session import materialize
 from boardflow.sinks.store import Store, Table
 from boardflow.streaming.dedup import streamed_events
 from boardflow.streaming.job import Batch, StreamJob
@@ -80,7 +81,7 @@ class TrendingJobs(StreamJob):
 
     def write(self, batch: Batch) -> dict[str, int]:
         tx = batch.tx
-        counts, _ = tx.stage(_added_to_stored(batch, self.COUNTS, batch.rows))
+        counts = materialize(_added_to_stored(batch, self.COUNTS, batch.rows))
         tx.merge(self.COUNTS, counts)
         leaders = tx.read(self.RANKING, keys_of=counts, key_filter=within_range_of(counts, "window_ms"))
         contenders = counts.unionByName(leaders.drop("place").join(counts, list(self.COUNTS.key), "left_anti"))
@@ -111,8 +112,8 @@ class VisitorSessions(StreamJob):
         return events.selectExpr("uid", "custom_track", "event_ms AS start_ms")
 
     def write(self, batch: Batch) -> dict[str, int]:
-        events = batch.rows
-        slots = events.groupBy("uid", floor_to(F.col("start_ms"), SESSION_GAP_MS).alias("slot")).agg(
+        events = batch.rows.withColumn("slot", floor_to(F.col("start_ms"), SESSION_GAP_MS))
+        slots = events.groupBy("uid", "slot").agg(
             F.min("start_ms").alias("start_ms"),
             F.max("start_ms").alias("end_ms"),
             F.count("*").alias("event_count"),
