@@ -49,9 +49,13 @@ def is_object(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, object or array. Null for an absent member."""
-    sql_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return json_type_name(F.schema_of_variant(value))
+
+
+def json_type_name(sql_type: Column) -> Column:
+    """The JSON type of a variant that has this schema."""
     names = F.expr(
         "map('STRING', 'string', 'VOID', 'null', 'BIGINT', 'number', 'DECIMAL', 'number', "
         "'DOUBLE', 'number', 'BOOLEAN', 'boolean', 'OBJECT', 'object', 'ARRAY', 'array')"
     )
-    return F.try_element_at(names, sql_type)
+    return F.try_element_at(names, F.regexp_extract(sql_type, "^[A-Z]+", 0))

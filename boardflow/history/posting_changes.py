@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from boardflow.operators.changes import changes, deliveries
-from boardflow.operators.timeline import Timeline
+from boardflow.operators.timeline import Timeline, on_timeline
 from boardflow.schemas import SEARCH
-from boardflow.session import materialize_counted
 
 
 def posting_changes(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
@@ -20,5 +19,4 @@ def posting_changes(messages: DataFrame, fields: Sequence[str] = ()) -> DataFram
 
 def posting_timeline(messages: DataFrame, fields: Sequence[str] = ()) -> tuple[DataFrame, Timeline]:
     """`posting_changes`, decoded once, and the timeline that orders each posting's changes by lsn."""
-    found, count = materialize_counted(posting_changes(messages, fields))
-    return found, Timeline.of(found, ["job_id"], ["lsn"], count)
+    return on_timeline(posting_changes(messages, fields), ["job_id"], ["lsn"])

@@ -15,7 +15,6 @@ from boardflow.operators.as_of import greatest_as_of
 from boardflow.operators.changes import UNAVAILABLE_VALUE
 from boardflow.operators.keyed import last_per_key
 from boardflow.schemas import POSTING_COLUMNS, SEARCH
-from boardflow.session import materialize
 from boardflow.sinks.store import save_table
 from boardflow.sources.dataset import read_table, read_tables
 
@@ -87,7 +86,7 @@ def clicks_with_posting_state(events: DataFrame, messages: DataFrame) -> DataFra
         "job_id", "commit_ms AS event_ms", "struct(lsn, IF(op = 'd', NULL, image) AS image) AS posting"
     )
     state = F.when(F.isnull("posting"), "unknown").when(F.isnull("posting.image"), "deleted").otherwise("live")
-    return greatest_as_of(clicks, materialize(states), ["job_id"], "event_ms", "posting").select(
+    return greatest_as_of(clicks, states, ["job_id"], "event_ms", "posting").select(
         "uuid",
         "job_id",
         timestamp_of(F.col("event_ms")).alias("event_time"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.functions.events import charge, count_kind, is_kind, timed
-from boardflow.operators.timeline import Timeline, nearest
+from boardflow.operators.timeline import nearest, on_timeline
 from boardflow.reports.spend import REPEAT_CLICK_MS
 from boardflow.sources.dataset import read_table
 
@@ -68,8 +68,8 @@ def bot_scores(events: DataFrame) -> DataFrame:
 def _click_pace(events: DataFrame) -> DataFrame:
     """Per uid, the gaps between its clicks and how many were short. Reloaded copies share a time and count once."""
     clicks = timed(events.where(is_kind("click")), "uid").select("uid", "event_ms")
-    timeline = Timeline.of(clicks, ["uid"], ["event_ms"])
-    paced = timeline.before(clicks.distinct(), previous_ms=nearest(F.col("event_ms")))
+    clicks, timeline = on_timeline(clicks.distinct(), ["uid"], ["event_ms"])
+    paced = timeline.before(clicks, previous_ms=nearest(F.col("event_ms")))
     return paced.groupBy("uid").agg(
         F.count("previous_ms").alias("click_gaps"),
         F.count_if(F.col("event_ms") - F.col("previous_ms") <= REPEAT_CLICK_MS).alias("rapid_clicks"),

@@ -11,7 +11,7 @@ from boardflow.operators.graph import connected_components, page_rank
 from boardflow.operators.parsing import with_json_document
 from boardflow.operators.sessions import SESSION_GAP_MS
 from boardflow.operators.skew import salted_join
-from boardflow.operators.timeline import Timeline, nearest
+from boardflow.operators.timeline import nearest, on_timeline
 from boardflow.session import materialize_counted
 from boardflow.sources.dataset import read_table
 
@@ -41,7 +41,7 @@ def identities(events: DataFrame) -> DataFrame:
 def navigation_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of the viewed postings, over visitors' moves from one to the next within a session."""
     views = timed(events.where(is_kind("view")), "uid", "job_id").select("uid", "event_ms", "uuid", "job_id")
-    timeline = Timeline.of(views, ["uid"], ["event_ms", "uuid"])
+    views, timeline = on_timeline(views, ["uid"], ["event_ms", "uuid"])
     steps = timeline.before(views, previous=nearest(F.struct("event_ms", "job_id")))
     moves = steps.where(f"job_id <> previous.job_id AND event_ms - previous.event_ms < {SESSION_GAP_MS}")
     edges = moves.groupBy(F.col("previous.job_id").alias("src"), F.col("job_id").alias("dst"))

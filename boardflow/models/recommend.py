@@ -17,7 +17,7 @@ from boardflow.functions.events import is_kind, timed
 from boardflow.functions.times import to_epoch_ms
 from boardflow.operators.keyed import top_per_key
 from boardflow.operators.skew import salted_join
-from boardflow.operators.timeline import Timeline, total
+from boardflow.operators.timeline import on_timeline, total
 from boardflow.session import materialize, materialize_counted
 from boardflow.sources.dataset import read_tables
 
@@ -52,8 +52,7 @@ def recommend(events: DataFrame, postings: DataFrame, size: int) -> DataFrame:
 def _ranked_lists(listed: DataFrame) -> DataFrame:
     """Each list's postings with their `visitors`, `rank` by popularity and `share` of the list's clicks."""
     counts = listed.groupBy("list", "job_id").agg(F.count("*").alias("visitors"))
-    popularity, row_count = materialize_counted(counts.withColumn("order", -F.col("visitors")))
-    timeline = Timeline.of(popularity, ["list"], ["order", "job_id"], row_count)
+    popularity, timeline = on_timeline(counts.withColumn("order", -F.col("visitors")), ["list"], ["order", "job_id"])
     ranked = timeline.before(popularity, ahead=total(F.lit(1)), clicks_ahead=total(F.col("visitors")))
     ranked = timeline.after(ranked, clicks_behind=total(F.col("visitors")))
     share = "visitors / (clicks_ahead + visitors + clicks_behind) AS share"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardflow.operators.timeline import Timeline, greatest
+from boardflow.operators.timeline import greatest, on_timeline
 
 
 def greatest_as_of(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, fact: str) -> DataFrame:
@@ -23,5 +23,6 @@ def greatest_as_of(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time:
 
     known = facts.select(*keys, time, fact).dropna(subset=list(keys))
     merged = marked(rows, asks=True).unionByName(marked(known, asks=False), allowMissingColumns=True)
-    answered = Timeline.of(merged, keys, [time, "_asks", "_tie"]).before(merged, _answer=greatest(F.col(fact)))
+    merged, timeline = on_timeline(merged, keys, [time, "_asks", "_tie"])
+    answered = timeline.before(merged, _answer=greatest(F.col(fact)))
     return answered.where("_asks").select(*rows.columns, F.col("_answer").alias(fact))

@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardflow.operators.timeline import Timeline, total
+from boardflow.operators.timeline import on_timeline, total
 
 
-def value_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, row_count: int | None = None, **totals: Column
-) -> DataFrame:
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **totals: Column) -> DataFrame:
     """One row per group and distinct value, with `occurrences`, `values_below` and `group_size`.
 
     Spark's exact `percentile` holds a group's distinct values in one task's memory. This sorts them
@@ -22,7 +20,7 @@ def value_ranks(
     counted = rows.groupBy(*keys, value).agg(
         F.count("*").alias("occurrences"), *(column.alias(name) for name, column in totals.items())
     )
-    timeline = Timeline.of(rows, keys, [value], row_count)
+    counted, timeline = on_timeline(counted, keys, [value])
     ranked = timeline.after(timeline.before(counted, values_below=total(occurrences)), _above=total(occurrences))
     return ranked.withColumn("group_size", F.expr("values_below + occurrences + _above")).drop("_above")
 

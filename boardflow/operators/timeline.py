@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from boardflow.operators.skew import HotKeys
-from boardflow.session import materialize
+from boardflow.session import materialize, materialize_counted
 
 _PROBES_PER_RANGE = 20
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Timeline:
-        """Measure `rows`. The timeline also serves rows derived from them, such as pre-aggregated ones.
+        """Measure `rows`, which should be cheap to read again. The timeline also serves rows derived from them.
 
         As in `repartitionByRange`, a few random probes per range place the cuts. Any cuts give the same result.
         """
@@ -73,7 +74,7 @@ class Timeline:
         share = min(_PROBES_PER_RANGE * hot.pieces / hot.row_count, 1.0)
         probes = rows.where(hot.is_hot()).select(uncut._place().alias("place")).sample(share, seed=0)
         in_order = F.sort_array(F.collect_list("place"))
-        places = probes.agg(F.transform(in_order, lambda place: F.to_json(place))).first()[0]
+        places = probes.agg(F.transform(in_order, lambda place: F.to_json(place, _EXACT_JSON))).first()[0]
         stride = max(len(places) // hot.pieces, 1)
         return replace(uncut, cuts=tuple(places[stride::stride]))
 
@@ -107,7 +108,7 @@ class Timeline:
         """Number each hot row's range by the cuts at or before it, found by binary search."""
         place = self._place()
         place_type = rows.select(place).schema[0].dataType
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(place_type)))
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(place_type), _EXACT_JSON))
         steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:
@@ -136,6 +137,12 @@ class Timeline:
         return materialize(summaries.select(F.struct(*group).alias("_group"), F.struct(*carried).alias("_carried")))
 
 
+def on_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Timeline]:
+    """The rows, computed once because measuring and scanning read them several times, and their timeline."""
+    rows, row_count = materialize_counted(rows)
+    return rows, Timeline.of(rows, keys, order, row_count)
+
+
 def _other_rows(group: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
     direction = F.desc if backwards else F.asc
     window = Window.partitionBy(*group).orderBy(*map(direction, order))

@@ -1 +1 @@
-"""End-to-end flows from export files to the dashboard."""
+"""Jobs put together: the flows from export files to the dashboard, and the streams by name."""

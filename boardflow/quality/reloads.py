@@ -23,6 +23,7 @@ def remove_reloads(events: DataFrame, store: Store) -> int:
     Copies are equal in all event columns. They are grouped by a SHA-256 digest of those columns, so that
     only digests and keys are shuffled to find them, not the wide rows.
     """
+    events = events.select(*TRACKING.source_schema.names)
     digest = F.unhex(F.sha2(F.to_json(F.array(*EVENT_COLUMNS)), 256))
     with store.transaction() as tx:
         keys, count = materialize_counted(

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardflow.functions.json import json_type, member
+from boardflow.functions.json import json_type_name, member
 from boardflow.functions.rows import sink_row
 from boardflow.functions.times import HOUR_MS, epoch_micros, floor_to, timestamp_of, whole_ms
 from boardflow.operators.changes import CHANGE_ID, ROW_ID, by_topic, changes, decode, deliveries, value_text
@@ -73,19 +73,17 @@ def hourly_lag(messages: DataFrame) -> DataFrame:
     """Changes per topic and commit hour, with exact percentiles of their delay from commit to broker."""
     found = changes(deliveries(messages, CAPTURED_TABLES), "op", "commit_ms").where("op <> 'r'")
     commit_ms = F.col("commit_ms")
-    lags, count = materialize_counted(
-        found.select(
-            "topic",
-            "op",
-            timestamp_of(floor_to(commit_ms, HOUR_MS)).alias("commit_hour"),
-            (whole_ms(epoch_micros(F.col("msg_time"))) - commit_ms).alias("lag_ms"),
-        )
+    lags = found.select(
+        "topic",
+        "op",
+        timestamp_of(floor_to(commit_ms, HOUR_MS)).alias("commit_hour"),
+        (whole_ms(epoch_micros(F.col("msg_time"))) - commit_ms).alias("lag_ms"),
     )
 
     def percentile(pct: int) -> Column:
         return value_at("lag_ms", F.expr(f"(group_size * {pct} - 1) div 100")).alias(f"p{pct}_ms")
 
-    ranked = value_ranks(lags, ["topic", "commit_hour"], "lag_ms", count, **_op_counts())
+    ranked = value_ranks(lags, ["topic", "commit_hour"], "lag_ms", **_op_counts())
     return ranked.groupBy("topic", "commit_hour").agg(
         *(F.sum(name).alias(name) for name in _OP_COUNTS),
         percentile(50),
@@ -117,7 +115,7 @@ def image_fields(messages: DataFrame) -> DataFrame:
     """Every field name and JSON type found in the images, and whether the source table has such a column."""
     captured = messages.where(F.col("topic").isin([table.topic for table in CAPTURED_TABLES]))
     image = F.try_variant_get(member(F.col("document"), "$.payload.after"), "$", "map<string, variant>")
-    types = F.map_entries(F.transform_values(image, lambda _, value: json_type(value)))
+    types = F.map_entries(F.transform_values(image, lambda _, value: F.schema_of_variant(value)))
     layouts = with_json_document(captured, "document", value_text()).select(
         *MESSAGE_ID, "msg_time", types.alias("layout")
     )
@@ -125,9 +123,9 @@ def image_fields(messages: DataFrame) -> DataFrame:
     counted = layouts.distinct().groupBy("topic", "layout").agg(
         F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
     )
-    fields = counted.selectExpr("*", "inline(layout) AS (field_name, json_type)")
+    fields = counted.selectExpr("*", "inline(layout) AS (field_name, sql_type)")
     is_known = by_topic(CAPTURED_TABLES, lambda table: F.col("field_name").isin(table.source_schema.names))
-    return fields.groupBy("topic", "field_name", "json_type").agg(
+    return fields.groupBy("topic", "field_name", json_type_name(F.col("sql_type")).alias("json_type")).agg(
         F.sum("messages").alias("messages"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

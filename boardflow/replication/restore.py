@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.functions.rows import fits, sink_row
-from boardflow.functions.times import utc_now
 from boardflow.replication.reconcile import compare_with_source
 from boardflow.schemas import SEARCH, TRACKING
-from boardflow.session import materialize
+from boardflow.session import materialize, materialize_counted
 from boardflow.sinks.keyed_sink import KeyedSink
 from boardflow.sources.dataset import read_table
 
@@ -25,13 +24,13 @@ def resync(source: DataFrame, sink: KeyedSink) -> DataFrame:
     """
     key = sink.table.key
     compared = compare_with_source(source, sink.rows(), sink.table)
-    drift = materialize(compared.where("finding <> 'matching' OR NOT source.fits").select(key, "finding", "source"))
+    unsettled = compared.where("finding <> 'matching' OR NOT source.fits")
+    drift, drift_count = materialize_counted(unsettled.select(key, "finding", "source"))
     corrected = drift.where("source.fits")
     with sink.store.transaction() as tx:
-        rows = corrected.select("source.*", utc_now().alias("updated_at"))
-        written = tx.merge(sink.entries, rows, removing=drift.where("finding = 'extra'"))
+        sink.overwrite(tx, corrected.select("source.*"), removing=drift.where("finding = 'extra'"))
         quarantined = sink.quarantine_misfits(tx, drift.select("source.*"))
-    log.info("%s: %d rows changed, %d quarantined", sink.table.sink_name, written, quarantined)
+    log.info("%s: %d rows had drifted, %d quarantined", sink.table.sink_name, drift_count, quarantined)
 
     outcome = F.when(F.col("finding") == "missing", "inserted").when(F.col("finding") == "different", "updated")
     result = sink.rows().join(corrected.select(key, "finding"), key, "left")
@@ -41,10 +40,10 @@ def resync(source: DataFrame, sink: KeyedSink) -> DataFrame:
 def backfill(source: DataFrame, sink: KeyedSink) -> DataFrame:
     """Append the source rows whose key the sink has never held, and return them. Stored rows do not change."""
     table = sink.table
-    lacking = materialize(source.select(*sink_row(table)).join(sink.store.read(sink.entries), table.key, "left_anti"))
+    lacking = materialize(sink.lacking(source.select(*sink_row(table))))
     fitting = lacking.where(fits(table))
     with sink.store.transaction() as tx:
-        appended = tx.append(sink.entries, fitting.withColumn("updated_at", utc_now()))
+        appended = sink.insert(tx, fitting)
         quarantined = sink.quarantine_misfits(tx, lacking)
     log.info("%s: %d rows appended, %d quarantined", table.sink_name, appended, quarantined)
     return fitting

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boardflow.functions.events import charge, count_kind, is_kind, timed
 from boardflow.functions.numbers import amount
 from boardflow.functions.times import HOUR_MS, day_of, floor_to, timestamp_of
-from boardflow.operators.timeline import Timeline, nearest
+from boardflow.operators.timeline import nearest, on_timeline
 from boardflow.sinks.store import Store, Table
 from boardflow.sources.dataset import read_table, read_tables
 
@@ -87,7 +87,7 @@ def repeat_charges(events: DataFrame, within_ms: int = REPEAT_CLICK_MS) -> DataF
         F.min_by("charge", "uuid").alias("first_charge"),
         F.min("uuid").alias("uuid"),
     )
-    timeline = Timeline.of(clicks, ["uid", "job_id"], ["event_ms", "uuid"])
+    bursts, timeline = on_timeline(bursts, ["uid", "job_id"], ["event_ms", "uuid"])
     bursts = timeline.before(bursts, previous_ms=nearest(F.col("event_ms")))
     is_fresh = F.expr(f"previous_ms IS NULL OR event_ms - previous_ms > {within_ms}")
     repeat_spend = F.col("spend") - F.when(is_fresh, F.col("first_charge")).otherwise(0)

@@ -160,3 +160,23 @@ SELECT publisher_id, event_hour, coalesce(n, 0) AS event_count,
         AS anomaly
 FROM grid LEFT JOIN counts USING (publisher_id, event_hour)
 QUALIFY event_hour >= '2025-03-10' AND anomaly IS NOT NULL"""
+
+# The exact figures that the sketches estimate.
+CAMPAIGN_REACH_SQL = f"""
+WITH {TIMED_EVENTS},
+visits AS (SELECT campaign_id, uid, epoch_ms(ms)::date AS day FROM timed WHERE campaign_id || uid IS NOT NULL),
+periods AS (
+    SELECT *, 'day' AS period_kind, day AS period_start FROM visits
+    UNION ALL SELECT *, 'week', date_trunc('week', day)::date FROM visits
+    UNION ALL SELECT *, 'all', min(day) OVER (PARTITION BY campaign_id) FROM visits
+)
+SELECT campaign_id, period_kind, period_start, count(*) AS event_count, count(DISTINCT uid) AS visitors
+FROM periods GROUP BY ALL"""
+
+AUDIENCE_OVERLAP_SQL = """
+WITH audiences AS (
+    SELECT publisher_id, list(DISTINCT uid) AS uids FROM tracking_events WHERE uid IS NOT NULL GROUP BY 1
+)
+SELECT a.publisher_id AS publisher_a, b.publisher_id AS publisher_b,
+    len(list_distinct(a.uids || b.uids)) AS combined_visitors, len(list_intersect(a.uids, b.uids)) AS shared_visitors
+FROM audiences a JOIN audiences b ON a.publisher_id < b.publisher_id"""

@@ -10,7 +10,7 @@ from boardflow.functions.times import DAY_MS, day_of, floor_to, timestamp_of
 from boardflow.operators.as_of import greatest_as_of
 from boardflow.operators.keyed import first_per_key
 from boardflow.operators.sessions import SESSION_GAP_MS, with_session_start
-from boardflow.operators.timeline import Timeline, greatest
+from boardflow.operators.timeline import greatest, on_timeline
 from boardflow.sources.dataset import read_table
 
 ATTRIBUTION_MS = 7 * DAY_MS
@@ -33,8 +33,8 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         count_kind("click").alias("click_count"),
         count_kind("conversion").alias("conversions"),
     )
-    spans = with_session_start(spans, Timeline.of(visits, ["uid"], ["start_ms", "job_id"]), gap_ms)
-    totals = spans.groupBy("uid", "session_ms").agg(
+    spans, timeline = on_timeline(spans, ["uid"], ["start_ms", "job_id"])
+    totals = with_session_start(spans, timeline, gap_ms).groupBy("uid", "session_ms").agg(
         timestamp_of(F.col("session_ms")).alias("session_start"),
         timestamp_of(F.max("end_ms")).alias("session_end"),
         *(F.sum(name).alias(name) for name in ("event_count", "click_count", "conversions")),
@@ -50,10 +50,10 @@ def funnel(events: DataFrame) -> DataFrame:
     kinds = list(FUNNEL_STAGES.values())
     stage = F.array_position(F.lit(kinds), F.col("custom_track")).alias("stage")
     steps = timed(events.where(is_kind(*kinds)), "uid", "job_id").select(*journey, "event_ms", stage)
-    timeline = Timeline.of(steps, journey, ["event_ms", "stage"])
+    steps, timeline = on_timeline(steps.distinct(), journey, ["event_ms", "stage"])
 
     # A step counts once an earlier step of the stage below it counts.
-    steps = steps.distinct().withColumn("reached", F.expr("IF(stage = 1, stage, 0)"))
+    steps = steps.withColumn("reached", F.expr("IF(stage = 1, stage, 0)"))
     for _ in kinds[1:]:
         steps = timeline.before(steps, so_far=greatest(F.col("reached")))
         steps = steps.withColumn("reached", F.expr("IF(stage <= so_far + 1, stage, reached)")).drop("so_far")

@@ -49,8 +49,28 @@ class KeyedSink:
 
     def insert_new(self, tx: Transaction, rows: DataFrame) -> int:
         """Insert the rows, one per key, whose key the sink has never held; return their number."""
-        new = rows.join(tx.read(self.entries, keys_of=rows), self.table.key, "left_anti")
-        return tx.append(self.entries, new.select(*self.table.sink_columns, utc_now().alias("updated_at")))
+        return self.insert(tx, rows.join(tx.read(self.entries, keys_of=rows), self.table.key, "left_anti"))
+
+    def insert(self, tx: Transaction, rows: DataFrame) -> int:
+        """`insert_new` for rows that the sink is known to lack."""
+        return tx.append(self.entries, rows.select(*self.table.sink_columns, utc_now().alias("updated_at")))
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the sink neither holds nor has seen deleted."""
+        return rows.join(self.store.read(self.entries), self.table.key, "left_anti")
+
+    def standing(self, tx: Transaction, keys: DataFrame) -> DataFrame:
+        """(key, last_lsn, was_live) of those of the keys that the sink knows."""
+        known = tx.read(self.entries, keys_of=keys)
+        return known.selectExpr(self.table.key, "last_lsn", "is_deleted IS NOT TRUE AS was_live")
+
+    def write_changes(self, tx: Transaction, changes: DataFrame) -> None:
+        """Store sink rows, one per key, that have an `lsn` and may be marked `is_deleted`."""
+        tx.merge(self.entries, changes.withColumns({"last_lsn": F.col("lsn"), "updated_at": utc_now()}))
+
+    def overwrite(self, tx: Transaction, rows: DataFrame, removing: DataFrame) -> None:
+        """Store sink rows, one per key, whatever the sink holds for them, and drop the keys of `removing`."""
+        tx.merge(self.entries, rows.withColumn("updated_at", utc_now()), removing)
 
     def quarantine_misfits(self, tx: Transaction, rows: DataFrame) -> int:
         """Keep the rows that are too long for the sink, each once however often it is offered."""

@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
@@ -110,6 +110,7 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Add existing Parquet files to a table without copying or touching them."""
+        self._define(table)
         self._layout(table)["base"].append(Folder(self.spark, path).qualified_path())
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -157,7 +158,16 @@ class Transaction(Snapshot):
         count = write_counted(rows, draft.path, table.partition_by)
         if not count:
             draft.discard()
-        return [f"./{draft.name}"] if count else [], count
+            return [], 0
+        self._define(table)
+        return [f"./{draft.name}"], count
+
+    def _define(self, table: Table) -> None:
+        self._record["definitions"][table.name] = {
+            "schema": table.schema.json(),
+            "key": list(table.key),
+            "partition_by": list(table.partition_by),
+        }
 
     def _size(self, folder: str) -> int:
         return Folder(self.spark, self._resolve(folder)).size_in_bytes()
@@ -197,6 +207,15 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def table(self, name: str) -> Table:
+        """The definition with which a table was last written."""
+        definitions = self._newest_record()["definitions"]
+        if name not in definitions:
+            raise KeyError(f"{self._folder.path} has no table {name!r}, only {sorted(definitions)}")
+        found = definitions[name]
+        schema = StructType.fromJson(json.loads(found["schema"]))
+        return Table(name, schema, tuple(found["key"]), tuple(found["partition_by"]))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends without an error. A block without changes commits nothing.
@@ -228,7 +247,7 @@ class Store:
                 stride //= 2
         self._known_version = version
         if not version:
-            return {"version": 0, "merges": 0, "streams": {}, "tables": {}}
+            return {"version": 0, "merges": 0, "streams": {}, "definitions": {}, "tables": {}}
         return json.loads(self._commits.read_text(_record_name(version)))
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from boardflow.sources.dataset import TABLE_SCHEMAS, table_path
 
@@ -19,7 +21,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
         path = Path(table_path(data_dir, name))
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -27,6 +30,21 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).sql(sql).fetchall()
 
 
+def column(rows: DataFrame, value: Column | str) -> list:
+    return [row[0] for row in rows.select(value).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def job_name(value: object) -> str:
+    """A short test id for a (job, statement) pair."""
+    return getattr(value, "__name__", "sql")
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names, types and rows, in any row order."""
     expected = connect(data_dir).sql(sql)
