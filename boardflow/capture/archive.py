@@ -61,7 +61,7 @@ def compact_messages(messages: DataFrame, target: TopicFolder) -> DataFrame:
             dropped_deliveries=F.count_distinct("partition_no", "msg_offset") - 1,
         )
     )
-    target.append("compacted", messages.join(kept, list(MESSAGE_ID), "left_semi").dropDuplicates(list(MESSAGE_ID)))
+    target.append("compacted", messages.dropDuplicates(list(MESSAGE_ID)).join(kept, list(MESSAGE_ID), "left_semi"))
     return kept.select("topic", "row_key", "op", "lsn", "partition_no", "msg_offset", "dropped_deliveries")
 
 

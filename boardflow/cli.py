@@ -14,7 +14,7 @@ from boardflow.catalog import dataset_jobs, parse_settings, settings_of
 from boardflow.ingest.quote_aware import load_quoted_files
 from boardflow.ingest.repair import repair_files
 from boardflow.ingest.search_load import load_search_files
-from boardflow.ingest.source_table import SourceTable
+from boardflow.ingest.source_table import SourceTable, set_offsets
 from boardflow.ingest.tracking_load import load_tracking_files
 from boardflow.plans.flows import run_search_flow, run_tracking_flow
 from boardflow.plans.streams import STREAMS, StreamSetup
@@ -26,6 +26,7 @@ from boardflow.sinks.database import Database, open_sink
 from boardflow.sinks.keyed_sink import KeyedSink
 from boardflow.sinks.store import Store
 from boardflow.sources.dataset import read_table
+from boardflow.sources.exports import read_progress_files
 from boardflow.sources.topics import KafkaTopics, TopicFolder
 from boardflow.streaming.file_arrivals import watch_landing_folder
 from boardflow.streaming.health import HealthMonitor
@@ -55,7 +56,11 @@ def _run(args: Namespace) -> None:
     """Run a job on a dataset folder."""
     job = dataset_jobs()[args.job]
     settings = parse_settings(job, dict(args.set))
-    _deliver(job(_spark(), args.data_dir, **settings), args.output)
+    result = job(_spark(), args.data_dir, **settings)
+    if database := _database(args):
+        database.append(result, args.job)
+    else:
+        _deliver(result, args.output)
 
 
 def _repair(args: Namespace) -> None:
@@ -69,6 +74,11 @@ def _load(args: Namespace) -> None:
     print(load(_spark(), args.files, args.offsets, args.table))
 
 
+def _set_offsets(args: Namespace) -> None:
+    """Set the loaders' offsets from progress files, each named like its export."""
+    set_offsets(read_progress_files(_spark(), args.files), args.offsets)
+
+
 def _load_quoted(args: Namespace) -> None:
     """Parse raw tracking exports as CSV, so that commas inside quotes survive."""
     load_quoted_files(_spark(), args.files, args.table)
@@ -180,9 +190,12 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add("jobs", _jobs)
-    add("run", _run, "job", "data_dir", "--set", "--output")
+    target = add("run", _run, "job", "data_dir", "--set").add_mutually_exclusive_group()
+    target.add_argument("--output", **arguments["--output"])
+    target.add_argument("--jdbc-url", help="append all rows to the table of the job's name in this database")
     add("repair", _repair, "files", "folder")
     add("load", _load, "kind", "files", "table", "--offsets")
+    add("set-offsets", _set_offsets, "files", "offsets")
     add("load-quoted", _load_quoted, "files", "table")
     add("watch", _watch, "landing", "table", "checkpoint", "--interval")
     add("snapshot", _snapshot, "data_dir", "topics", "--allow")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from boardflow.operators.skew import HotKeys, salted_join
 from boardflow.session import materialize, materialize_counted, observed
 
+EDGES_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes that an edge (src, dst) joins to another node.
@@ -83,18 +85,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     edges, edge_count = materialize_counted(edges)
     hot = HotKeys.find(edges, ["src"], edge_count)
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    edges = materialize(hot.join(edges, outgoing).selectExpr("src", "dst", "weight / outgoing AS share"))
+    shares = hot.salted(hot.join(edges, outgoing).selectExpr("src", "dst", "weight / outgoing AS share"))
+    # Kept in place by join key, the edges are shuffled once. A lost block is rebuilt from the written edges.
+    shares = shares.repartition(edge_count // EDGES_PER_TASK + 1, *hot.salted_keys).persist()
 
     even_share = 1 / max(node_count, 1)
     received = edges.select("src", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(iterations if edge_count else 0):
-        score = F.coalesce("received", F.lit(0.0)) + even_share
-        sent = hot.join(edges, received, "left").groupBy(F.col("dst").alias("src"))
-        received, seen = observed(
-            sent.agg((F.sum(score * F.col("share")) * damping).alias("received")), total=F.sum("received")
-        )
-        received = materialize(received)
-        even_share = (1 - seen.get["total"]) / node_count
+    try:
+        for _ in range(iterations if edge_count else 0):
+            sent = shares.join(hot.copied(received), hot.salted_keys, "left").groupBy(F.col("dst").alias("src"))
+            passed_on = F.expr(f"sum((coalesce(received, 0) + {even_share!r}D) * share) * {damping}D AS received")
+            received, seen = observed(sent.agg(passed_on), total=F.sum("received"))
+            received = materialize(received)
+            even_share = (1 - seen.get["total"]) / node_count
+    finally:
+        shares.unpersist()
 
     score = F.coalesce("received", F.lit(0.0)) + even_share
     return nodes.join(received.toDF("node", "received"), "node", "left").select("node", score.alias("score"))

@@ -16,6 +16,7 @@ HOT_KEY_ROWS = "spark.boardflow.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _MIN_TASKS = 8
 _PIECES_PER_TASK = 4
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,21 @@ class HotKeys:
         """
         if not self:
             return rows.join(other, list(self.keys), how)
+        return self.salted(rows).join(self.copied(other), self.salted_keys, how).drop(_SALT)
+
+    @property
+    def salted_keys(self) -> list[str]:
+        return [*self.keys, _SALT]
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """The rows with a salt that spreads each hot key over all pieces."""
         salt = F.when(self.is_hot(), F.pmod(F.hash(*rows.columns), F.lit(self.pieces))).otherwise(0)
+        return rows.withColumn(_SALT, salt)
+
+    def copied(self, other: DataFrame) -> DataFrame:
+        """The join partners with every salt that their key may have."""
         salts = F.sequence(F.lit(0), F.when(self.is_hot(), self.pieces - 1).otherwise(0))
-        copies = other.withColumn("_salt", F.explode(salts))
-        return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return other.withColumn(_SALT, F.explode(salts))
 
 
 def salted_join(

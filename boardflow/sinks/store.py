@@ -71,7 +71,7 @@ class Snapshot:
 
         def narrowed(rows: DataFrame) -> DataFrame:
             rows = rows if key_filter is None else rows.where(key_filter)
-            return with_keys_of(rows, keys_of, keys) if keys else rows
+            return with_keys_of(rows, keys_of.select(*keys).distinct(), keys) if keys else rows
 
         layout = self._layout(table)
         base = narrowed(self._scan(table, layout["base"], table.schema))

@@ -21,7 +21,7 @@ class MessageSource(Protocol):
         """The topics' messages from the earliest on, in batches of at most `max_rows`."""
 
     def backlog(self, topics: Sequence[str], query: StreamingQuery, consumed: DataFrame | None) -> int | None:
-        """How many offsets wait for a query, if known. `consumed` has its (topic, partition_no, next_offset)."""
+        """How many offsets wait for a query, if known. `consumed` says how far it has read each partition."""
 
 
 class KafkaTopics:
@@ -103,7 +103,7 @@ class TopicFolder:
             return None
         ranges = (
             self.read()
-            .where(F.col("topic").isin(*topics))
+            .where(F.col("topic").isin(*topics) & (F.col("msg_time") >= consumed.select(F.max("last_time")).scalar()))
             .groupBy("topic", "partition_no")
             .agg(F.min("msg_offset").alias("earliest"), F.max("msg_offset").alias("latest"))
         )

@@ -18,7 +18,7 @@ from boardflow.sinks.store import Store
 from boardflow.sources.topics import MessageSource, TopicFolder
 from boardflow.streaming.health import HealthMonitor
 from boardflow.streaming.job import RunOptions, StreamJob
-from boardflow.streaming.ledger import LEDGER, ledger_totals
+from boardflow.streaming.ledger import consumed_through
 from boardflow.streaming.sinks import AppendToSink
 
 log = logging.getLogger(__name__)
@@ -70,8 +70,7 @@ def run_streams(
 
 
 def _backlog(source: MessageSource, job: StreamJob, query: StreamingQuery) -> int | None:
-    has_ledger = not job.store.snapshot().is_empty(LEDGER)
-    return source.backlog(job.topics, query, ledger_totals(job.store) if has_ledger else None)
+    return source.backlog(job.topics, query, consumed_through(job.store))
 
 
 def _run_sink_streams(spark: SparkSession, data_dir: str, monitor: HealthMonitor | None = None) -> list[AppendToSink]:

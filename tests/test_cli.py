@@ -4,7 +4,9 @@ import pytest
 
 from boardflow.catalog import dataset_jobs
 from boardflow.cli import main
-from boardflow.schemas import SEARCH
+from boardflow.ingest.source_table import SourceTable
+from boardflow.reports.postings import jobs_per_minor_category
+from boardflow.schemas import SEARCH, TRACKING
 from boardflow.sinks.database import Database, DatabaseTable
 from boardflow.sinks.keyed_sink import KeyedSink
 from boardflow.sources.topics import TopicFolder
@@ -31,6 +33,20 @@ def test_a_job_takes_settings(spark, run, small_data, tmp_path):
         run("run", "top_jobs_per_category", small_data, "--set", "depth=1")
 
 
+def test_a_report_is_appended_to_a_database(spark, run, small_data):
+    database = Database.embedded(spark)
+    run("run", "jobs_per_minor_category", small_data, "--jdbc-url", database.url)
+    stored = spark.read.jdbc(database.url, "jobs_per_minor_category")
+    assert_same_rows(stored, jobs_per_minor_category(spark, small_data))
+
+
+def test_a_load_takes_over_from_a_progress_file(spark, run, tmp_path):
+    run("repair", write_files(tmp_path / "raw", {"tracking.csv": "job_id,bid\n1,\n2,\n3,\n"}), tmp_path / "repaired")
+    run("set-offsets", write_files(tmp_path / "progress", {"tracking.csv": "2\n"}), tmp_path / "offsets")
+    run("load", "tracking", tmp_path / "repaired", tmp_path / "table", "--offsets", tmp_path / "offsets")
+    assert column(SourceTable(spark, str(tmp_path / "table"), TRACKING).rows(), "job_id") == ["3"]
+
+
 def test_the_search_flow_resumes_after_a_stop_and_takes_in_new_files(spark, run, tmp_path, monkeypatch):
     files = write_files(tmp_path / "in", {"1.csv": f"job_id,minor_category\n1,Kitchen\n2,{'x' * 256}\n3,\n"})
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

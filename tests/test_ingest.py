@@ -9,7 +9,7 @@ from boardflow.ingest.quote_aware import REFUSED_LINES, load_quoted_files
 from boardflow.ingest.realign import realign_rows
 from boardflow.ingest.repair import repair_files
 from boardflow.ingest.search_load import load_search_files
-from boardflow.ingest.source_table import OFFSETS, SourceTable
+from boardflow.ingest.source_table import OFFSETS, SourceTable, set_offsets
 from boardflow.ingest.tracking_load import load_tracking_files
 from boardflow.schemas import EVENT_COLUMNS, OFFSET_SCHEMA, SEARCH, TRACKING
 from boardflow.sinks.store import Store
@@ -32,11 +32,6 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr("boardflow.ingest.layout.BLOCK_LINES", 3)
 
 
-def store_offsets(spark, path, offsets):
-    with Store(spark, path).transaction() as tx:
-        tx.replace(OFFSETS, frame(spark, OFFSET_SCHEMA, offsets.items()))
-
-
 @pytest.mark.parametrize(("job", "statement"), STATEMENTS, ids=job_name)
 def test_job_matches_its_sql(spark, medium_data, job, statement):
     assert_matches_sql(job(spark, medium_data), medium_data, statement)
@@ -67,8 +62,8 @@ def test_a_tracking_load_resumes_without_losing_or_repeating_rows(spark, tmp_pat
     offsets, table = str(tmp_path / "offsets"), str(tmp_path / "table")
     files = {"1.txt": "job_id\na\nb\n\nc\nd\n", "2.txt": "job_id\ne\n", "3.txt": "job_id\nf\n"}
     folder = write_files(tmp_path / "in", files)
-    stored = {1: " 2\n", 2: "-1", 3: "40"}
-    store_offsets(spark, offsets, stored)
+    stored = frame(spark, OFFSET_SCHEMA, [(1, " 2\n"), (2, "-1"), (3, "40")])
+    set_offsets(stored, offsets)
     target = SourceTable(spark, table, TRACKING)
 
     assert load_tracking_files(spark, folder, offsets, table).refused_files == 1
@@ -76,7 +71,7 @@ def test_a_tracking_load_resumes_without_losing_or_repeating_rows(spark, tmp_pat
     assert_same_rows(target.quarantined().select("file_id", "reason"), [(2, "corrupt offset: -1")])
 
     # As after a stop between the commit of the rows and that of the offsets; meanwhile a file has grown.
-    store_offsets(spark, offsets, stored)
+    set_offsets(stored, offsets)
     write_files(tmp_path / "in", {"1.txt": files["1.txt"] + "g\n"})
     assert load_tracking_files(spark, folder, offsets, table).inserted == 1
     assert sorted(column(target.rows(), "job_id")) == ["c", "d", "g"]
