@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 from datetime import datetime, timezone
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PySparkException
@@ -63,7 +64,14 @@ def test_multi_line_records_are_found_across_splits(spark, tmp_path, small_split
         csv.writer(text).writerow("".join(draw.choices('ab,"\n\n', k=draw.randint(0, 6))) for _ in range(3))
         records.append(text.getvalue())
     found = read_records(spark, write_files(tmp_path, {"1.csv": "".join(records)}))
-    assert_same_rows(found, [(1, no, record.removesuffix("\r\n")) for no, record in enumerate(records, 1)])
+    first_lines = accumulate((record.count("\n") for record in records), initial=1)
+    assert_same_rows(found, [(1, no, record.removesuffix("\r\n")) for no, record in zip(first_lines, records)])
+
+
+def test_a_quote_that_never_closes_gives_bounded_records_and_loses_no_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("boardflow.sources.exports.MAX_RECORD_LINES", 2)
+    found = read_records(spark, write_files(tmp_path, {"1.csv": 'a\n"b\nc\nd\ne\nf\n'}))
+    assert_same_rows(found.drop("file_id"), [(1, "a"), (2, '"b\nc'), (4, "d\ne"), (6, "f")])
 
 
 def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
