@@ -65,14 +65,14 @@ def compact_messages(messages: DataFrame, target: TopicFolder) -> DataFrame:
     return kept.select("topic", "row_key", "op", "lsn", "partition_no", "msg_offset", "dropped_deliveries")
 
 
-def change_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_log_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive both topics in a table laid out by source table and commit day, and return that table."""
-    store = Store.create(spark, "change_log")
+    store = Store.named(spark, "change_log", output_dir)
     archive_changes(read_table(spark, data_dir, "change_messages"), store)
     return store.read(CHANGE_LOG)
 
 
-def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink both topics to the newest change per key."""
-    target = TopicFolder(spark, work_folder(spark, "compacted_topics"))
+def topic_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Shrink both topics to the newest change per key, in a new topic folder."""
+    target = TopicFolder(spark, output_dir or work_folder(spark, "compacted_topics"))
     return compact_messages(read_table(spark, data_dir, "change_messages"), target)

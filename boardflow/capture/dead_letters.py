@@ -32,8 +32,8 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return parsed.select(*MESSAGE_COLUMNS, reason.alias("reason"))
 
 
-def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dead-letter table with the original bytes, and list its messages."""
     letters = dead_letters(read_table(spark, data_dir, "change_messages"))
-    stored = save_table(letters, "dead_letters")
+    stored = save_table(letters, "dead_letters", output_dir)
     return stored.select(*MESSAGE_ID, "reason", F.length("msg_value").alias("value_bytes"))

@@ -42,9 +42,9 @@ def route_messages(
     return seen.get
 
 
-def topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route the dataset's messages, and list each routed message with the sizes of its key and value."""
-    store = Store.create(spark, "routing")
+    store = Store.named(spark, "routing", output_dir)
     route_messages(read_table(spark, data_dir, "change_messages"), store)
     return store.read(ROUTED).selectExpr(
         "table_name",

@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterator, Mapping
 from datetime import date, datetime
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,13 @@ Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("ingest", "capture", "replication", "streaming", "history", "quality", "reports", "models")
 
-_PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {
+    str | None: str,
+    int: int,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def dataset_jobs() -> dict[str, Job]:
@@ -23,15 +30,16 @@ def dataset_jobs() -> dict[str, Job]:
 
 def settings_of(job: Job) -> dict[str, object]:
     """The job's parameters that can be given as text, with their defaults."""
-    parameters = inspect.signature(job).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _PARSERS}
+    types = get_type_hints(job)
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if types[parameter.name] in _PARSERS}
 
 
 def parse_settings(job: Job, texts: Mapping[str, str]) -> dict[str, object]:
     defaults = settings_of(job)
     if unknown := texts.keys() - defaults.keys():
         raise ValueError(f"{job.__name__} takes {sorted(defaults)}, not {sorted(unknown)}")
-    return {name: _PARSERS[type(defaults[name])](text) for name, text in texts.items()}
+    return {name: _PARSERS[get_type_hints(job)[name]](text) for name, text in texts.items()}
 
 
 def _jobs_in(package: str) -> Iterator[Job]:

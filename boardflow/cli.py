@@ -135,6 +135,12 @@ def _show(args: Namespace) -> None:
     _deliver(store.read(store.table(args.table)), args.output)
 
 
+def _unused(args: Namespace) -> None:
+    """List the superseded folders of a store."""
+    for folder in Store(_spark(), args.store).unused_folders():
+        print(folder)
+
+
 def _spark() -> SparkSession:
     return build_session("boardflow")
 
@@ -209,4 +215,5 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill, "kind", "dump", "sink", "--jdbc-url")
     add("flow", _flow, "kind", "files", "folder", "--output")
     add("show", _show, "store", "table", "--output")
+    add("unused", _unused, "store")
     return parser

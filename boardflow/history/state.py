@@ -104,10 +104,10 @@ def search_state_as_of(spark: SparkSession, data_dir: str, moment: datetime = da
     return state_as_of(read_table(spark, data_dir, "change_messages"), moment)
 
 
-def search_full_row_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_full_row_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the full-width postings table as rebuilt from its topic, and return it."""
     rebuilt = rebuild_full_rows(read_table(spark, data_dir, "change_messages"))
-    return save_table(rebuilt, SEARCH.name)
+    return save_table(rebuilt, SEARCH.name, output_dir)
 
 
 def category_counts_daily(

@@ -66,10 +66,10 @@ def sequence_anomalies(messages: DataFrame) -> DataFrame:
     return judged.where("anomaly IS NOT NULL")
 
 
-def search_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the version history of every posting, with validity intervals, and return it."""
     history = version_history(read_table(spark, data_dir, "change_messages"))
-    return save_table(history, "version_history")
+    return save_table(history, "version_history", output_dir)
 
 
 def search_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardflow.models.training import data_split, load_model, save_model, words
-from boardflow.session import materialize_counted, work_folder
+from boardflow.models.training import data_split, load_model, model_location, save_model, words
+from boardflow.session import materialize_counted
 from boardflow.sources.dataset import read_table
 
 VOCABULARY_SIZE = 1 << 15
@@ -45,11 +45,14 @@ def predict_categories(postings: DataFrame, model_path: str) -> DataFrame:
     return model.transform(postings.select("*", _tokens())).select(*postings.columns, "predicted_category")
 
 
-def posting_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_category_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train: bool = True
+) -> DataFrame:
     """Train on four fifths of the categorised postings and predict a category for every posting."""
     postings = read_table(spark, data_dir, "search_by_jobid")
     postings = postings.withColumn("data_split", data_split(F.col("minor_category")))
-    model_path = work_folder(spark, "category_model")
-    train_category_model(postings.where("data_split = 'train'"), model_path)
+    model_path = model_location(spark, "category_model", model_dir, train)
+    if train:
+        train_category_model(postings.where("data_split = 'train'"), model_path)
     predicted = predict_categories(postings, model_path)
     return predicted.select("job_id", "data_split", "minor_category", "predicted_category")

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from boardflow.functions.events import is_kind, timed
 from boardflow.functions.times import DAY_MS, to_epoch_ms
-from boardflow.models.training import load_model, save_model
+from boardflow.models.training import load_model, model_location, save_model
 from boardflow.operators.as_of import greatest_as_of
 from boardflow.reports.postings import with_posting
-from boardflow.session import materialize_counted, work_folder
+from boardflow.session import materialize_counted
 from boardflow.sources.dataset import read_tables
 
 CLICK_FEATURES = ("publisher_id", "md", "utm_medium")
@@ -65,12 +65,18 @@ def score_clicks(clicks: DataFrame, model_path: str) -> DataFrame:
 
 
 def click_conversion_model(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 24), last_day: date = date(2025, 3, 29)
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 3, 24),
+    last_day: date = date(2025, 3, 29),
+    model_dir: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Score the clicks of the given days by a model of the clicks whose outcome was known before them."""
     clicks = labelled_clicks(*read_tables(spark, data_dir, "tracking_events", "search_by_jobid"))
     time, start_ms = F.col("event_ms"), to_epoch_ms(first_day)
-    model_path = work_folder(spark, "conversion_model")
-    train_conversion_model(clicks.where(time < start_ms - CONVERSION_MS), model_path)
+    model_path = model_location(spark, "conversion_model", model_dir, train)
+    if train:
+        train_conversion_model(clicks.where(time < start_ms - CONVERSION_MS), model_path)
     later = clicks.where((time >= start_ms) & (time < to_epoch_ms(last_day) + DAY_MS))
     return score_clicks(later, model_path).select("uuid", "converted", "probability")

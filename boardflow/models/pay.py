@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.functions.numbers import amount
-from boardflow.models.training import data_split, load_model, save_model, words
-from boardflow.session import materialize_counted, work_folder
+from boardflow.models.training import data_split, load_model, model_location, save_model, words
+from boardflow.session import materialize_counted
 from boardflow.sources.dataset import read_table
 
 FACTORS = ("pay_currentcy", "pay_type", "pay_option", "major_category", "minor_category", "state", "work_schedule")
@@ -64,10 +64,13 @@ def estimate_pay(postings: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*postings.columns, F.exp(bounded).alias("estimated_pay"))
 
 
-def pay_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def pay_estimate_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, train: bool = True
+) -> DataFrame:
     """Train on four fifths of the postings that state a pay and estimate one for every posting."""
     postings = read_table(spark, data_dir, "search_by_jobid").withColumn("stated_pay", stated_pay())
     postings = postings.withColumn("data_split", data_split(F.col("stated_pay")))
-    model_path = work_folder(spark, "pay_model")
-    train_pay_model(postings.where("data_split = 'train'"), model_path)
+    model_path = model_location(spark, "pay_model", model_dir, train)
+    if train:
+        train_pay_model(postings.where("data_split = 'train'"), model_path)
     return estimate_pay(postings, model_path).select("job_id", "data_split", "stated_pay", "estimated_pay")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from boardflow.functions.numbers import cast_if_matches
 from boardflow.session import materialize_counted
 from boardflow.sources.dataset import read_table
 
+FITS = 5
+
 _DEGREES = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
@@ -28,9 +33,7 @@ def market_regions(postings: DataFrame, regions: int) -> DataFrame:
     if not count:
         return located.selectExpr("job_id", "1 AS region_no", "lat AS centre_lat", "lon AS centre_lon")
 
-    # As many seeding steps as regions find a centre for every point even where there are only a few.
-    means = KMeans(k=regions, weightCol="count", initSteps=regions, maxIter=200, tol=1e-3, seed=1)
-    model = means.fit(points.withColumn("features", point))
+    model = _tightest_fit(points.withColumn("features", point), regions)
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
     return model.transform(located.withColumn("features", point)).select(
         "job_id",
@@ -40,6 +43,18 @@ def market_regions(postings: DataFrame, regions: int) -> DataFrame:
     )
 
 
+def _tightest_fit(points: DataFrame, regions: int) -> KMeansModel:
+    """The best of several fits, run side by side. A single one often splits one market and merges two others."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        # As many seeding steps as regions find a centre for every point even where there are only a few.
+        return KMeans(k=regions, weightCol="count", initSteps=regions, maxIter=200, tol=1e-3, seed=seed).fit(points)
+
+    with ThreadPoolExecutor(FITS) as pool:
+        return min(pool.map(fit, range(FITS)), key=lambda model: model.summary.trainingCost)
+
+
 def job_market_regions(spark: SparkSession, data_dir: str, regions: int = 8) -> DataFrame:
     """Group the postings into regional markets, whatever their city names say."""
     return market_regions(read_table(spark, data_dir, "search_by_jobid"), regions)

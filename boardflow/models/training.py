@@ -7,6 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.files import Folder
+from boardflow.session import work_folder
 
 _MODEL = "model"
 
@@ -22,6 +23,13 @@ def words(*columns: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
 
 
+def model_location(spark: SparkSession, label: str, model_dir: str | None, train: bool) -> str:
+    """Where a job keeps its model. A job that does not train must find one there."""
+    if not train and not (model_dir and Folder(spark, model_dir).newest(_MODEL)):
+        raise FileNotFoundError(f"no saved {label} in model_dir={model_dir}")
+    return model_dir or work_folder(spark, label)
+
+
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save the model as the newest version under `path`. Scoring never sees a half-written one."""
     Folder(spark, path).publish_next(_MODEL, model.save)

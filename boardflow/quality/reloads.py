@@ -38,8 +38,8 @@ def remove_reloads(events: DataFrame, store: Store) -> int:
         return tx.replace(REMOVED_COPIES, members.where("kept_uuid <> uuid"))
 
 
-def tracking_reload_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracking_reload_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deduplicate the tracking events, and list each kept one with the number of copies it stands for."""
-    store = Store.create(spark, "deduplicated_events")
+    store = Store.named(spark, "deduplicated_events", output_dir)
     remove_reloads(read_table(spark, data_dir, TRACKING.name), store)
     return store.read(KEPT_EVENTS).select("uuid", "updated_at", "job_id", "custom_track", "ts", "copies")

@@ -106,9 +106,9 @@ def ingest_delays(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
     return listed.select("publisher_id", "pct", "event_count", "delay_ms")
 
 
-def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each campaign's distinct visitors per day, per week and overall from stored daily sketches."""
-    store = Store.create(spark, DAILY_REACH.name)
+    store = Store.named(spark, DAILY_REACH.name, output_dir)
     store_daily_reach(read_table(spark, data_dir, "tracking_events"), store)
     return reach_by_period(store.read(DAILY_REACH))
 

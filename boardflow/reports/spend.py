@@ -99,9 +99,9 @@ def repeat_charges(events: DataFrame, within_ms: int = REPEAT_CLICK_MS) -> DataF
     )
 
 
-def job_hourly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_hourly_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the dashboard's hourly performance table from the tracking sink, and return it."""
-    store = Store.create(spark, HOURLY_PERFORMANCE.name)
+    store = Store.named(spark, HOURLY_PERFORMANCE.name, output_dir)
     refresh_hourly_performance(read_table(spark, data_dir, "tracking_sink"), store)
     return store.read(HOURLY_PERFORMANCE)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from boardflow.files import Draft, Folder
 
+log = logging.getLogger(__name__)
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -45,7 +48,9 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new location in the shared folder, for the output of a job whose caller names none."""
-    return shared_folder(spark).child(f"{label}-{uuid.uuid4().hex}")
+    path = shared_folder(spark).child(f"{label}-{uuid.uuid4().hex}")
+    log.info("%s goes to %s", label, path)
+    return path
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:

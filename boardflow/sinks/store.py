@@ -38,6 +38,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
+    @property
+    def patch_schema(self) -> StructType:
+        return StructType(list(self.schema)).add("_removed", "boolean").add("_version", "long")
+
 
 class Snapshot:
     """The tables of a store as of one commit.
@@ -77,7 +81,7 @@ class Snapshot:
         base = narrowed(self._scan(table, layout["base"], table.schema))
         if not layout["patches"]:
             return base
-        patches = narrowed(self._scan_patches(table))
+        patches = narrowed(self._scan(table, layout["patches"], table.patch_schema))
         newest = patches.groupBy(*table.key).agg(F.max("_version").alias("_version"))
         current = with_keys_of(patches, newest, (*table.key, "_version")).where("NOT _removed")
         return without_keys_of(base, newest, table.key).unionByName(current.drop("_version", "_removed"))
@@ -85,10 +89,6 @@ class Snapshot:
     def _layout(self, table: Table) -> dict[str, list[str]]:
         return self._record["tables"].setdefault(table.name, {"base": [], "patches": []})
 
-    def _scan_patches(self, table: Table) -> DataFrame:
-        schema = StructType(list(table.schema)).add("_removed", "boolean").add("_version", "long")
-        return self._scan(table, self._layout(table)["patches"], schema)
-
     def _scan(self, table: Table, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -121,7 +121,7 @@ class Transaction(Snapshot):
         folders, count = self._write(table, rows.to(table.schema))
         layout["base"] += folders
         if len(layout["base"]) > MAX_FOLDERS:
-            self._join_small_folders(table)
+            layout["base"] = self._with_small_joined(table, layout["base"], table.schema)
         return count
 
     def append_values(self, table: Table, rows: Sequence[Mapping[str, object]]) -> int:
@@ -172,19 +172,18 @@ class Transaction(Snapshot):
     def _size(self, folder: str) -> int:
         return Folder(self.spark, self._resolve(folder)).size_in_bytes()
 
-    def _join_small_folders(self, table: Table) -> None:
-        layout = self._layout(table)
-        by_size = sorted(layout["base"], key=self._size)
-        small, large = by_size[: MAX_FOLDERS // 2 + 1], by_size[MAX_FOLDERS // 2 + 1 :]
-        layout["base"] = large + self._write(table, self._scan(table, small, table.schema))[0]
+    def _with_small_joined(self, table: Table, folders: list[str], schema: StructType) -> list[str]:
+        """Rewrite the smaller half of the folders as one, so that large folders are seldom rewritten."""
+        by_size, half = sorted(folders, key=self._size), MAX_FOLDERS // 2 + 1
+        return by_size[half:] + self._write(table, self._scan(table, by_size[:half], schema))[0]
 
     def _join_patches(self, table: Table) -> None:
-        """Fold the patches into one, or into the base once they weigh a quarter of it."""
+        """Join small patches, or fold all into the base once they weigh a quarter of it."""
         layout = self._layout(table)
         if 4 * sum(map(self._size, layout["patches"])) >= sum(map(self._size, layout["base"])):
             self.replace(table, self.read(table))
         else:
-            layout["patches"] = self._write(table, self._scan_patches(table))[0]
+            layout["patches"] = self._with_small_joined(table, layout["patches"], table.patch_schema)
 
 
 class Store:
@@ -197,9 +196,9 @@ class Store:
         self._known_version = 0
 
     @classmethod
-    def create(cls, spark: SparkSession, label: str) -> Store:
-        """A new, empty store in the shared folder."""
-        return cls(spark, work_folder(spark, label))
+    def named(cls, spark: SparkSession, label: str, path: str | None = None) -> Store:
+        """The store at `path`; without one, a new store in the shared folder."""
+        return cls(spark, path or work_folder(spark, label))
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self._folder, self._newest_record())
@@ -216,6 +215,17 @@ class Store:
         schema = StructType.fromJson(json.loads(found["schema"]))
         return Table(name, schema, tuple(found["key"]), tuple(found["partition_by"]))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the newest commit does not need. They can be removed while no job uses the store."""
+        record = self._newest_record()
+        used = {folder for layout in record["tables"].values() for folders in layout.values() for folder in folders}
+        return [
+            self._folder.child(f"{table}/{name}")
+            for table in record["definitions"]
+            for name in self._folder.names(f"{table}/*")
+            if f"./{table}/{name}" not in used
+        ]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends without an error. A block without changes commits nothing.
@@ -251,9 +261,9 @@ class Store:
         return json.loads(self._commits.read_text(_record_name(version)))
 
 
-def save_table(rows: DataFrame, name: str, store: Store | None = None) -> DataFrame:
+def save_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Make `rows` the table `name` of a store, by default a new one, and return them as read from there."""
-    store, table = store or Store.create(rows.sparkSession, name), Table(name, rows.schema)
+    store, table = Store.named(rows.sparkSession, name, path), Table(name, rows.schema)
     with store.transaction() as tx:
         tx.replace(table, rows)
     return store.read(table)

@@ -106,9 +106,9 @@ class LateEvents(StreamJob):
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget alerts raised while streaming the tracking topic."""
     postings = read_table(spark, data_dir, SEARCH.name)
-    return BudgetAlerts(Store.create(spark, "budget_alerts"), postings).run_on_dataset(data_dir)
+    return BudgetAlerts(Store.named(spark, "budget_alerts"), postings).run_on_dataset(data_dir)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed events that came more than ten minutes behind their partition's progress."""
-    return LateEvents(Store.create(spark, "late_events")).run_on_dataset(data_dir)
+    return LateEvents(Store.named(spark, "late_events")).run_on_dataset(data_dir)

@@ -28,7 +28,9 @@ class _Watch:
 
     progressed_at: float
     last_batch: int = -1
+    last_report: str | None = None
     alerted: bool = False
+    has_failed: bool = False
 
 
 class HealthMonitor:
@@ -48,7 +50,7 @@ class HealthMonitor:
         """Record what the query did since the last poll. `backlog` is asked only when there is news."""
         now = time.monotonic()
         watch = self._watches.setdefault(query.runId, _Watch(progressed_at=now))
-        error = query.exception()
+        error = None if watch.has_failed else query.exception()
         entries = self._finished_batches(query, watch)
         if entries:
             watch.progressed_at, watch.last_batch, watch.alerted = now, entries[-1]["batch_no"], False
@@ -62,6 +64,7 @@ class HealthMonitor:
             entry["backlog"] = None if waiting is None else waiting + later_rows
             later_rows += entry["input_rows"]
         if error:
+            watch.has_failed = True
             entries.append({"status": "failed", "backlog": waiting, "error": str(error)})
         elif is_quiet and (waiting or query.status["isDataAvailable"]):
             watch.alerted = True
@@ -75,6 +78,10 @@ class HealthMonitor:
 
     @staticmethod
     def _finished_batches(query: StreamingQuery, watch: _Watch) -> list[dict]:
+        newest = query.lastProgress
+        if newest is None or newest.timestamp == watch.last_report:
+            return []
+        watch.last_report = newest.timestamp
         return [
             {
                 "status": "ok",

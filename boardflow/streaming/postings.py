@@ -70,4 +70,4 @@ def stream_search_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's postings per minor category after streaming the search topic."""
-    return CategoryCounts(Store.create(spark, "category_counts")).run_on_dataset(data_dir)
+    return CategoryCounts(Store.named(spark, "category_counts")).run_on_dataset(data_dir)

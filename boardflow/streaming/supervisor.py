@@ -23,7 +23,9 @@ from boardflow.streaming.sinks import AppendToSink
 
 log = logging.getLogger(__name__)
 
-POLL_SECONDS = 0.1
+POLL_SECONDS = 0.2
+# The wait before a restart, which doubles with each failure in a row.
+FIRST_RESTART_SECONDS = 2.0
 
 
 def run_streams(
@@ -31,38 +33,40 @@ def run_streams(
     source: MessageSource,
     checkpoints: str,
     options: RunOptions = RunOptions(),
-    max_restarts: int = 3,
+    max_restarts: int = 5,
     monitor: HealthMonitor | None = None,
 ) -> Counter[str]:
     """Run the named jobs, each under `<checkpoints>/<name>`, until all have ended; count their restarts.
 
-    A failed stream is reported and restarted alone. Once one has used up `max_restarts`, the others are
-    stopped and its error is raised.
+    A failed stream is reported and restarted alone. Once `max_restarts` in a row have finished no batch,
+    the other streams are stopped and its error is raised.
     """
-
-    def start(name: str) -> StreamingQuery:
-        return jobs[name].start(source, f"{checkpoints}/{name}", options)
-
     restarts: Counter[str] = Counter()
+    failures_in_a_row: Counter[str] = Counter()
+    start_times = dict.fromkeys(jobs, time.monotonic())
     running: dict[str, StreamingQuery] = {}
+
+    def plan_restart(name: str, failed: StreamingQuery) -> None:
+        log.error("stream %s failed: %s", name, failed.exception())
+        earlier = 0 if failed.lastProgress else failures_in_a_row[name]
+        if earlier >= max_restarts:
+            raise failed.exception()
+        start_times[name] = time.monotonic() + FIRST_RESTART_SECONDS * 2**earlier
+        failures_in_a_row[name] = earlier + 1
+        restarts[name] += 1
+
     try:
-        for name in jobs:
-            running[name] = start(name)
-        while running:
+        while running or start_times:
+            for name in [name for name, due in start_times.items() if due <= time.monotonic()]:
+                del start_times[name]
+                running[name] = jobs[name].start(source, f"{checkpoints}/{name}", options)
             time.sleep(POLL_SECONDS)
             for name, query in list(running.items()):
                 has_ended = not query.isActive
                 if monitor:
                     monitor.poll(name, query, partial(_backlog, source, jobs[name], query))
-                if not has_ended:
-                    continue
-                del running[name]
-                if error := query.exception():
-                    log.error("stream %s failed after %d restarts: %s", name, restarts[name], error)
-                    if restarts[name] == max_restarts:
-                        raise error
-                    restarts[name] += 1
-                    running[name] = start(name)
+                if has_ended and running.pop(name).exception():
+                    plan_restart(name, query)
     finally:
         for query in running.values():
             query.stop()
@@ -86,6 +90,6 @@ def both_streams_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both sink streams under a monitor, and return its record of their batches, backlog and alerts."""
-    monitor = HealthMonitor(Store.create(spark, "stream_health"))
+    monitor = HealthMonitor(Store.named(spark, "stream_health"))
     _run_sink_streams(spark, data_dir, monitor)
     return monitor.records()

@@ -144,14 +144,14 @@ class VisitorSessions(StreamJob):
 
 def stream_campaign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, applications and spend per campaign and quarter hour, after streaming the tracking topic."""
-    return CampaignWindows(Store.create(spark, "campaign_windows")).run_on_dataset(data_dir)
+    return CampaignWindows(Store.named(spark, "campaign_windows")).run_on_dataset(data_dir)
 
 
 def stream_trending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most clicked postings of every sliding hour, after streaming the tracking topic."""
-    return TrendingJobs(Store.create(spark, "trending_jobs")).run_on_dataset(data_dir)
+    return TrendingJobs(Store.named(spark, "trending_jobs")).run_on_dataset(data_dir)
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitor sessions after streaming the tracking topic."""
-    return VisitorSessions(Store.create(spark, "visitor_sessions")).run_on_dataset(data_dir)
+    return VisitorSessions(Store.named(spark, "visitor_sessions")).run_on_dataset(data_dir)

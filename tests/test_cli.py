@@ -33,6 +33,16 @@ def test_a_job_takes_settings(spark, run, small_data, tmp_path):
         run("run", "top_jobs_per_category", small_data, "--set", "depth=1")
 
 
+def test_a_saved_model_scores_without_training(spark, run, small_data, tmp_path):
+    job = ("run", "pay_estimate_model", small_data, "--set", f"model_dir={tmp_path}/models")
+    with pytest.raises(FileNotFoundError):
+        run(*job, "--set", "train=false")
+    run(*job, "--output", tmp_path / "trained")
+    run(*job, "--set", "train=false", "--output", tmp_path / "scored")
+    assert len(list(tmp_path.glob("models/*"))) == 1
+    assert_same_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("scored", "trained")))
+
+
 def test_a_report_is_appended_to_a_database(spark, run, small_data):
     database = Database.embedded(spark)
     run("run", "jobs_per_minor_category", small_data, "--jdbc-url", database.url)

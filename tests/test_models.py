@@ -153,7 +153,7 @@ def test_regions_are_tight_and_centred(spark, large_data):
     own = np.array([(row.centre_lat, row.centre_lon) for row in found])
     distances, centres = ((points - own) ** 2).sum(axis=1), np.unique(own, axis=0)
     assert len(centres) == 8 and {row.region_no for row in found} == set(range(1, 9))
-    assert distances.sum() <= 0.1 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert distances.sum() <= 0.02 * ((points - points.mean(axis=0)) ** 2).sum()
     for centre in centres:
         assert (distances <= ((points - centre) ** 2).sum(axis=1) + 1e-6).all()
         assert math.dist(points[(own == centre).all(axis=1)].mean(axis=0), centre) <= 0.05

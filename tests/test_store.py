@@ -62,6 +62,7 @@ def test_a_reader_keeps_its_version(spark, store):
         tx.replace(ITEMS, items(spark, ("b", 2)))
     assert_same_rows(earlier, [("a", 1)])
     assert_same_rows(store.read(store.table("items")), [("b", 2)])
+    assert_same_rows(spark.read.parquet(*store.unused_folders()), [("a", 1)])
 
 
 @pytest.mark.parametrize("stored_rows", [0, 20_000])
