@@ -35,6 +35,10 @@ def settings_of(job: Job) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in parameters if types[parameter.name] in _PARSERS}
 
 
+def takes_database(job: Job) -> bool:
+    return "database" in inspect.signature(job).parameters
+
+
 def parse_settings(job: Job, texts: Mapping[str, str]) -> dict[str, object]:
     defaults = settings_of(job)
     if unknown := texts.keys() - defaults.keys():

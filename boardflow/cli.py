@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from boardflow.capture.publish import ALLOW_LIST, publish_snapshots
-from boardflow.catalog import dataset_jobs, parse_settings, settings_of
+from boardflow.catalog import dataset_jobs, parse_settings, settings_of, takes_database
 from boardflow.ingest.quote_aware import load_quoted_files
 from boardflow.ingest.repair import repair_files
 from boardflow.ingest.search_load import load_search_files
@@ -56,11 +56,13 @@ def _run(args: Namespace) -> None:
     """Run a job on a dataset folder."""
     job = dataset_jobs()[args.job]
     settings = parse_settings(job, dict(args.set))
-    result = job(_spark(), args.data_dir, **settings)
-    if database := _database(args):
-        database.append(result, args.job)
+    database = _database(args)
+    if takes_database(job):
+        _deliver(job(_spark(), args.data_dir, database=database, **settings), args.output)
+    elif database:
+        database.append(job(_spark(), args.data_dir, **settings), args.job)
     else:
-        _deliver(result, args.output)
+        _deliver(job(_spark(), args.data_dir, **settings), args.output)
 
 
 def _repair(args: Namespace) -> None:
@@ -198,7 +200,7 @@ def _parser() -> ArgumentParser:
     add("jobs", _jobs)
     target = add("run", _run, "job", "data_dir", "--set").add_mutually_exclusive_group()
     target.add_argument("--output", **arguments["--output"])
-    target.add_argument("--jdbc-url", help="append all rows to the table of the job's name in this database")
+    target.add_argument("--jdbc-url", help="a database job's database; other jobs append to a table of their name")
     add("repair", _repair, "files", "folder")
     add("load", _load, "kind", "files", "table", "--offsets")
     add("set-offsets", _set_offsets, "files", "offsets")

@@ -23,10 +23,10 @@ from boardflow.sources.dataset import read_table
 
 # A value's shape is its kind of first character, its rough length, and which of these marks it holds.
 # The first piece of a split value keeps most of that.
-FIRST_CHARACTERS = ("09", "AZ", "az", "  ", "{{", '""')
+FIRST_CHARACTER_RANGES = (("0", "9"), ("A", "Z"), ("a", "z"), (" ", " "), ("{", "{"), ('"', '"'))
 LENGTH_CLASSES = 5
 MARKS = " :/-."
-SHAPES = (len(FIRST_CHARACTERS) + 1) * LENGTH_CLASSES << len(MARKS)
+SHAPES = (len(FIRST_CHARACTER_RANGES) + 1) * LENGTH_CLASSES * 2 ** len(MARKS)
 
 # Columns in which commas are usual: free text, and bids with a decimal comma.
 FREE_TEXT_COLUMNS = ("bid", "custom_track", "dl", "dt", "ed", "rl", "ua", "utm_campaign", "utm_content", "utm_term")
@@ -59,7 +59,11 @@ def realign_rows(lines: DataFrame) -> DataFrame:
     likelihoods = _learn_shapes(rows.where("surplus = 0").withColumn("shapes", shapes))
 
     shifted = with_column_once(rows.where("surplus > 0"), "shapes", shapes)
-    aligned = with_column_once(shifted, "best", _best_alignment(likelihoods))
+    return _rejoin(with_column_once(shifted, "best", _best_alignment(likelihoods)))
+
+
+def _rejoin(aligned: DataFrame) -> DataFrame:
+    """Build each column from the fields that the row's `best` alignment gives it."""
 
     def width(start: Column, position: Column) -> Column:
         end = F.when(_is_trailed(position), start + 1).otherwise(F.size("fields"))
@@ -86,11 +90,11 @@ def realign_rows(lines: DataFrame) -> DataFrame:
 
 
 def _shape(field: Column) -> Column:
-    kinds = (F.when(starts_within(field, *ends), kind) for kind, ends in enumerate(FIRST_CHARACTERS, 1))
+    kinds = (F.when(starts_within(field, *ends), kind) for kind, ends in enumerate(FIRST_CHARACTER_RANGES, 1))
     first = F.coalesce(*kinds, F.lit(0))
     length = F.least(F.log2(F.octet_length(field) + 1).cast("int"), F.lit(LENGTH_CLASSES - 1))
-    marks = sum(field.contains(mark).cast("int") * (1 << bit) for bit, mark in enumerate(MARKS))
-    return (first * LENGTH_CLASSES + length) * (1 << len(MARKS)) + marks
+    marks = sum(field.contains(mark).cast("int") * 2**bit for bit, mark in enumerate(MARKS))
+    return (first * LENGTH_CLASSES + length) * 2 ** len(MARKS) + marks
 
 
 def _is_free_text(position: Column) -> Column:
