@@ -20,9 +20,10 @@ from boardflow.plans.flows import run_search_flow, run_tracking_flow
 from boardflow.plans.streams import STREAMS, StreamSetup
 from boardflow.replication.apply import apply_changes
 from boardflow.replication.restore import backfill, resync
-from boardflow.schemas import CAPTURED_TABLES, SEARCH, TRACKING
-from boardflow.session import build_session
-from boardflow.sinks.database import Database, open_sink
+from boardflow.schemas import CAPTURED_TABLES, SEARCH, TRACKING, CapturedTable
+from boardflow.session import build_session, materialize
+from boardflow.sinks.database import Database, DatabaseTable
+from boardflow.sinks.database_sink import open_sink
 from boardflow.sinks.keyed_sink import KeyedSink
 from boardflow.sinks.store import Store
 from boardflow.sources.dataset import read_table
@@ -53,16 +54,17 @@ def _jobs(_: Namespace) -> None:
 
 
 def _run(args: Namespace) -> None:
-    """Run a job on a dataset folder."""
+    """Run a job on a dataset folder. With a database, a report is appended to a table of its name."""
     job = dataset_jobs()[args.job]
     settings = parse_settings(job, dict(args.set))
     database = _database(args)
     if takes_database(job):
-        _deliver(job(_spark(), args.data_dir, database=database, **settings), args.output)
-    elif database:
-        database.append(job(_spark(), args.data_dir, **settings), args.job)
-    else:
-        _deliver(job(_spark(), args.data_dir, **settings), args.output)
+        settings["database"] = database
+    result = job(_spark(), args.data_dir, **settings)
+    if database and not takes_database(job):
+        result = materialize(result)
+        database.append(result, args.job)
+    _deliver(result, args.output)
 
 
 def _repair(args: Namespace) -> None:
@@ -73,7 +75,7 @@ def _repair(args: Namespace) -> None:
 def _load(args: Namespace) -> None:
     """Load export files into a source table, resuming where the last load stopped."""
     load = load_search_files if args.kind == "search" else load_tracking_files
-    print(load(_spark(), args.files, args.offsets, args.table))
+    print(load(_spark(), args.files, args.offsets, args.table, _database(args)))
 
 
 def _set_offsets(args: Namespace) -> None:
@@ -88,13 +90,21 @@ def _load_quoted(args: Namespace) -> None:
 
 def _watch(args: Namespace) -> None:
     """Load each tracking export that appears in a landing folder."""
-    target = SourceTable(_spark(), args.table, TRACKING)
+    target = SourceTable(_spark(), args.table, TRACKING, _database(args))
     watch_landing_folder(args.landing, target, args.checkpoint, interval=args.interval).awaitTermination()
 
 
 def _snapshot(args: Namespace) -> None:
-    """Publish every row of a dataset's source tables as a snapshot message."""
-    sources = {table: read_table(_spark(), args.data_dir, table.name) for table in CAPTURED_TABLES}
+    """Publish every row of the source tables, read from a dataset or a database, as a snapshot message."""
+    spark, database = _spark(), _database(args)
+
+    def read(table: CapturedTable) -> DataFrame:
+        if database:
+            # Publishing reads its rows more than once, and a live table could change in between.
+            return materialize(DatabaseTable.of_source(spark, database, table).read())
+        return read_table(spark, args.data_dir, table.name)
+
+    sources = {table: read(table) for table in CAPTURED_TABLES if table.qualified_name in args.allow}
     print(publish_snapshots(sources, args.topics, args.allow))
 
 
@@ -173,8 +183,10 @@ _ARGUMENTS = {
     "kind": {"choices": TABLES},
     "names": {"nargs": "+", "choices": STREAMS},
     "--allow": {"nargs": "+", "default": ALLOW_LIST, "help": "tables to capture, as schema.table"},
+    "--data-dir": {"help": "a dataset folder"},
     "--interval": {"help": "keep running with a batch at this interval, such as '10 seconds'"},
-    "--jdbc-url": {"help": f"keep sink rows in this database; see also {' and '.join(JDBC_VARIABLES.values())}"},
+    "--jdbc-url": {"help": f"the database of the table; credentials come from {' and '.join(JDBC_VARIABLES.values())}"},
+    "--kafka": {"metavar": "SERVERS", "help": "read the topics from this Kafka cluster"},
     "--kafka-option": {**_ASSIGNMENTS, "help": "a further option of Spark's Kafka source"},
     "--max-rows": {"type": int, "help": "the most messages per batch"},
     "--offsets": {"help": "the store that holds each file's offset"},
@@ -182,6 +194,7 @@ _ARGUMENTS = {
     "--postings": {"help": "a Parquet dump of the postings, for the streams that look them up"},
     "--set": {**_ASSIGNMENTS, "help": "a parameter of the job"},
     "--stall-seconds": {"type": float, "default": 600, "help": "alert after this long without a finished batch"},
+    "--topics": {"help": "read the topics from this folder"},
 }
 
 
@@ -190,28 +203,26 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     arguments = {**_ARGUMENTS, "job": {"choices": dataset_jobs(), "metavar": "job"}}
 
-    def add(name: str, command: Callable[[Namespace], None], *names: str) -> ArgumentParser:
+    def add(name: str, command: Callable[[Namespace], None], *names: str, one_of: Sequence[str] = ()) -> None:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for argument in names:
             subparser.add_argument(argument, **arguments.get(argument, {}))
-        return subparser
+        if one_of:
+            alternatives = subparser.add_mutually_exclusive_group(required=True)
+            for argument in one_of:
+                alternatives.add_argument(argument, **arguments[argument])
 
     add("jobs", _jobs)
-    target = add("run", _run, "job", "data_dir", "--set").add_mutually_exclusive_group()
-    target.add_argument("--output", **arguments["--output"])
-    target.add_argument("--jdbc-url", help="a database job's database; other jobs append to a table of their name")
+    add("run", _run, "job", "data_dir", "--set", "--output", "--jdbc-url")
     add("repair", _repair, "files", "folder")
-    add("load", _load, "kind", "files", "table", "--offsets")
+    add("load", _load, "kind", "files", "table", "--offsets", "--jdbc-url")
     add("set-offsets", _set_offsets, "files", "offsets")
     add("load-quoted", _load_quoted, "files", "table")
-    add("watch", _watch, "landing", "table", "checkpoint", "--interval")
-    add("snapshot", _snapshot, "data_dir", "topics", "--allow")
+    add("watch", _watch, "landing", "table", "checkpoint", "--interval", "--jdbc-url")
+    add("snapshot", _snapshot, "topics", "--allow", one_of=("--data-dir", "--jdbc-url"))
     options = ("--max-rows", "--interval", "--postings", "--jdbc-url", "--kafka-option", "--stall-seconds")
-    stream = add("stream", _stream, "names", "folder", "checkpoints", *options)
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", metavar="SERVERS", help="read the topics from this Kafka cluster")
-    source.add_argument("--topics", help="read the topics from this folder")
+    add("stream", _stream, "names", "folder", "checkpoints", *options, one_of=("--kafka", "--topics"))
     add("apply", _apply, "kind", "topics", "sink", "--jdbc-url")
     add("resync", _resync, "kind", "dump", "sink", "--jdbc-url")
     add("backfill", _backfill, "kind", "dump", "sink", "--jdbc-url")

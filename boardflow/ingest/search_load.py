@@ -16,6 +16,7 @@ from boardflow.operators.keyed import first_per_key
 from boardflow.operators.parsing import with_column_once
 from boardflow.schemas import POSTING_COLUMNS, SEARCH
 from boardflow.session import materialize, materialize_counted
+from boardflow.sinks.database import Database
 from boardflow.sources.exports import read_records
 
 
@@ -80,8 +81,12 @@ def load_search_records(records: DataFrame, target: SourceTable, offsets_path: s
 
 
 def load_search_files(
-    spark: SparkSession, files: str | Sequence[str], offsets_path: str | None, table_path: str
+    spark: SparkSession,
+    files: str | Sequence[str],
+    offsets_path: str | None,
+    table_path: str,
+    database: Database | None = None,
 ) -> LoadReport:
     """Load export files into the table at `table_path`."""
     records = materialize(read_records(spark, files))
-    return load_search_records(records, SourceTable(spark, table_path, SEARCH), offsets_path)
+    return load_search_records(records, SourceTable(spark, table_path, SEARCH, database), offsets_path)

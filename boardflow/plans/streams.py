@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from boardflow.schemas import SEARCH, TRACKING, CapturedTable
-from boardflow.sinks.database import Database, open_sink
+from boardflow.sinks.database import Database
+from boardflow.sinks.database_sink import open_sink
 from boardflow.sinks.keyed_sink import KeyedSink
 from boardflow.sinks.store import Store
 from boardflow.sources.topics import TopicFolder

@@ -4,6 +4,7 @@ import pytest
 
 from boardflow.catalog import dataset_jobs
 from boardflow.cli import main
+from boardflow.history.state import rebuild_full_rows
 from boardflow.ingest.source_table import SourceTable
 from boardflow.reports.postings import jobs_per_minor_category
 from boardflow.schemas import SEARCH, TRACKING
@@ -81,10 +82,21 @@ def test_a_snapshot_is_streamed_into_a_database(spark, run, tmp_path):
     source = postings(spark, [{"job_id": "1", "pay_from": "1e3"}])
     data_dir = write_dataset(tmp_path / "data", search_by_jobid=source, tracking_events=events(spark, []))
     topics, database = tmp_path / "topics", Database.embedded(spark)
-    run("snapshot", data_dir, topics)
+    run("snapshot", topics, "--data-dir", data_dir)
     folders = (tmp_path / "streams", tmp_path / "checkpoints")
     run("stream", "search_mirror", *folders, "--topics", topics, "--jdbc-url", database.url)
-    assert_same_rows(DatabaseTable(spark, database, SEARCH).read().select("job_id", "pay_from"), [("1", 1000.0)])
+    stored = DatabaseTable.of_sink(spark, database, SEARCH).read()
+    assert_same_rows(stored.select("job_id", "pay_from"), [("1", 1000.0)])
+
+
+def test_postings_are_loaded_into_a_source_database_and_published_from_it(spark, run, tmp_path):
+    description, url = "é" * 70_000, Database.embedded(spark).url
+    files = write_files(tmp_path / "in", {"1.csv": f"job_id,description\n1,{description}\n1 ,\n"})
+    for progress in ("lost_table", "table"):
+        run("load", "search", files, tmp_path / progress, "--jdbc-url", url)
+    run("snapshot", tmp_path / "topics", "--jdbc-url", url, "--allow", SEARCH.qualified_name)
+    rebuilt = rebuild_full_rows(TopicFolder(spark, str(tmp_path / "topics")).read())
+    assert_same_rows(rebuilt.select("job_id", "description"), [("1", description), ("1 ", None)])
 
 
 def test_a_merged_sink_can_be_exported_by_name(spark, run, tmp_path):
