@@ -86,8 +86,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     hot = HotKeys.find(edges, ["src"], edge_count)
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     shares = hot.salted(hot.join(edges, outgoing).selectExpr("src", "dst", "weight / outgoing AS share"))
+    tasks = max(edge_count // EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
     # Kept in place by join key, the edges are shuffled once. A lost block is rebuilt from the written edges.
-    shares = shares.repartition(edge_count // EDGES_PER_TASK + 1, *hot.salted_keys).persist()
+    shares = shares.repartition(tasks, *hot.salted_keys).persist()
 
     even_share = 1 / max(node_count, 1)
     received = edges.select("src", F.lit(0.0).alias("received")).limit(0)

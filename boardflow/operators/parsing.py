@@ -12,7 +12,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters refer to.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once per
-    reference. It cannot push it below a generator, so a one-element `explode` keeps it to one evaluation.
+    use. It cannot push it below a generator, so a one-element `explode` keeps it to one evaluation.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

@@ -123,7 +123,8 @@ def image_fields(messages: DataFrame) -> DataFrame:
     counted = layouts.distinct().groupBy("topic", "layout").agg(
         F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")
     )
-    fields = counted.selectExpr("*", "inline(layout) AS (field_name, sql_type)")
+    # A plain `inline` would make Catalyst compute each layout twice more, to filter out empty ones early.
+    fields = counted.selectExpr("*", "inline_outer(layout) AS (field_name, sql_type)").where("field_name IS NOT NULL")
     is_known = by_topic(CAPTURED_TABLES, lambda table: F.col("field_name").isin(table.source_schema.names))
     return fields.groupBy("topic", "field_name", json_type_name(F.col("sql_type")).alias("json_type")).agg(
         F.sum("messages").alias("messages"),

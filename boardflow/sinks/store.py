@@ -91,7 +91,7 @@ class Snapshot:
 
     def _scan(self, table: Table, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+            return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
         paths = [self._resolve(folder) for folder in folders]
         if not table.partition_by:
             return self.spark.read.schema(schema).parquet(*paths)

@@ -1,4 +1,4 @@
-"""Streams that judge each event against a running value, so that batch boundaries make no difference."""
+"""Streams that compare each event with a running value, so that batch boundaries make no difference."""
 
 from __future__ import annotations
 

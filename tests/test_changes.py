@@ -7,7 +7,8 @@ from boardflow.capture.dead_letters import dead_letters
 from boardflow.operators.changes import changes, decode, deliveries, newest_changes
 from boardflow.quality.topics import image_fields
 from boardflow.schemas import CAPTURED_TABLES, SEARCH, TRACKING
-from tests.comparison import assert_same_rows, column
+from boardflow.sources.dataset import read_table
+from tests.comparison import assert_same_rows, column, physical_plan
 from tests.samples import change, message, messages
 
 SOURCE = '"source":{"lsn":5,"ts_ms":1741564800000}'
@@ -135,6 +136,14 @@ def test_image_fields_have_json_types(spark):
     assert column(found.where("is_known OR messages <> 1"), "field_name") == ["job_id"]
 
 
+def test_filters_on_decoded_columns_do_not_repeat_the_parsing(spark, small_data):
+    rows = read_table(spark, small_data, "change_messages")
+    plan = physical_plan(changes(deliveries(rows, [SEARCH], ["title"]).where("image.title IS NOT NULL"), "op"))
+    assert plan.count("from_json(") == 1
+    assert f"EqualTo(topic,{SEARCH.topic})" in plan and "msg_key" not in plan
+    assert physical_plan(image_fields(rows)).count("transform_values(") == 1
+
+
 def test_each_topic_has_its_own_key_column(spark):
     rows = [change("c", "1", 1), change("c", "e", 2, TRACKING, job_id="1"), {**change("c", "2", 3), "topic": "other"}]
     assert column(deliveries(messages(spark, rows), CAPTURED_TABLES), "row_key") == ["1", "e"]

@@ -8,7 +8,7 @@ import pytest
 from boardflow.files import Folder
 from boardflow.session import materialize, shared_folder, temporary_tables
 from boardflow.sinks.store import Store, Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.samples import frame
 
 ITEMS = Table("items", "key string, value bigint", key=("key",))
@@ -46,6 +46,10 @@ def test_writing_no_rows_commits_nothing(spark, store):
     assert store.snapshot().version == 0
 
 
+def test_a_lookup_in_an_empty_table_is_planned_away(spark, store):
+    assert "Join" not in physical_plan(items(spark, ("a", 1)).join(store.read(ITEMS), "key", "left_anti"))
+
+
 def test_the_second_of_two_writers_is_refused(store):
     with pytest.raises(FileExistsError), store.transaction() as slow:
         slow.append_values(NOTES, [{"text": "slow"}])
