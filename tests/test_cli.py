@@ -1,11 +1,14 @@
 """The command line, from export files to the dashboard."""
 
+from pathlib import Path
+
 import pytest
 
 from boardflow.catalog import dataset_jobs
 from boardflow.cli import main
 from boardflow.history.state import rebuild_full_rows
 from boardflow.ingest.source_table import SourceTable
+from boardflow.plans.streams import STREAMS
 from boardflow.reports.postings import jobs_per_minor_category
 from boardflow.schemas import SEARCH, TRACKING
 from boardflow.sinks.database import Database, DatabaseTable
@@ -27,6 +30,11 @@ def test_every_job_is_listed_with_its_purpose_and_settings(run, capsys):
     assert "top_jobs_per_category [size=5]" in listing
 
 
+def test_every_job_and_stream_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in (*dataset_jobs(), *STREAMS) if f"`{name}`" not in listing] == []
+
+
 def test_a_job_takes_settings(spark, run, small_data, tmp_path):
     run("run", "top_jobs_per_category", small_data, "--set", "size=1", "--output", tmp_path / "top")
     assert set(column(spark.read.parquet(str(tmp_path / "top")), "place")) == {1}
