@@ -28,11 +28,12 @@ from boardflow.sinks.keyed_sink import KeyedSink
 from boardflow.sinks.store import Store
 from boardflow.sources.dataset import read_table
 from boardflow.sources.exports import read_progress_files
-from boardflow.sources.topics import KafkaTopics, TopicFolder
+from boardflow.sources.topics import KafkaTopics, MessageSource, TopicFolder
 from boardflow.streaming.file_arrivals import watch_landing_folder
 from boardflow.streaming.health import HealthMonitor
 from boardflow.streaming.job import RunOptions
 from boardflow.streaming.supervisor import run_streams
+from boardflow.streaming.topic_copy import copy_topics
 
 TABLES = {"search": SEARCH, "tracking": TRACKING}
 # Credentials come from the environment, which keeps them out of process lists and shell histories.
@@ -111,13 +112,17 @@ def _snapshot(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Run streams side by side, each with its own store and checkpoint, and record their health."""
     spark = _spark()
-    source = KafkaTopics(spark, args.kafka, dict(args.kafka_option)) if args.kafka else TopicFolder(spark, args.topics)
     jobs = {
         name: STREAMS[name](StreamSetup(spark, f"{args.folder}/{name}", args.postings, _database(args)))
         for name in args.names
     }
     monitor = HealthMonitor(Store(spark, f"{args.folder}/health"), args.stall_seconds)
-    run_streams(jobs, source, args.checkpoints, RunOptions(args.max_rows, args.interval), monitor=monitor)
+    run_streams(jobs, _source(args), args.checkpoints, RunOptions(args.max_rows, args.interval), monitor=monitor)
+
+
+def _copy_topics(args: Namespace) -> None:
+    """Copy the topics into a dataset, for the jobs that `run` takes."""
+    copy_topics(_source(args), args.data_dir, args.checkpoint, args.max_rows, args.interval).awaitTermination()
 
 
 def _apply(args: Namespace) -> None:
@@ -162,6 +167,12 @@ def _database(args: Namespace) -> Database | None:
     return Database(args.jdbc_url, properties) if args.jdbc_url else None
 
 
+def _source(args: Namespace) -> MessageSource:
+    if args.kafka:
+        return KafkaTopics(_spark(), args.kafka, dict(args.kafka_option))
+    return TopicFolder(_spark(), args.topics)
+
+
 def _sink(args: Namespace) -> KeyedSink:
     return open_sink(_spark(), args.sink, TABLES[args.kind], _database(args))
 
@@ -221,8 +232,10 @@ def _parser() -> ArgumentParser:
     add("load-quoted", _load_quoted, "files", "table")
     add("watch", _watch, "landing", "table", "checkpoint", "--interval", "--jdbc-url")
     add("snapshot", _snapshot, "topics", "--allow", one_of=("--data-dir", "--jdbc-url"))
-    options = ("--max-rows", "--interval", "--postings", "--jdbc-url", "--kafka-option", "--stall-seconds")
-    add("stream", _stream, "names", "folder", "checkpoints", *options, one_of=("--kafka", "--topics"))
+    sources, reading = ("--kafka", "--topics"), ("--kafka-option", "--max-rows", "--interval")
+    options = ("--postings", "--jdbc-url", "--stall-seconds")
+    add("stream", _stream, "names", "folder", "checkpoints", *reading, *options, one_of=sources)
+    add("copy-topics", _copy_topics, "data_dir", "checkpoint", *reading, one_of=sources)
     add("apply", _apply, "kind", "topics", "sink", "--jdbc-url")
     add("resync", _resync, "kind", "dump", "sink", "--jdbc-url")
     add("backfill", _backfill, "kind", "dump", "sink", "--jdbc-url")

@@ -44,6 +44,7 @@ def realign_rows(lines: DataFrame) -> DataFrame:
 
     `rejoined_columns` names the columns made of several fields, `trailing_text` holds fields that belong to
     no column, and `fit` is the mean log-likelihood per field: the lower, the more a row needs a human look.
+    Values are cleaned as the loader cleans them, so inner quotes stay as they are.
     """
     names = tracking_header_names(F.col("header"))
     facts = {

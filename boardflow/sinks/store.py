@@ -59,6 +59,11 @@ class Snapshot:
     def version(self) -> int:
         return self._record["version"]
 
+    @property
+    def stream_ids(self) -> set[str]:
+        """The streams that have committed batches."""
+        return set(self._record["streams"])
+
     def has_batch(self, stream_id: str, batch_id: int) -> bool:
         return batch_id <= self._record["streams"].get(stream_id, -1)
 

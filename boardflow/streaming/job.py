@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from boardflow.schemas import CapturedTable
 from boardflow.session import materialize_counted, work_folder
@@ -57,9 +57,13 @@ class StreamJob(ABC):
 
     A batch's writes and its number are committed together. An error stops the stream and commits nothing,
     and a restart redoes that batch; a batch that Spark redoes although it was committed is skipped.
+
+    A new checkpoint reads the topics from their start. A job that would then count messages twice refuses to
+    go on with its old store; only one that `is_replayable` accepts it.
     """
 
     tables: tuple[CapturedTable, ...]
+    is_replayable = False
 
     def __init__(self, store: Store):
         self.store = store
@@ -111,6 +115,8 @@ class StreamJob(ABC):
         # The query id lives in the checkpoint, so a new checkpoint starts a new sequence of batch numbers.
         stream_id = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with self.store.transaction() as tx:
+            if tx.stream_ids - {stream_id} and not self.is_replayable:
+                raise ValueError(f"the store of {self.name} was filled under another checkpoint; use a new store")
             if tx.has_batch(stream_id, number):
                 # The rows are still computed, because that is what advances the stream's own state.
                 rows.write.format("noop").mode("append").save()
@@ -124,11 +130,15 @@ class StreamJob(ABC):
         log.info("%s: batch %d had %d rows %s", self.name, number, count, dict(counts))
 
 
+def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+
+
 def start_stream(
     rows: DataFrame, run_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer = stream_writer(rows, checkpoint, interval).outputMode("update").foreachBatch(run_batch)
     with _defaults(rows.sparkSession, STATE_SETTINGS):
         return writer.start()
 

@@ -17,6 +17,8 @@ from boardflow.streaming.job import Batch, StreamJob
 class Mirror(StreamJob):
     """Keep a sink equal to its source table. An older change never overwrites or revives a row."""
 
+    is_replayable = True
+
     def __init__(self, sink: KeyedSink):
         super().__init__(sink.store)
         self.sink = sink

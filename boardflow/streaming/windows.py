@@ -121,6 +121,7 @@ class VisitorSessions(StreamJob):
         )
         nearby = (
             batch.tx.read(self.SESSIONS, keys_of=events.select("uid"))
+            .where(F.col("end_ms") > events.select(F.min("start_ms") - SESSION_GAP_MS).scalar())
             .join(events.groupBy("uid").agg(F.min("start_ms").alias("earliest_ms")), "uid")
             .where(F.col("earliest_ms") - F.col("end_ms") < SESSION_GAP_MS)
         )

@@ -13,6 +13,7 @@ from boardflow.reports.postings import jobs_per_minor_category
 from boardflow.schemas import SEARCH, TRACKING
 from boardflow.sinks.database import Database, DatabaseTable
 from boardflow.sinks.keyed_sink import KeyedSink
+from boardflow.sources.dataset import read_table
 from boardflow.sources.topics import TopicFolder
 from tests.comparison import assert_same_rows, column
 from tests.samples import change, events, messages, postings, write_dataset, write_files
@@ -107,6 +108,16 @@ def test_postings_are_loaded_into_a_source_database_and_published_from_it(spark,
     assert_same_rows(rebuilt.select("job_id", "description"), [("1", description), ("1 ", None)])
 
 
+def test_copied_topics_can_be_audited(spark, run, tmp_path):
+    topic = TopicFolder(spark, str(tmp_path / "topic"))
+    for offset in (0, 5):
+        topic.append(f"from-{offset}", messages(spark, [change("c", "1", 1)], offset))
+        run("copy-topics", tmp_path / "data", tmp_path / "checkpoint", "--topics", tmp_path / "topic")
+    assert_same_rows(read_table(spark, tmp_path / "data", "change_messages"), topic.read())
+    run("run", "topic_offset_gaps", tmp_path / "data", "--output", tmp_path / "gaps")
+    assert column(spark.read.parquet(str(tmp_path / "gaps")), "missing_count") == [4]
+
+
 def test_a_merged_sink_can_be_exported_by_name(spark, run, tmp_path):
     rows = [change("c", "1", 1), change("c", "2", 2), change("d", "2", 3)]
     TopicFolder(spark, str(tmp_path / "topic")).append("all", messages(spark, rows))
