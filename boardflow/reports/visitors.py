@@ -50,7 +50,10 @@ def funnel(events: DataFrame) -> DataFrame:
     kinds = list(FUNNEL_STAGES.values())
     stage = F.array_position(F.lit(kinds), F.col("custom_track")).alias("stage")
     steps = timed(events.where(is_kind(*kinds)), "uid", "job_id").select(*journey, "event_ms", stage)
-    steps, timeline = on_timeline(steps.distinct(), journey, ["event_ms", "stage"])
+    # Of a journey's views only the earliest matters, and of its other steps one per instant.
+    instants = steps.groupBy(*journey, "stage", F.expr("IF(stage = 1, NULL, event_ms) AS instant"))
+    steps = instants.agg(F.min("event_ms").alias("event_ms")).drop("instant")
+    steps, timeline = on_timeline(steps, journey, ["event_ms", "stage"])
 
     # A step counts once an earlier step of the stage below it counts.
     steps = steps.withColumn("reached", F.expr("IF(stage = 1, stage, 0)"))

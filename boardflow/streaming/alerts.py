@@ -42,7 +42,8 @@ class BudgetAlerts(StreamJob):
     def write(self, batch: Batch) -> dict[str, int]:
         tx, clicks = batch.tx, batch.rows
         spent = tx.read(self.TOTALS, keys_of=clicks)
-        thresholds = self.budgets.withColumn("threshold_pct", F.explode(F.lit(list(self.THRESHOLDS_PCT))))
+        budgets = self.budgets.join(clicks.select("campaign_id").distinct(), "campaign_id", "left_semi")
+        thresholds = budgets.withColumn("threshold_pct", F.explode(F.lit(list(self.THRESHOLDS_PCT))))
         unraised = thresholds.join(tx.read(self.ALERTS), ["campaign_id", "threshold_pct"], "left_anti")
 
         timeline = Timeline.of(clicks, ["campaign_id"], ARRIVAL_ORDER, batch.row_count)
