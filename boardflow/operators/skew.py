@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardflow.session import observed
+from boardflow.session import materialize, observed
 
 # Session setting: a key with no more rows than this is never split.
 HOT_KEY_ROWS = "spark.boardflow.hotKeyRows"
@@ -32,15 +32,21 @@ class HotKeys:
     pieces: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-        """Count rows per key in one pass over the key columns. A small, known `row_count` saves the pass."""
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None, counted_in: str | None = None
+    ) -> HotKeys:
+        """Count rows per key in one pass over the key columns. A small, known `row_count` saves the pass.
+
+        Where the keys have been counted before, pass those counts as `rows` and name their column.
+        """
         conf = rows.sparkSession.conf
         floor = int(conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         if row_count is not None and row_count <= floor:
             return cls(tuple(keys))
 
         tasks = max(int(conf.get("spark.sql.shuffle.partitions")), _MIN_TASKS)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
+        size = F.sum(counted_in) if counted_in else F.count("*")
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
         sizes, seen = observed(sizes, rows=F.sum("size"))
         # Fewer than `tasks` keys can each exceed the share 1/tasks, so the largest `tasks` include them all.
         largest = sizes.where(F.col("size") > floor).orderBy(F.desc("size")).take(tasks)
@@ -92,3 +98,11 @@ def salted_join(
 ) -> DataFrame:
     """Find the hot keys of `rows` and join around them. Spark still broadcasts a small enough `other`."""
     return HotKeys.find(rows, keys, row_count).join(rows, other, how)
+
+
+def with_shared_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once, with its number of rows as `key_rows`. Reads `rows` twice."""
+    shared = rows.groupBy(key).agg(F.count("*").alias("key_rows")).where("key_rows > 1")
+    shared, seen = observed(shared, largest=F.coalesce(F.max("key_rows"), F.lit(0)))
+    shared = materialize(shared)
+    return HotKeys.find(shared, [key], seen.get["largest"], counted_in="key_rows").join(rows, shared)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -16,6 +16,8 @@ from boardflow.files import Draft, Folder
 
 log = logging.getLogger(__name__)
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -80,18 +82,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, and it gives the optimizer a true size to
     choose joins by. It lasts until the enclosing `temporary_tables` block, or else the application, ends.
     """
-    spark = rows.sparkSession
+    with _new_table(rows.sparkSession) as path:
+        return _written(rows, path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    rows, seen = observed(rows, rows=F.count("*"))
+    return materialize(rows), seen.get["rows"]
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of a job of many steps, keeping nothing else on disk.
+
+    Each step's shuffle files go as soon as its table is written, and those tables go once the result is.
+    """
+    with _new_table(spark) as path, temporary_tables(), setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        return _written(steps(), path)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def _new_table(spark: SparkSession) -> Iterator[str]:
     draft = Draft(shared_folder(spark), "stage")
     cleanup = _cleanup.get()
     if cleanup:
         cleanup.enter_context(draft)
-    rows.write.parquet(draft.path)
+    yield draft.path
     if not cleanup:
         draft.discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(draft.path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows."""
-    rows, seen = observed(rows, rows=F.count("*"))
-    return materialize(rows), seen.get["rows"]
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
