@@ -10,7 +10,8 @@ from boardflow.operators.changes import by_topic, changes, deliveries, newest_ch
 from boardflow.operators.keyed import within_range_of, without_keys_of
 from boardflow.schemas import CAPTURED_TABLES, MESSAGE_ID
 from boardflow.session import materialize, work_folder
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.sources.dataset import read_table
 from boardflow.sources.topics import TopicFolder
 

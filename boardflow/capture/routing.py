@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from boardflow.capture.publish import ALLOW_LIST
 from boardflow.schemas import MESSAGE_ID, MESSAGE_SCHEMA, TOPIC_PREFIX
 from boardflow.session import observed
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.sources.dataset import read_table
 
 log = logging.getLogger(__name__)

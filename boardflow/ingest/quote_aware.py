@@ -11,7 +11,8 @@ from boardflow.ingest.layout import bind_columns, data_rows, file_blocks
 from boardflow.operators.parsing import with_column_once
 from boardflow.schemas import EVENT_COLUMNS
 from boardflow.session import materialize
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.sources.exports import read_lines
 
 PARSED_ROWS = Table("events", "file_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in EVENT_COLUMNS))

@@ -10,7 +10,8 @@ from boardflow.operators.keyed import first_per_key
 from boardflow.operators.skew import salted_join
 from boardflow.schemas import EVENT_COLUMNS, TRACKING
 from boardflow.session import materialize, materialize_counted
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.sources.dataset import read_table
 
 KEPT_EVENTS = Table(TRACKING.name, StructType(list(TRACKING.source_schema)).add("copies", "long"))

@@ -15,7 +15,8 @@ from boardflow.functions.events import receipt_time, timed
 from boardflow.functions.times import day_of, epoch_micros, whole_ms
 from boardflow.reports.visitors import week_of
 from boardflow.session import materialize
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.sources.dataset import read_table
 
 # Sketches keep 2**bits hashes: standard errors of 1.1% for reach and 0.4% for audiences.

@@ -9,7 +9,8 @@ from boardflow.functions.events import charge, count_kind, is_kind, timed
 from boardflow.functions.numbers import amount
 from boardflow.functions.times import HOUR_MS, day_of, floor_to, timestamp_of
 from boardflow.operators.timeline import nearest, on_timeline
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.sources.dataset import read_table, read_tables
 
 REPEAT_CLICK_MS = 10_000

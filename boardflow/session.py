@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boardflow.files import Draft, Folder
 
@@ -55,13 +56,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
+
+
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the returned rows computes without another pass."""
     observation = Observation()
     return rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), observation
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
+def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write rows to a new Parquet folder and return their number."""
     rows, seen = observed(rows, rows=F.count("*"))
     rows.write.partitionBy(*partition_by).parquet(path)

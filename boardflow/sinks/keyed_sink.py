@@ -9,7 +9,8 @@ from boardflow.functions.rows import fits, too_long_columns
 from boardflow.functions.times import utc_now
 from boardflow.schemas import CapturedTable
 from boardflow.session import work_folder
-from boardflow.sinks.store import Store, Table, Transaction
+from boardflow.sinks.store import Store, Transaction
+from boardflow.sinks.tables import Table
 from boardflow.sources.dataset import table_path
 
 
@@ -49,7 +50,7 @@ class KeyedSink:
 
     def insert_new(self, tx: Transaction, rows: DataFrame) -> int:
         """Insert the rows, one per key, whose key the sink has never held; return their number."""
-        return self.insert(tx, rows.join(tx.read(self.entries, keys_of=rows), self.table.key, "left_anti"))
+        return self.insert(tx, rows.join(self._known(tx, rows), self.table.key, "left_anti"))
 
     def insert(self, tx: Transaction, rows: DataFrame) -> int:
         """`insert_new` for rows that the sink is known to lack."""
@@ -61,8 +62,7 @@ class KeyedSink:
 
     def standing(self, tx: Transaction, keys: DataFrame) -> DataFrame:
         """(key, last_lsn, was_live) of those of the keys that the sink knows."""
-        known = tx.read(self.entries, keys_of=keys)
-        return known.selectExpr(self.table.key, "last_lsn", "is_deleted IS NOT TRUE AS was_live")
+        return self._known(tx, keys).selectExpr(self.table.key, "last_lsn", "is_deleted IS NOT TRUE AS was_live")
 
     def write_changes(self, tx: Transaction, changes: DataFrame) -> None:
         """Store sink rows, one per key, that have an `lsn` and may be marked `is_deleted`."""
@@ -77,3 +77,7 @@ class KeyedSink:
         reason = F.concat(F.lit("too long: "), too_long_columns(self.table))
         misfits = rows.where(~fits(self.table)).withColumns({"reason": reason, "updated_at": utc_now()})
         return tx.merge(self.refused, misfits.to(self.refused.schema).distinct())
+
+    def _known(self, tx: Transaction, keys: DataFrame) -> DataFrame:
+        """The entries of these keys. Few keys are broadcast; many share their shuffle with the caller's join."""
+        return tx.read_buckets(self.entries, keys).join(keys, self.table.key, "left_semi")

@@ -1,8 +1,8 @@
 """Parquet tables that change together, all or nothing.
 
-Jobs write rows to new folders and then publish one small commit record that lists each table's current
-folders. Readers follow the newest record, so they never see half a batch, and a job that dies leaves
-nothing visible. Committed files are never changed or removed. A store takes one writer at a time.
+Jobs write rows to new folders and then publish one small commit record that lists the current folders of each
+table's buckets. Readers scan the folders of the newest record, so they never see half a batch, and a job that dies
+leaves nothing visible. Committed files are never changed or removed. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,100 +11,51 @@ import copy
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from boardflow.files import Draft, Folder
 from boardflow.operators.keyed import with_keys_of, without_keys_of
-from boardflow.session import temporary_tables, work_folder, write_counted
+from boardflow.session import materialize_counted, temporary_tables, work_folder
+from boardflow.sinks.tables import BUCKET, Table, buckets_for
 
 MAX_FOLDERS = 32
 
 
-@dataclass(frozen=True)
-class Table:
-    """A table of a store. `Transaction.merge` replaces rows by `key`, which several rows may share."""
-
-    name: str
-    columns: StructType | str
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-
-    @cached_property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
-
-    @property
-    def patch_schema(self) -> StructType:
-        return StructType(list(self.schema)).add("_removed", "boolean").add("_version", "long")
-
-
 class Snapshot:
-    """The tables of a store as of one commit.
-
-    A table is its `base` folders overlaid by its `patches`, in which the newest version of a key wins.
-    A merge thus costs as much as the rows it changes, not as much as the table.
-    """
+    """The tables of a store as of one commit."""
 
     def __init__(self, folder: Folder, record: dict):
         self.spark = folder.spark
+        self.version: int = record["version"]
+        self.stream_ids: set[str] = set(record["streams"])
         self._folder = folder
         self._record = record
 
-    @property
-    def version(self) -> int:
-        return self._record["version"]
-
-    @property
-    def stream_ids(self) -> set[str]:
-        """The streams that have committed batches."""
-        return set(self._record["streams"])
-
     def has_batch(self, stream_id: str, batch_id: int) -> bool:
         return batch_id <= self._record["streams"].get(stream_id, -1)
 
     def is_empty(self, table: Table) -> bool:
-        """Whether nothing at all is stored for the table."""
-        return not any(self._layout(table).values())
+        return not any(self._layout(table)["buckets"])
 
     def read(self, table: Table, keys_of: DataFrame | None = None, key_filter: Column | None = None) -> DataFrame:
-        """A table's rows, or a lookup that narrows them before any patch is applied.
-
-        A lookup keeps the rows that pass `key_filter` and match `keys_of` in the key columns that it has.
-        """
+        """A table's rows, or only those that pass `key_filter` and match `keys_of` in the key columns that it has."""
+        rows = self.read_buckets(table, keys_of).where(F.lit(True) if key_filter is None else key_filter)
         keys = [name for name in table.key if keys_of is not None and name in keys_of.columns]
+        return with_keys_of(rows, keys_of.select(*keys).distinct(), keys) if keys else rows
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            rows = rows if key_filter is None else rows.where(key_filter)
-            return with_keys_of(rows, keys_of.select(*keys).distinct(), keys) if keys else rows
+    def read_buckets(self, table: Table, keys: DataFrame | None) -> DataFrame:
+        """All rows of the buckets in which the keys belong."""
+        return self._scan(table, table.buckets_of(keys, len(self._layout(table)["buckets"])))
 
-        layout = self._layout(table)
-        base = narrowed(self._scan(table, layout["base"], table.schema))
-        if not layout["patches"]:
-            return base
-        patches = narrowed(self._scan(table, layout["patches"], table.patch_schema))
-        newest = patches.groupBy(*table.key).agg(F.max("_version").alias("_version"))
-        current = with_keys_of(patches, newest, (*table.key, "_version")).where("NOT _removed")
-        return without_keys_of(base, newest, table.key).unionByName(current.drop("_version", "_removed"))
-
-    def _layout(self, table: Table) -> dict[str, list[str]]:
-        return self._record["tables"].setdefault(table.name, {"base": [], "patches": []})
-
-    def _scan(self, table: Table, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
-        paths = [self._resolve(folder) for folder in folders]
-        if not table.partition_by:
-            return self.spark.read.schema(schema).parquet(*paths)
-        parts = (self.spark.read.schema(schema).parquet(path) for path in paths)
-        return reduce(DataFrame.union, parts).select(*schema.names)
-
-    def _resolve(self, folder: str) -> str:
-        return self._folder.child(folder.removeprefix("./")) if folder.startswith("./") else folder
+    def _layout(self, table: Table) -> dict:
+        return self._record["tables"].get(table.name, {"bytes": 0, "buckets": [[]]})
+
+    def _scan(self, table: Table, buckets: Sequence[int]) -> DataFrame:
+        folders = (folder for bucket in buckets for folder in self._layout(table)["buckets"][bucket])
+        return table.scan(self.spark, [self._folder.child(name[2:]) if name[:2] == "./" else name for name in folders])
 
 
 class Transaction(Snapshot):
@@ -114,20 +65,22 @@ class Transaction(Snapshot):
         self._record["streams"][stream_id] = batch_id
 
     def adopt(self, table: Table, path: str) -> None:
-        """Add existing Parquet files to a table without copying or touching them."""
-        self._define(table)
-        self._layout(table)["base"].append(Folder(self.spark, path).qualified_path())
+        """Make existing Parquet files the whole table, without copying or touching them."""
+        files = Folder(self.spark, path)
+        self._record["definitions"][table.name] = table.definition()
+        self._record["tables"][table.name] = {"bytes": files.size_in_bytes(), "buckets": [[files.qualified_path()]]}
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows and return their number. In a table that is also merged into, their keys must be new."""
-        layout = self._layout(table)
-        if layout["patches"]:
-            return self.merge(table, rows)
-        folders, count = self._write(table, rows.to(table.schema))
-        layout["base"] += folders
-        if len(layout["base"]) > MAX_FOLDERS:
-            layout["base"] = self._with_small_joined(table, layout["base"], table.schema)
-        return count
+        """Add rows and return their number. A bucket that has gathered many folders is first rewritten as one."""
+        buckets = self._layout(table)["buckets"]
+        crowded = [number for number, folders in enumerate(buckets) if len(folders) >= MAX_FOLDERS]
+        if self._is_outgrown(table) and table.bucket_by:
+            self.replace(table, self.read(table))
+        elif self._is_outgrown(table) and buckets[-1]:
+            buckets.append([])
+        elif crowded:
+            self._write(table, self._scan(table, crowded), replacing=crowded)
+        return self._write(table, rows)
 
     def append_values(self, table: Table, rows: Sequence[Mapping[str, object]]) -> int:
         """`append` for a few rows of plain values, such as the counts of a batch."""
@@ -135,60 +88,52 @@ class Transaction(Snapshot):
         return self.append(table, self.spark.range(0, 1, 1, 1).select(F.inline(parsed))) if rows else 0
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole table and return their number."""
-        folders, count = self._write(table, rows.to(table.schema))
-        self._layout(table).update(base=folders, patches=[])
-        return count
+        """Make `rows` the whole table, in buckets with room for twice its former size, and return their number."""
+        count = buckets_for(self.spark, 2 * self._layout(table)["bytes"]) if table.bucket_by else 1
+        self._record["tables"][table.name] = {"bytes": 0, "buckets": [[] for _ in range(count)]}
+        return self._write(table, rows)
 
     def merge(self, table: Table, rows: DataFrame, removing: DataFrame | None = None) -> int:
-        """Drop the stored rows that share a key with `rows` or `removing`, then add `rows`.
+        """Replace the rows that share a key with `rows` or `removing` by `rows`, rewriting only their buckets.
 
-        Returns the number of entries written, removals included.
+        Returns the number of rows and removals given.
         """
         if self.is_empty(table):
-            return self.replace(table, rows)
-        layout = self._layout(table)
-        patch = rows.to(table.schema).withColumn("_removed", F.lit(False))
+            return self._write(table, rows)
+        changes = rows.to(table.schema).withColumn("_stays", F.lit(True))
         if removing is not None:
-            patch = patch.union(removing.select(*table.key).to(table.schema).withColumn("_removed", F.lit(True)))
-        self._record["merges"] += 1
-        folders, count = self._write(table, patch.withColumn("_version", F.lit(self._record["merges"]).cast("long")))
-        layout["patches"] += folders
-        if len(layout["patches"]) > MAX_FOLDERS:
-            self._join_patches(table)
+            changes = changes.unionByName(removing.select(*table.key), allowMissingColumns=True)
+        changes, count = materialize_counted(changes)
+        if count:
+            is_outgrown = self._is_outgrown(table)
+            touched = table.buckets_of(None if is_outgrown else changes, len(self._layout(table)["buckets"]))
+            unchanged = without_keys_of(self._scan(table, touched), changes, table.key)
+            merged = unchanged.union(changes.where("_stays").drop("_stays"))
+            if is_outgrown:
+                self.replace(table, merged)
+            else:
+                self._write(table, merged, replacing=touched)
         return count
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
-        draft = Draft(self._folder, f"{table.name}/{self.version:08d}")
-        count = write_counted(rows, draft.path, table.partition_by)
+    def _is_outgrown(self, table: Table) -> bool:
+        layout = self._layout(table)
+        return buckets_for(self.spark, layout["bytes"]) > len(layout["buckets"])
+
+    def _write(self, table: Table, rows: DataFrame, replacing: Sequence[int] = ()) -> int:
+        layout = self._record["tables"][table.name] = self._layout(table)
+        buckets, draft = layout["buckets"], Draft(self._folder, f"{table.name}/{self.version:08d}")
+        count, written = table.write(rows, draft.path, len(buckets))
+        layout["bytes"] -= layout["bytes"] * len(replacing) // len(buckets)
+        for bucket in replacing:
+            buckets[bucket] = []
         if not count:
             draft.discard()
-            return [], 0
-        self._define(table)
-        return [f"./{draft.name}"], count
-
-    def _define(self, table: Table) -> None:
-        self._record["definitions"][table.name] = {
-            "schema": table.schema.json(),
-            "key": list(table.key),
-            "partition_by": list(table.partition_by),
-        }
-
-    def _size(self, folder: str) -> int:
-        return Folder(self.spark, self._resolve(folder)).size_in_bytes()
-
-    def _with_small_joined(self, table: Table, folders: list[str], schema: StructType) -> list[str]:
-        """Rewrite the smaller half of the folders as one, so that large folders are seldom rewritten."""
-        by_size, half = sorted(folders, key=self._size), MAX_FOLDERS // 2 + 1
-        return by_size[half:] + self._write(table, self._scan(table, by_size[:half], schema))[0]
-
-    def _join_patches(self, table: Table) -> None:
-        """Join small patches, or fold all into the base once they weigh a quarter of it."""
-        layout = self._layout(table)
-        if 4 * sum(map(self._size, layout["patches"])) >= sum(map(self._size, layout["base"])):
-            self.replace(table, self.read(table))
-        else:
-            layout["patches"] = self._with_small_joined(table, layout["patches"], table.patch_schema)
+            return 0
+        for bucket, subfolder in written.items():
+            buckets[bucket].append(f"./{draft.name}{subfolder}")
+        layout["bytes"] += Folder(self.spark, draft.path).size_in_bytes()
+        self._record["definitions"][table.name] = table.definition()
+        return count
 
 
 class Store:
@@ -216,20 +161,15 @@ class Store:
         definitions = self._newest_record()["definitions"]
         if name not in definitions:
             raise KeyError(f"{self._folder.path} has no table {name!r}, only {sorted(definitions)}")
-        found = definitions[name]
-        schema = StructType.fromJson(json.loads(found["schema"]))
-        return Table(name, schema, tuple(found["key"]), tuple(found["partition_by"]))
+        return Table.defined_by(name, definitions[name])
 
     def unused_folders(self) -> list[str]:
         """The folders that the newest commit does not need. They can be removed while no job uses the store."""
         record = self._newest_record()
-        used = {folder for layout in record["tables"].values() for folders in layout.values() for folder in folders}
-        return [
-            self._folder.child(f"{table}/{name}")
-            for table in record["definitions"]
-            for name in self._folder.names(f"{table}/*")
-            if f"./{table}/{name}" not in used
-        ]
+        used = {folder for layout in record["tables"].values() for folders in layout["buckets"] for folder in folders}
+        writes = (f"{table}/{name}" for table in record["definitions"] for name in self._folder.names(f"{table}/*"))
+        parts = ([f"{write}/{name}" for name in self._folder.names(f"{write}/{BUCKET}=*")] or [write] for write in writes)
+        return [self._folder.child(folder) for folders in parts for folder in folders if f"./{folder}" not in used]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -242,7 +182,7 @@ class Store:
         record = copy.deepcopy(unchanged)
         with temporary_tables():
             yield Transaction(self._folder, record)
-        record["tables"] = {name: layout for name, layout in record["tables"].items() if any(layout.values())}
+        record["tables"] = {name: layout for name, layout in record["tables"].items() if any(layout["buckets"])}
         if record != unchanged:
             self._commits.publish_text(_record_name(record["version"]), json.dumps(record, indent=1))
 
@@ -262,7 +202,7 @@ class Store:
                 stride //= 2
         self._known_version = version
         if not version:
-            return {"version": 0, "merges": 0, "streams": {}, "definitions": {}, "tables": {}}
+            return {"version": 0, "streams": {}, "definitions": {}, "tables": {}}
         return json.loads(self._commits.read_text(_record_name(version)))
 
 

@@ -12,7 +12,8 @@ from boardflow.operators.timeline import Timeline, greatest, total
 from boardflow.reports.spend import campaign_budgets
 from boardflow.schemas import ARRIVAL_ORDER, SEARCH, TRACKING
 from boardflow.session import materialize
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.sources.dataset import read_table
 from boardflow.streaming.dedup import streamed_events
 from boardflow.streaming.job import Batch, StreamJob

@@ -10,7 +10,8 @@ from boardflow.replication.apply import merge_deliveries, sink_deliveries
 from boardflow.schemas import ARRIVAL_ORDER, SEARCH
 from boardflow.session import materialize, work_folder
 from boardflow.sinks.keyed_sink import KeyedSink
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.streaming.job import Batch, StreamJob
 
 

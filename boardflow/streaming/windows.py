@@ -12,7 +12,8 @@ from boardflow.operators.sessions import SESSION_GAP_MS, with_session_start
 from boardflow.operators.timeline import Timeline
 from boardflow.schemas import TRACKING
 from boardflow.session import materialize
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import Table
 from boardflow.streaming.dedup import streamed_events
 from boardflow.streaming.job import Batch, StreamJob
 
@@ -105,6 +106,7 @@ class VisitorSessions(StreamJob):
         "sessions",
         "uid string, start_ms bigint, end_ms bigint, event_count bigint, click_count bigint",
         key=("uid", "start_ms"),
+        bucket_by=("uid",),
     )
 
     def prepare(self, messages: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 
 from boardflow.files import Folder
 from boardflow.session import materialize, shared_folder, temporary_tables
-from boardflow.sinks.store import Store, Table
+from boardflow.sinks.store import Store
+from boardflow.sinks.tables import BUCKET_BYTES, Table
 from tests.comparison import assert_same_rows, physical_plan
 from tests.samples import frame
 
@@ -70,8 +71,8 @@ def test_a_reader_keeps_its_version(spark, store):
 
 
 @pytest.mark.parametrize("stored_rows", [0, 20_000])
-def test_merges_behave_like_a_dictionary_while_folders_are_joined(spark, store, monkeypatch, stored_rows):
-    monkeypatch.setattr("boardflow.sinks.store.MAX_FOLDERS", 2)
+def test_merges_behave_like_a_dictionary_in_one_bucket_or_many(spark, store, configure, stored_rows):
+    configure(BUCKET_BYTES, 50_000)
     draw = random.Random(5)
     expected = {str(no): no for no in range(stored_rows)}
     with store.transaction() as tx:
@@ -85,6 +86,33 @@ def test_merges_behave_like_a_dictionary_while_folders_are_joined(spark, store,
     assert_same_rows(store.read(ITEMS), expected.items())
 
 
+def test_a_small_change_reads_and_rewrites_few_buckets_and_leaves_a_plain_scan(spark, store, configure):
+    configure(BUCKET_BYTES, 10_000)
+    for rows in ([(str(no), no) for no in range(20_000)], [("new", 0)]):
+        with store.transaction() as tx:
+            tx.append(ITEMS, items(spark, *rows))
+    before, change = set(store.read(ITEMS).inputFiles()), items(spark, ("7", -7), (None, -1))
+    with store.transaction() as tx:
+        assert len(tx.read(ITEMS, keys_of=change).inputFiles()) <= 3 < len(before) / 8
+        assert_same_rows(tx.read(ITEMS, keys_of=change), [("7", 7)])
+        tx.merge(ITEMS, change)
+    after = store.read(ITEMS)
+    assert len(set(after.inputFiles()) - before) <= 2
+    assert not any(step in physical_plan(after) for step in ("Join", "Exchange"))
+    assert after.count() == 20_002
+    assert_same_rows(after.where("value < 0"), change)
+    assert not any(f"{folder}/" in name for folder in store.unused_folders() for name in after.inputFiles())
+
+
+def test_a_growing_log_is_never_rewritten_whole(store, configure, monkeypatch):
+    configure(BUCKET_BYTES, 1)
+    monkeypatch.setattr("boardflow.sinks.store.MAX_FOLDERS", 2)
+    for no in range(5):
+        with store.transaction() as tx:
+            tx.append_values(NOTES, [{"text": str(no)}])
+    assert store.read(NOTES).count() == 5 and store.unused_folders() == []
+
+
 def test_many_appends_stay_in_few_folders(store, monkeypatch):
     monkeypatch.setattr("boardflow.sinks.store.MAX_FOLDERS", 3)
     for no in range(8):
