@@ -61,7 +61,10 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes to a store that become visible together. Reads see the changes made so far."""
 
+    batch: tuple[str, int] | None = None
+
     def mark_batch(self, stream_id: str, batch_id: int) -> None:
+        self.batch = stream_id, batch_id
         self._record["streams"][stream_id] = batch_id
 
     def adopt(self, table: Table, path: str) -> None:
