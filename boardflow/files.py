@@ -23,6 +23,10 @@ class Folder:
     def qualified_path(self) -> str:
         return self._fs.makeQualified(self._to_path(self.path)).toString()
 
+    def depth(self) -> int:
+        """The number of parts in the absolute path."""
+        return self._fs.makeQualified(self._to_path(self.path)).depth()
+
     def create(self) -> None:
         self._fs.mkdirs(self._to_path(self.path))
 
@@ -75,6 +79,14 @@ class Folder:
         self.publish(name, write)
         return self.child(name)
 
+    def publish_instead(self, label: str, write: Callable[[str], None]) -> str:
+        """`publish_next`, then retire its forerunners. They stay, under a name with `_`, which readers skip."""
+        path = self.publish_next(label, write)
+        for name in self.names(f"{label}-{'[0-9]' * 6}")[:-1]:
+            if not self._fs.rename(self._to_path(self.child(name)), self._to_path(self.child(f"_retired-{name}"))):
+                raise OSError(f"could not retire {self.child(name)}")
+        return path
+
     def newest(self, label: str) -> str | None:
         """The path of the last child that `publish_next` made with this label, if any."""
         numbered = [name for name in self.names(f"{label}-*") if name.removeprefix(f"{label}-").isdigit()]

@@ -39,12 +39,9 @@ def load_quoted_lines(lines: DataFrame, store: Store) -> None:
     )
     with store.transaction() as tx:
         blocks = materialize(file_blocks(lines).withColumns(facts))
-        rows = data_rows(lines, blocks).withColumn("fields", csv_fields(F.col("line_text")))
+        rows = with_column_once(data_rows(lines, blocks), "fields", csv_fields(F.col("line_text")))
         values = F.transform("fields", lambda field: cleaned_value(field, stripped))
-        rows = bind_columns(rows.withColumn("reason", reason), values, EVENT_COLUMNS)
-        judged = materialize(
-            rows.selectExpr("file_id", "line_no", *EVENT_COLUMNS, "reason", "nvl2(reason, raw_text, NULL) AS raw_text")
-        )
+        judged = bind_columns(rows.withColumn("reason", reason), values, EVENT_COLUMNS)
         tx.replace(PARSED_ROWS, judged.where("reason IS NULL"))
         tx.replace(REFUSED_LINES, judged.where("reason IS NOT NULL"))
 

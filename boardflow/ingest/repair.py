@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from boardflow.functions.text import repaired_line
-from boardflow.sources.exports import edit_lines
+from boardflow.sources.exports import Exports
 
 
 def repair_files(spark: SparkSession, input_path: str, output_path: str) -> str:
@@ -13,4 +13,8 @@ def repair_files(spark: SparkSession, input_path: str, output_path: str) -> str:
 
     Every line is kept, headers and blank lines included, so that line numbers keep their meaning.
     """
-    return edit_lines(spark, input_path, output_path, repaired_line)
+    return repair_exports(Exports.at(spark, input_path), output_path)
+
+
+def repair_exports(exports: Exports, output_path: str) -> str:
+    return exports.write_edited(output_path, repaired_line)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,11 @@ from boardflow.ingest.source_table import QUARANTINE, LoadReport, SourceTable
 from boardflow.operators.keyed import first_per_key
 from boardflow.operators.parsing import with_column_once
 from boardflow.schemas import POSTING_COLUMNS, SEARCH
-from boardflow.session import materialize, materialize_counted
+from boardflow.session import observed, temporary_tables
 from boardflow.sinks.database import Database
-from boardflow.sources.exports import read_records
+from boardflow.sources.exports import Exports
+
+FRAGMENT = "rest of a cut record"
 
 
 def as_lines(records: DataFrame) -> DataFrame:
@@ -56,37 +56,37 @@ def parse_postings(rows: DataFrame) -> DataFrame:
     return bind_columns(rows.withColumn("malformed", malformed), F.transform("fields", na_to_null), POSTING_COLUMNS)
 
 
-def load_search_records(records: DataFrame, target: SourceTable, offsets_path: str | None = None) -> LoadReport:
-    """Insert each new job_id's first pending record. Stored rows never change, and bad rows are quarantined."""
-    with target.loading(as_lines(records), offsets_path, header_facts(), header_problem()) as load:
+def load_search_exports(exports: Exports, target: SourceTable, offsets_path: str | None = None) -> LoadReport:
+    """Insert each new job_id's first pending record. Stored rows never change, and bad rows are quarantined.
+
+    The further lines of a cut record are quarantined one by one, and do not count as data rows.
+    """
+    listing, records = exports.listing(), exports.records()
+    lines = as_lines(records.where("NOT is_fragment"))
+    with target.loading(listing, lines, offsets_path, header_facts(), header_problem()) as load:
         tx, report = load.tx, load.report
         reason = F.coalesce("malformed", F.when(F.isnull("job_id"), "no job_id"))
-        parsed, pending_count = materialize_counted(
-            parse_postings(load.pending).select(
-                "file_id",
-                "line_no",
-                *POSTING_COLUMNS,
-                reason.alias("reason"),
-                F.when(reason.isNotNull(), F.col("line_text")).alias("text"),
-            )
-        )
-        valid = parsed.where("reason IS NULL")
+        parsed = with_column_once(parse_postings(load.pending), "reason", reason)
+        valid = parsed.where("reason IS NULL").select("file_id", "line_no", *POSTING_COLUMNS)
         firsts = first_per_key(valid, ["job_id"], ["file_id", "line_no"])
-        new = firsts.join(tx.read(target.entries, keys_of=valid), "job_id", "left_anti")
-        report.inserted = target.append(tx, new.withColumn("updated_at", utc_now()))
-        rejected = parsed.where("reason IS NOT NULL").withColumnRenamed("line_no", "place_in_file")
-        report.rejected = tx.merge(QUARANTINE, rejected)
-        report.ignored = pending_count - report.inserted - report.rejected
+        new = firsts.join(tx.read(target.entries), "job_id", "left_anti")
+        target.append(load, new.withColumn("updated_at", utc_now()))
+
+        rejected = parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
+        fragments = records.where("is_fragment").select("file_id", "record_no", F.lit(FRAGMENT), "record_text")
+        bad_rows = rejected.union(fragments).toDF(*QUARANTINE.schema.names)
+        bad_rows, seen = observed(bad_rows, rejected=F.count_if(F.col("reason") != FRAGMENT))
+        tx.merge(QUARANTINE, bad_rows)
+        report.rejected += seen.get["rejected"]
+        report.ignored = report.pending_rows - report.inserted - report.rejected
     return report
 
 
 def load_search_files(
-    spark: SparkSession,
-    files: str | Sequence[str],
-    offsets_path: str | None,
-    table_path: str,
-    database: Database | None = None,
+    spark: SparkSession, files: str, offsets_path: str | None, table_path: str, database: Database | None = None
 ) -> LoadReport:
-    """Load export files into the table at `table_path`."""
-    records = materialize(read_records(spark, files))
-    return load_search_records(records, SourceTable(spark, table_path, SEARCH, database), offsets_path)
+    """Load the new and grown export files into the table at `table_path`."""
+    target = SourceTable(spark, table_path, SEARCH, database)
+    exports = target.unfinished(Exports.at(spark, files), offsets_path)
+    with temporary_tables():
+        return load_search_exports(exports, target, offsets_path) if exports.paths else LoadReport()

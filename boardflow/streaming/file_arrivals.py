@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boardflow.files import Folder
 from boardflow.functions.events import count_kind, event_ms
 from boardflow.ingest.source_table import SourceTable
 from boardflow.ingest.tracking_load import load_tracking_lines
 from boardflow.session import temporary_tables
-from boardflow.sources.exports import export_path_of, read_lines
+from boardflow.sources.exports import Exports
 from boardflow.streaming.job import start_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,12 +28,10 @@ def watch_landing_folder(
     spark = target.store.spark
 
     def load_batch(files: DataFrame, _: int) -> None:
-        # The reader takes each path as a glob.
-        literal_path = F.regexp_replace(export_path_of(F.col("path")), r"[*?\[\]{}\\]", r"\\$0")
-        exports = [row[0] for row in files.select(literal_path).distinct().collect()]
-        if exports:
+        exports = Exports(spark, (), Folder(spark, landing).depth()).only(files)
+        if exports.paths:
             with temporary_tables():
-                load_tracking_lines(read_lines(spark, exports), target)
+                load_tracking_lines(exports.listing(), exports.lines(), target)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     arrivals = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).load(landing)

@@ -1,6 +1,7 @@
 """Repairing, auditing and loading export files."""
 
 import uuid
+from dataclasses import replace
 
 import pytest
 
@@ -12,6 +13,7 @@ from boardflow.ingest.search_load import load_search_files
 from boardflow.ingest.source_table import OFFSETS, SourceTable, set_offsets
 from boardflow.ingest.tracking_load import load_tracking_files
 from boardflow.schemas import EVENT_COLUMNS, OFFSET_SCHEMA, SEARCH, TRACKING
+from boardflow.sinks.database import Database, DatabaseTable
 from boardflow.sinks.store import Store
 from boardflow.sources.dataset import read_table
 from boardflow.sources.exports import read_lines
@@ -42,6 +44,7 @@ def test_a_repeated_repair_replaces_its_output(spark, tmp_path):
     repair_files(spark, write_files(tmp_path / "first", {"1.csv": "old", "2.csv": "old"}), output)
     repair_files(spark, write_files(tmp_path / "second", {"1.csv": '"a,b;;;"\n\n c,""d"" \n'}), output)
     assert_same_rows(read_lines(spark, output), lines(spark, {1: ["a|b", "", 'c|"d"']}))
+    assert sorted(column(spark.read.text(output, recursiveFileLookup=True), "value")) == ["", "a|b", 'c|"d"']
 
 
 def test_tracking_files_bind_by_their_own_headers(spark, tmp_path):
@@ -99,6 +102,55 @@ def test_a_search_load_keeps_first_rows_and_quarantines_the_bad(spark, tmp_path)
     assert target.quarantined().count() == 4
 
 
+def test_a_cut_record_swallows_no_good_ones_and_a_very_long_one_loads_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.undo()
+    long_text = "\n".join(["line"] * 100_001)
+    files = {
+        "1.csv": 'job_id,description\n1,ok\n2,"cut\nits rest\n3,good\n4,good\n5,"fine, too"\n6,last\n',
+        "2.csv": f'job_id,description\n7,"{long_text}"\n',
+    }
+    report = load_search_files(spark, write_files(tmp_path / "in", files), None, str(tmp_path / "table"))
+    target = SourceTable(spark, str(tmp_path / "table"), SEARCH)
+    expected = {"1": "ok", "3": "good", "4": "good", "5": "fine, too", "6": "last", "7": long_text}
+    assert dict(target.rows().select("job_id", "description").collect()) == expected
+    assert (report.data_rows, report.inserted, report.ignored, report.rejected) == (7, 6, 0, 1)
+    assert sorted(column(target.quarantined(), "text")) == ['2,"cut', "its rest"]
+
+
+@pytest.mark.parametrize(("load", "kind"), [(load_search_files, SEARCH), (load_tracking_files, TRACKING)])
+def test_files_of_one_name_are_told_apart_and_finished_ones_are_not_read(spark, tmp_path, load, kind):
+    inbox, table = tmp_path / "in", str(tmp_path / "table")
+    for day, content in (("mon", "job_id\na\nb\n"), ("tue", "job_id\nc\nd\ne\n")):
+        write_files(inbox / day, {"export.txt": content})
+        assert load(spark, str(inbox), None, table).files == 1
+    assert load(spark, str(inbox), None, table).files == 0
+
+    write_files(tmp_path / "elsewhere" / "mon", {"export.txt": "job_id\nx\ny\nz\n"})
+    assert load(spark, str(tmp_path / "elsewhere"), None, table).refused_files == 1
+    target = SourceTable(spark, table, kind)
+    assert sorted(column(target.rows(), "job_id")) == list("abcde")
+    assert column(target.quarantined(), "reason") == [f"its name was used by file:{inbox}/mon/export.txt"]
+
+
+def test_a_load_goes_on_after_tracking_rows_that_the_database_refuses(spark, tmp_path):
+    database = Database.embedded(spark)
+    events = replace(DatabaseTable.of_source(spark, database, TRACKING), limits={"uuid": 36, "job_id": 2})
+    events.create_if_missing()
+    files = write_files(tmp_path / "in", {"1.txt": "job_id\n1\n2\ntoo long\n4\n5\n"})
+    report = load_tracking_files(spark, files, None, str(tmp_path / "table"), database)
+    assert (report.inserted, report.rejected, sorted(column(events.read(), "job_id"))) == (4, 1, list("1245"))
+    refused = SourceTable(spark, str(tmp_path / "table"), TRACKING).quarantined()
+    assert_same_rows(refused.drop("text"), [(1, 4, "refused by the database with SQLSTATE 22001")])
+
+
+def test_a_key_too_long_for_the_database_is_quarantined(spark, tmp_path):
+    files = write_files(tmp_path / "in", {"1.csv": f"job_id\n{'9' * 5000}\n1\n"})
+    report = load_search_files(spark, files, None, str(tmp_path / "table"), Database.embedded(spark))
+    assert (report.inserted, report.ignored, report.rejected) == (1, 0, 1)
+    refused = SourceTable(spark, str(tmp_path / "table"), SEARCH).quarantined()
+    assert column(refused, "reason") == ["key longer than 1024 characters"]
+
+
 def test_quoted_commas_survive_the_quote_aware_load(spark, tmp_path):
     files = {
         "1.csv": 'dt,job_id;;;\n "" ,1\n"""Cook, nights"", 2 ;;;";\n"a|b",\ncut\n',

@@ -9,10 +9,14 @@ from itertools import accumulate
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from boardflow.functions.delimited import field_count
+from boardflow.ingest.search_load import as_lines
 from boardflow.schemas import MESSAGE_COLUMNS, SEARCH
-from boardflow.sources.exports import edit_lines, read_lines, read_records, write_lines
+from boardflow.sources.dataset import read_table
+from boardflow.sources.exports import Exports, read_lines, write_lines
 from boardflow.sources.topics import KafkaTopics, TopicFolder, from_kafka_layout, offsets_behind
 from boardflow.streaming.job import start_stream
 from tests.comparison import assert_same_rows, column
@@ -25,6 +29,10 @@ def small_splits(configure):
     configure("spark.sql.files.openCostInBytes", 0)
 
 
+def read_records(spark, folder):
+    return Exports.at(spark, folder).records().where("NOT is_fragment").drop("is_fragment")
+
+
 def test_lines_are_numbered_across_file_splits(spark, tmp_path, small_splits):
     long_file = [f"line {no} é" for no in range(400)]
     folder = write_files(tmp_path, {"1.csv": "\n".join(long_file), "2.csv": "a\r\n\r\nb\rc\x0bd\n"})
@@ -39,19 +47,25 @@ def test_files_without_a_number_get_lasting_ids(spark, tmp_path):
     assert_same_rows(read_lines(spark, write_files(tmp_path / "moved", files)), first)
 
 
+def test_a_file_or_a_glob_gives_the_ids_of_its_folder(spark, tmp_path):
+    folder = write_files(tmp_path / "an inbox", {"7.csv": "a", "monday.csv": "b"})
+    expected = read_lines(spark, folder)
+    assert_same_rows(read_lines(spark, f"{folder}/7.csv").union(read_lines(spark, f"{folder}/m*.csv")), expected)
+
+
 def test_two_exports_with_one_number_are_refused(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"1.csv": "a", "01.txt": "b"})
     with pytest.raises(PySparkException, match="same file number"):
         read_lines(spark, folder)
     with pytest.raises(PySparkException, match="same file number"):
-        edit_lines(spark, folder, str(tmp_path / "out"), F.upper)
+        Exports.at(spark, folder).write_edited(str(tmp_path / "out"), F.upper)
 
 
 def test_edited_exports_keep_their_order_through_parts_and_splits(spark, tmp_path, small_splits, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     content = {7: [f"line {no}" for no in range(300)], 8: ["", "only"]}
     write_lines(lines(spark, content), str(tmp_path / "raw"))
-    edit_lines(spark, str(tmp_path / "raw"), str(tmp_path / "upper"), F.upper)
+    Exports.at(spark, str(tmp_path / "raw")).write_edited(str(tmp_path / "upper"), F.upper)
     expected = {file_id: [text.upper() for text in texts] for file_id, texts in content.items()}
     assert_same_rows(read_lines(spark, str(tmp_path / "upper")), lines(spark, expected))
 
@@ -68,10 +82,18 @@ def test_multi_line_records_are_found_across_splits(spark, tmp_path, small_split
     assert_same_rows(found, [(1, no, record.removesuffix("\r\n")) for no, record in zip(first_lines, records)])
 
 
-def test_a_quote_that_never_closes_gives_bounded_records_and_loses_no_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("boardflow.sources.exports.MAX_RECORD_LINES", 2)
-    found = read_records(spark, write_files(tmp_path, {"1.csv": 'a\n"b\nc\nd\ne\nf\n'}))
-    assert_same_rows(found.drop("file_id"), [(1, "a"), (2, '"b\nc'), (4, "d\ne"), (6, "f")])
+def test_a_quote_that_never_closes_joins_no_lines_and_loses_none(spark, tmp_path):
+    found = Exports.at(spark, write_files(tmp_path, {"1.csv": 'a,b\n1,"cut\nc\nd,e,f\n2,whole\nshort\n'})).records()
+    expected = [("a,b", False), ('1,"cut', False), ("c", True), ("d,e,f", True), ("2,whole", False), ("short", False)]
+    assert [tuple(row[2:]) for row in found.orderBy("record_no").collect()] == expected
+
+
+def test_the_datasets_complete_records_are_found_among_its_cut_ones(spark, large_data, tmp_path):
+    records = read_table(spark, large_data, "search_csv_records").withColumn("fields", field_count(F.col("record_text")))
+    header_fields = F.min_by("fields", F.when(F.col("fields") > 1, F.col("record_no"))).over(Window.partitionBy("file_id"))
+    complete = records.withColumn("header_fields", header_fields).where("fields = header_fields")
+    found = read_records(spark, write_lines(as_lines(records), str(tmp_path)))
+    assert complete.select("file_id", "record_text").exceptAll(found.drop("record_no")).collect() == []
 
 
 def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
