@@ -53,6 +53,12 @@ def archive_changes(messages: DataFrame, store: Store) -> int:
         return tx.append(CHANGE_LOG, entries.hint("rebalance", *CHANGE_LOG.partition_by))
 
 
+def messages_among(messages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted messages of the captured topics, each once. Others are dropped before any body is shuffled."""
+    captured = messages.where(F.col("topic").isin(*(table.topic for table in CAPTURED_TABLES)))
+    return captured.join(wanted, list(MESSAGE_ID), "left_semi").dropDuplicates(list(MESSAGE_ID))
+
+
 def compact_messages(messages: DataFrame, target: TopicFolder) -> DataFrame:
     """Write each row's newest change, deletes included, to `target` as it was first delivered; list them."""
     kept = materialize(
@@ -62,7 +68,7 @@ def compact_messages(messages: DataFrame, target: TopicFolder) -> DataFrame:
             dropped_deliveries=F.count_distinct("partition_no", "msg_offset") - 1,
         )
     )
-    target.append("compacted", messages.dropDuplicates(list(MESSAGE_ID)).join(kept, list(MESSAGE_ID), "left_semi"))
+    target.append("compacted", messages_among(messages, kept))
     return kept.select("topic", "row_key", "op", "lsn", "partition_no", "msg_offset", "dropped_deliveries")
 
 

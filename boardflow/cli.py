@@ -117,7 +117,8 @@ def _stream(args: Namespace) -> None:
         for name in args.names
     }
     monitor = HealthMonitor(Store(spark, f"{args.folder}/health"), args.stall_seconds)
-    run_streams(jobs, _source(args), args.checkpoints, RunOptions(args.max_rows, args.interval), monitor=monitor)
+    options = RunOptions(args.max_rows, args.interval, sample_rows=args.sample)
+    run_streams(jobs, _source(args), args.checkpoints, options, monitor=monitor)
 
 
 def _copy_topics(args: Namespace) -> None:
@@ -203,6 +204,7 @@ _ARGUMENTS = {
     "--offsets": {"help": "the store that holds each file's offset"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
     "--postings": {"help": "a Parquet dump of the postings, for the streams that look them up"},
+    "--sample": {"type": int, "default": 0, "metavar": "ROWS", "help": "log each batch's schema and first rows"},
     "--set": {**_ASSIGNMENTS, "help": "a parameter of the job"},
     "--stall-seconds": {"type": float, "default": 600, "help": "alert after this long without a finished batch"},
     "--topics": {"help": "read the topics from this folder"},
@@ -233,7 +235,7 @@ def _parser() -> ArgumentParser:
     add("watch", _watch, "landing", "table", "checkpoint", "--interval", "--jdbc-url")
     add("snapshot", _snapshot, "topics", "--allow", one_of=("--data-dir", "--jdbc-url"))
     sources, reading = ("--kafka", "--topics"), ("--kafka-option", "--max-rows", "--interval")
-    options = ("--postings", "--jdbc-url", "--stall-seconds")
+    options = ("--postings", "--jdbc-url", "--stall-seconds", "--sample")
     add("stream", _stream, "names", "folder", "checkpoints", *reading, *options, one_of=sources)
     add("copy-topics", _copy_topics, "data_dir", "checkpoint", *reading, one_of=sources)
     add("apply", _apply, "kind", "topics", "sink", "--jdbc-url")

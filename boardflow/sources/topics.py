@@ -15,6 +15,9 @@ from boardflow.files import Folder
 from boardflow.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from boardflow.sources.dataset import table_path
 
+_ROWS_PER_FILE = "_rows_per_file"
+_SEGMENTS = "[^_.]*"
+
 
 class MessageSource(Protocol):
     def stream(self, topics: Sequence[str], max_rows: int | None = None) -> DataFrame:
@@ -68,28 +71,35 @@ def offsets_behind(source_progress: Mapping[str, Mapping | None]) -> int:
 class TopicFolder:
     """Messages kept as Parquet files: a dump of the broker, or segments that jobs have appended.
 
-    A segment appears all at once under a name that can be used only once. Its files hold at most
-    `rows_per_file` rows and are dated in arrival order, because that is the order in which Spark's file
-    source takes them. A dump promises neither, so it can only be streamed without a batch limit.
+    A segment appears all at once under a name that can be used only once, and the names of its files are in
+    arrival order. Spark's file source limits a batch by files, which it takes in the order of their dates. A topic
+    with `rows_per_file` is prepared for that: it remembers the setting, and dates each file as it is appended.
+    Any other is recut when a stream with a batch limit needs it (`boardflow.streaming.backlog`).
     """
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int | None = 1_000_000):
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.rows_per_file = rows_per_file
+        if not self.folder.is_file() and self.folder.has(_ROWS_PER_FILE):
+            self.rows_per_file = int(self.folder.read_text(_ROWS_PER_FILE))
 
     @classmethod
     def of_dataset(cls, spark: SparkSession, data_dir: str) -> TopicFolder:
-        return cls(spark, table_path(data_dir, "change_messages"), rows_per_file=None)
+        return cls(spark, table_path(data_dir, "change_messages"))
+
+    def can_keep(self, max_rows: int | None) -> bool:
+        """Whether the files can be streamed as they are under this batch limit."""
+        return max_rows is None or (self.rows_per_file is not None and self.rows_per_file <= max_rows)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder.path, recursiveFileLookup=True)
 
     def stream(self, topics: Sequence[str], max_rows: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        if not self.can_keep(max_rows):
+            raise ValueError(f"one file of {self.folder.path} may hold more than {max_rows} rows")
         if max_rows is not None:
-            if self.rows_per_file is None or max_rows < self.rows_per_file:
-                raise ValueError(f"one file of {self.folder.path} may hold more than {max_rows} rows")
             reader = reader.option("maxFilesPerTrigger", max_rows // self.rows_per_file)
         path = self.folder.path
         if self.folder.is_file():
@@ -113,6 +123,21 @@ class TopicFolder:
     def has_segment(self, name: str) -> bool:
         return self.folder.has(name)
 
+    def end_offsets(self) -> dict[int, int]:
+        """The offset behind each partition's last message. The topic is scanned only if they were not recorded."""
+        if self.folder.has(record := self._ends_record()):
+            return dict(json.loads(self.folder.read_text(record)))
+        if not self.folder.names(_SEGMENTS):
+            return {}
+        return dict(self.read().groupBy("partition_no").agg(F.max("msg_offset") + 1).collect())
+
+    def record_end_offsets(self, ends: Mapping[int, int]) -> None:
+        """Store the end offsets as of the segments that are there now."""
+        self.folder.publish_text(self._ends_record(), json.dumps(list(ends.items())))
+
+    def _ends_record(self) -> str:
+        return f"_ends-after-{len(self.folder.names(_SEGMENTS))}-segments"
+
     def append(self, segment: str, messages: DataFrame) -> None:
         """Add messages, which keep their partitions and offsets, as a new segment."""
         in_order = messages.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER, "topic")
@@ -124,10 +149,16 @@ class TopicFolder:
         def write(path: str) -> None:
             writer = messages.select(*MESSAGE_COLUMNS).write
             writer.option("maxRecordsPerFile", self.rows_per_file or 0).parquet(path)
-            written = Folder(self.spark, path)
-            modified_ms = 0
-            for name in written.names("part-*"):
-                modified_ms = max(modified_ms + 1, time.time_ns() // 1_000_000)
-                written.set_modified(name, modified_ms)
+            if self.rows_per_file:
+                _date_in_name_order(Folder(self.spark, path))
 
+        if self.rows_per_file and not self.folder.has(_ROWS_PER_FILE):
+            self.folder.publish_text(_ROWS_PER_FILE, str(self.rows_per_file))
         self.folder.publish(segment, write)
+
+
+def _date_in_name_order(segment: Folder) -> None:
+    modified_ms = 0
+    for name in segment.names("part-*"):
+        modified_ms = max(modified_ms + 1, time.time_ns() // 1_000_000)
+        segment.set_modified(name, modified_ms)

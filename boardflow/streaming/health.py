@@ -10,9 +10,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from boardflow.sinks.store import Store
 from boardflow.sinks.tables import Table
+from boardflow.streaming.job import INPUT
 
 log = logging.getLogger(__name__)
 
@@ -84,13 +86,7 @@ class HealthMonitor:
             return []
         watch.last_report = newest.timestamp
         return [
-            {
-                "status": "ok",
-                "batch_no": progress.batchId,
-                "input_rows": progress.numInputRows,
-                "duration_ms": progress.durationMs["triggerExecution"],
-                "rows_per_second": progress.processedRowsPerSecond,
-            }
+            _batch_entry(progress)
             for progress in query.recentProgress
             if progress.batchId > watch.last_batch and "addBatch" in progress.durationMs
         ]
@@ -106,3 +102,16 @@ class HealthMonitor:
                 log.error("%s has %s with a backlog of %s", name, entry["status"], entry["backlog"])
                 if self.on_alert:
                     self.on_alert(entry)
+
+
+def _batch_entry(progress: StreamingQueryProgress) -> dict:
+    own_input = progress.observedMetrics.get(INPUT)
+    rows = own_input["rows"] if own_input else progress.numInputRows
+    duration_ms = progress.durationMs["triggerExecution"]
+    return {
+        "status": "ok",
+        "batch_no": progress.batchId,
+        "input_rows": rows,
+        "duration_ms": duration_ms,
+        "rows_per_second": 1000 * rows / max(duration_ms, 1),
+    }

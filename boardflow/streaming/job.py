@@ -15,9 +15,13 @@ from boardflow.schemas import CapturedTable
 from boardflow.session import materialize_counted, work_folder
 from boardflow.sinks.store import Store, Transaction
 from boardflow.sources.topics import MessageSource, TopicFolder
+from boardflow.streaming.backlog import limited_stream
 
 log = logging.getLogger(__name__)
 
+# The observed metric with a batch's rows of the job's own topics. Spark's count includes other topics in the files.
+INPUT = "input"
+
 # State outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,12 +37,13 @@ class RunOptions:
 
     With an `interval`, such as '10 seconds', it runs until stopped; without, until nothing is left.
     `after_commit` is called with each batch's number once its rows are visible, and before Spark records
-    the batch as done.
+    the batch as done. `sample_rows` logs that many rows of each batch, with their schema.
     """
 
     max_rows: int | None = None
     interval: str | None = None
     after_commit: Callable[[int], None] | None = None
+    sample_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -91,14 +96,15 @@ class StreamJob(ABC):
     def start(self, source: MessageSource, checkpoint: str, options: RunOptions = RunOptions()) -> StreamingQuery:
         def run_batch(rows: DataFrame, number: int) -> None:
             try:
-                self._commit_batch(rows, number)
+                self._commit_batch(rows, number, options.sample_rows)
             except Exception:
                 log.exception("%s: batch %d failed and will be redone on restart", self.name, number)
                 raise
             if options.after_commit:
                 options.after_commit(number)
 
-        rows = self.prepare(source.stream(self.topics, options.max_rows))
+        messages = limited_stream(source, self.topics, checkpoint, options.max_rows, bool(options.interval))
+        rows = self.prepare(messages.observe(INPUT, F.count("*").alias("rows")))
         return start_stream(rows, run_batch, checkpoint, options.interval)
 
     def run(self, source: MessageSource, checkpoint: str, options: RunOptions = RunOptions()) -> DataFrame:
@@ -106,12 +112,12 @@ class StreamJob(ABC):
         self.start(source, checkpoint, options).awaitTermination()
         return self.result()
 
-    def run_on_dataset(self, data_dir: str) -> DataFrame:
+    def run_on_dataset(self, data_dir: str, options: RunOptions = RunOptions()) -> DataFrame:
         """Work off a dataset's messages under a new checkpoint."""
         spark = self.store.spark
-        return self.run(TopicFolder.of_dataset(spark, data_dir), work_folder(spark, "checkpoint"))
+        return self.run(TopicFolder.of_dataset(spark, data_dir), work_folder(spark, "checkpoint"), options)
 
-    def _commit_batch(self, rows: DataFrame, number: int) -> None:
+    def _commit_batch(self, rows: DataFrame, number: int, sample_rows: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint starts a new sequence of batch numbers.
         stream_id = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with self.store.transaction() as tx:
@@ -123,6 +129,9 @@ class StreamJob(ABC):
                 log.info("%s: batch %d was committed before", self.name, number)
                 return
             staged, count = materialize_counted(rows)
+            if sample_rows:
+                sample = "\n".join(map(str, staged.take(sample_rows)))
+                log.info("%s: batch %d is %s\n%s", self.name, number, staged.schema.simpleString(), sample)
             counts = {}
             if count:
                 tx.mark_batch(stream_id, number)

@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from boardflow.schemas import CAPTURED_TABLES
 from boardflow.sources.dataset import table_path
 from boardflow.sources.topics import MessageSource
+from boardflow.streaming.backlog import limited_stream
 from boardflow.streaming.job import stream_writer
 
+_TOPICS = [table.topic for table in CAPTURED_TABLES]
+
 
 def copy_topics(
     source: MessageSource, data_dir: str, checkpoint: str, max_rows: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Start appending the captured tables' messages, unparsed and exactly once, to the dataset's change_messages."""
-    messages = source.stream([table.topic for table in CAPTURED_TABLES], max_rows)
+    messages = limited_stream(source, _TOPICS, checkpoint, max_rows, bool(interval))
     writer = stream_writer(messages, checkpoint, interval)
     return writer.format("parquet").start(table_path(data_dir, "change_messages"))

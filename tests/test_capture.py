@@ -9,6 +9,9 @@ import pytest
 
 from boardflow.capture import sql
 from boardflow.capture.archive import (
+    (,
+    messages_among,
+)
     CHANGE_LOG,
     archive_changes,
     change_log_archive,
@@ -27,8 +30,9 @@ from boardflow.capture.publish import (
 from boardflow.capture.routing import ROUTED, route_messages, topic_routing
 from boardflow.schemas import CAPTURED_TABLES, SEARCH, TRACKING
 from boardflow.sinks.store import Store
+from boardflow.sources.dataset import read_table
 from boardflow.sources.topics import TopicFolder
-from tests.comparison import assert_matches_sql, assert_same_rows, column, job_name, sql_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, column, job_name, physical_plan, sql_rows
 from tests.samples import change, events, frame, message, messages, postings
 
 STATEMENTS = [
@@ -87,6 +91,24 @@ def test_keys_keep_their_partition_and_offsets_have_no_gaps(spark, tmp_path, mon
     assert topic.read().select("msg_key", "partition_no").distinct().count() == 100
 
 
+def test_publishing_neither_scans_the_topic_nor_touches_each_file(spark, tmp_path, monkeypatch):
+    topic = TopicFolder(spark, str(tmp_path))
+    created = row_messages(postings(spark, [{"job_id": "1"}, {"job_id": "2"}]), SEARCH, "c", 1)
+    with monkeypatch.context() as patch:
+        patch.delattr("boardflow.files.Folder.set_modified")
+        patch.delattr(TopicFolder, "read")
+        for segment in ("first", "second"):
+            publish(topic, segment, created, partitions=1)
+    topic.append("by-hand", messages(spark, [change("c", "3", 2)], first_offset=10))
+    publish(topic, "third", created, partitions=1)
+    assert sorted(column(topic.read(), "msg_offset")) == [0, 1, 2, 3, 10, 11, 12]
+
+
+def test_compaction_filters_topics_in_the_scan(spark, small_data):
+    rows = read_table(spark, small_data, "change_messages")
+    assert "PushedFilters: [In(topic" in physical_plan(messages_among(rows, messages(spark, [change("c", "1", 1)])))
+
+
 def test_decimals_travel_as_text(spark):
     rows = frame(spark, "price decimal(30,10)", [[Decimal("12345678901234567890.0000000001")]])
     assert column(as_images(rows), "price") == ["12345678901234567890.0000000001"]

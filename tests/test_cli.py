@@ -13,8 +13,10 @@ from boardflow.reports.postings import jobs_per_minor_category
 from boardflow.schemas import SEARCH, TRACKING
 from boardflow.sinks.database import Database, DatabaseTable
 from boardflow.sinks.keyed_sink import KeyedSink
+from boardflow.sinks.store import Store
 from boardflow.sources.dataset import read_table
 from boardflow.sources.topics import TopicFolder
+from boardflow.streaming.ledger import LEDGER
 from tests.comparison import assert_same_rows, column
 from tests.samples import change, events, messages, postings, write_dataset, write_files
 
@@ -108,6 +110,18 @@ def test_postings_are_loaded_into_a_source_database_and_published_from_it(spark,
     assert_same_rows(rebuilt.select("job_id", "description"), [("1", description), ("1 ", None)])
 
 
+def test_large_files_are_recut_to_keep_a_batch_limit(spark, run, tmp_path, caplog):
+    topic = TopicFolder(spark, str(tmp_path / "topic"))
+    command = ("stream", "catch_up", tmp_path / "streams", tmp_path / "checkpoints", "--topics", tmp_path / "topic")
+    topic.append("first", messages(spark, [change("c", "1", 1)] * 5))
+    run(*command, "--max-rows", 2)
+    topic.append("second", messages(spark, [change("c", "1", 1)] * 3, first_offset=5))
+    run(*command, "--sample", 1)
+    batches = Store(spark, str(tmp_path / "streams" / "catch_up")).read(LEDGER)
+    assert_same_rows(batches.select("batch_no", "first_offset", "input_rows"), [(0, 0, 2), (1, 2, 2), (2, 4, 1), (3, 5, 3)])
+    assert caplog.text.count("Row(topic=") == 1
+
+
 def test_copied_topics_can_be_audited(spark, run, tmp_path):
     topic = TopicFolder(spark, str(tmp_path / "topic"))
     for offset in (0, 5):
