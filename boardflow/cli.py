@@ -20,6 +20,7 @@ from boardflow.plans.flows import run_search_flow, run_tracking_flow
 from boardflow.plans.streams import STREAMS, StreamSetup
 from boardflow.replication.apply import apply_changes
 from boardflow.replication.restore import backfill, resync
+from boardflow.reports.postings import category_counts
 from boardflow.schemas import CAPTURED_TABLES, SEARCH, TRACKING, CapturedTable
 from boardflow.session import build_session, materialize
 from boardflow.sinks.database import Database, DatabaseTable
@@ -33,7 +34,7 @@ from boardflow.streaming.file_arrivals import watch_landing_folder
 from boardflow.streaming.health import HealthMonitor
 from boardflow.streaming.job import RunOptions
 from boardflow.streaming.supervisor import run_streams
-from boardflow.streaming.topic_copy import copy_topics
+from boardflow.streaming.topic_copy import copy_topics, send_to_kafka
 
 TABLES = {"search": SEARCH, "tracking": TRACKING}
 # Credentials come from the environment, which keeps them out of process lists and shell histories.
@@ -126,6 +127,17 @@ def _copy_topics(args: Namespace) -> None:
     copy_topics(_source(args), args.data_dir, args.checkpoint, args.max_rows, args.interval).awaitTermination()
 
 
+def _send(args: Namespace) -> None:
+    """Send the messages of a topic folder, such as a published snapshot, to a Kafka cluster."""
+    kafka = KafkaTopics(_spark(), args.servers, dict(args.kafka_option))
+    send_to_kafka(TopicFolder(_spark(), args.topics), kafka, args.checkpoint, args.interval).awaitTermination()
+
+
+def _dashboard(args: Namespace) -> None:
+    """Count the postings per minor category in a search sink, also while a stream fills it."""
+    _deliver(category_counts(open_sink(_spark(), args.sink, SEARCH, _database(args)).rows()), args.output)
+
+
 def _apply(args: Namespace) -> None:
     """Merge the creates, updates and deletes of a topic folder into a sink."""
     print(apply_changes(TopicFolder(_spark(), args.topics).read(), _sink(args)))
@@ -199,7 +211,7 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running with a batch at this interval, such as '10 seconds'"},
     "--jdbc-url": {"help": f"the database of the table; credentials come from {' and '.join(JDBC_VARIABLES.values())}"},
     "--kafka": {"metavar": "SERVERS", "help": "read the topics from this Kafka cluster"},
-    "--kafka-option": {**_ASSIGNMENTS, "help": "a further option of Spark's Kafka source"},
+    "--kafka-option": {**_ASSIGNMENTS, "help": "a further option of Spark's Kafka connector"},
     "--max-rows": {"type": int, "help": "the most messages per batch"},
     "--offsets": {"help": "the store that holds each file's offset"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
@@ -238,6 +250,8 @@ def _parser() -> ArgumentParser:
     options = ("--postings", "--jdbc-url", "--stall-seconds", "--sample")
     add("stream", _stream, "names", "folder", "checkpoints", *reading, *options, one_of=sources)
     add("copy-topics", _copy_topics, "data_dir", "checkpoint", *reading, one_of=sources)
+    add("send", _send, "topics", "servers", "checkpoint", "--kafka-option", "--interval")
+    add("dashboard", _dashboard, "sink", "--jdbc-url", "--output")
     add("apply", _apply, "kind", "topics", "sink", "--jdbc-url")
     add("resync", _resync, "kind", "dump", "sink", "--jdbc-url")
     add("backfill", _backfill, "kind", "dump", "sink", "--jdbc-url")

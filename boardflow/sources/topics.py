@@ -38,6 +38,9 @@ class KafkaTopics:
         limit = {} if max_rows is None else {"maxOffsetsPerTrigger": str(max_rows)}
         return {"subscribe": ",".join(topics), "startingOffsets": "earliest", **limit, **self.connection}
 
+    def writer_options(self) -> dict[str, str]:
+        return {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.connection}
+
     def stream(self, topics: Sequence[str], max_rows: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(topics, max_rows))
         return from_kafka_layout(reader.load())
@@ -58,6 +61,11 @@ def from_kafka_layout(records: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka_layout(messages: DataFrame) -> DataFrame:
+    """The columns that Spark's Kafka writer takes. The broker chooses partitions by key, and gives new offsets."""
+    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+
+
 def offsets_behind(source_progress: Mapping[str, Mapping | None]) -> int:
     """The offsets between the end of a batch and the end of the topics, from a Kafka source's progress."""
     reached = source_progress.get("endOffset") or {}

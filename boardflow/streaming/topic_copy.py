@@ -1,4 +1,4 @@
-"""Keep a copy of the topics in a dataset, which is where the audits and history jobs read them."""
+"""Copy the topics into a dataset, where the audits and history jobs read them, or onto a Kafka cluster."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardflow.schemas import CAPTURED_TABLES
 from boardflow.sources.dataset import table_path
-from boardflow.sources.topics import MessageSource
+from boardflow.sources.topics import KafkaTopics, MessageSource, to_kafka_layout
 from boardflow.streaming.backlog import limited_stream
 from boardflow.streaming.job import stream_writer
 
@@ -20,3 +20,11 @@ def copy_topics(
     messages = limited_stream(source, _TOPICS, checkpoint, max_rows, bool(interval))
     writer = stream_writer(messages, checkpoint, interval)
     return writer.format("parquet").start(table_path(data_dir, "change_messages"))
+
+
+def send_to_kafka(
+    source: MessageSource, kafka: KafkaTopics, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start sending the captured tables' messages to Kafka. A redone batch sends redeliveries, which readers drop."""
+    writer = stream_writer(to_kafka_layout(source.stream(_TOPICS)), checkpoint, interval)
+    return writer.start(format="kafka", **kafka.writer_options())

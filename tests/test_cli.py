@@ -18,7 +18,7 @@ from boardflow.sources.dataset import read_table
 from boardflow.sources.topics import TopicFolder
 from boardflow.streaming.ledger import LEDGER
 from tests.comparison import assert_same_rows, column
-from tests.samples import change, events, messages, postings, write_dataset, write_files
+from tests.samples import change, events, message, messages, postings, write_dataset, write_files
 
 
 @pytest.fixture
@@ -98,6 +98,8 @@ def test_a_snapshot_is_streamed_into_a_database(spark, run, tmp_path):
     run("stream", "search_mirror", *folders, "--topics", topics, "--jdbc-url", database.url)
     stored = DatabaseTable.of_sink(spark, database, SEARCH).read()
     assert_same_rows(stored.select("job_id", "pay_from"), [("1", 1000.0)])
+    run("dashboard", folders[0] / "search_mirror", "--jdbc-url", database.url, "--output", tmp_path / "counts")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), [(None, 1)])
 
 
 def test_postings_are_loaded_into_a_source_database_and_published_from_it(spark, run, tmp_path):
@@ -140,3 +142,20 @@ def test_a_merged_sink_can_be_exported_by_name(spark, run, tmp_path):
     exported = spark.read.parquet(str(tmp_path / "export"))
     assert_same_rows(exported.select("job_id", "is_deleted"), [("1", False), ("2", True)])
     assert column(KeyedSink(spark, str(tmp_path / "sink"), SEARCH).rows(), "job_id") == ["1"]
+    run("dashboard", tmp_path / "sink", "--output", tmp_path / "counts")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), [(None, 1)])
+
+
+def test_messages_are_sent_in_kafkas_layout(spark, run, tmp_path, monkeypatch):
+    start, asked = DataStreamWriter.start, {}
+
+    def start_without_broker(writer, **options):
+        asked.update(options)
+        return start(writer, str(tmp_path / "sent"), "parquet")
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_without_broker)
+    TopicFolder(spark, str(tmp_path / "topic")).append("all", messages(spark, [message("v", msg_key=b"k")]))
+    run("send", tmp_path / "topic", "broker.example:9092", tmp_path / "checkpoint")
+    assert asked.items() >= {("format", "kafka"), ("kafka.bootstrap.servers", "broker.example:9092"), ("kafka.acks", "all")}
+    sent = spark.read.parquet(str(tmp_path / "sent"))
+    assert [row.asDict() for row in sent.collect()] == [{"topic": SEARCH.topic, "key": b"k", "value": b"v"}]
