@@ -39,12 +39,11 @@ class HotKeys:
 
         Where the keys have been counted before, pass those counts as `rows` and name their column.
         """
-        conf = rows.sparkSession.conf
-        floor = int(conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         if row_count is not None and row_count <= floor:
             return cls(tuple(keys))
 
-        tasks = max(int(conf.get("spark.sql.shuffle.partitions")), _MIN_TASKS)
+        tasks = _task_count(rows)
         size = F.sum(counted_in) if counted_in else F.count("*")
         sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
         sizes, seen = observed(sizes, rows=F.sum("size"))
@@ -106,3 +105,29 @@ def with_shared_key(rows: DataFrame, key: str) -> DataFrame:
     shared, seen = observed(shared, largest=F.coalesce(F.max("key_rows"), F.lit(0)))
     shared = materialize(shared)
     return HotKeys.find(shared, [key], seen.get["largest"], counted_in="key_rows").join(rows, shared)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key is hot by its number of pairs, and has the larger of its two sides salted."""
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.expr("CAST(count_if(is_left) AS double) * count_if(NOT is_left) AS pairs"),
+        F.expr("count_if(is_left) >= count_if(NOT is_left) AS left_is_larger"),
+    )
+    counts, seen = observed(counts.where("pairs > 0"), most=F.coalesce(F.max("pairs"), F.lit(0)))
+    counts = materialize(counts)
+    hot_left, hot_right = (
+        HotKeys.find(counts.where(side), keys, seen.get["most"], counted_in="pairs")
+        for side in ("left_is_larger", "NOT left_is_larger")
+    )
+    if not (hot_left or hot_right):
+        return left.join(right, list(keys))
+    left = hot_right.copied(hot_left.salted(left).withColumnRenamed(_SALT, "_left_salt"))
+    right = hot_right.salted(hot_left.copied(right).withColumnRenamed(_SALT, "_left_salt"))
+    # Few bytes can make many pairs, so the number of tasks is fixed rather than left to be chosen by size.
+    on, tasks = [*keys, _SALT, "_left_salt"], _task_count(left)
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop(_SALT, "_left_salt")
+
+
+def _task_count(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_TASKS)

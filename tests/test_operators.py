@@ -11,7 +11,7 @@ from boardflow.operators.as_of import greatest_as_of
 from boardflow.operators.graph import chain_ends, connected_components, page_rank
 from boardflow.operators.keyed import first_per_key, top_per_key, with_keys_of, without_keys_of
 from boardflow.operators.quantiles import value_at, value_ranks
-from boardflow.operators.skew import HotKeys, salted_join
+from boardflow.operators.skew import HotKeys, many_to_many_join, salted_join, with_shared_key
 from boardflow.operators.timeline import Timeline, greatest, nearest, total
 from tests.comparison import assert_same_rows, column, physical_plan
 from tests.samples import START, frame
@@ -128,3 +128,16 @@ def test_chains_are_followed_to_their_ends(spark):
 def test_page_rank_without_edges_is_even(spark):
     edges = frame(spark, "src string, dst string, weight bigint", [])
     assert_same_rows(page_rank(frame(spark, "node string", ["a", "b"]), edges, 3, 0.85), [("a", 0.5), ("b", 0.5)])
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(400, 300), (3, 40_000), (40_000, 3)])
+def test_a_key_with_many_pairs_is_spread_whichever_side_is_larger(spark, left_rows, right_rows):
+    left = spark.range(left_rows + 1, numPartitions=1).selectExpr("id > 0 AS key", "id AS left_no")
+    right = spark.range(right_rows + 1, numPartitions=1).selectExpr("id > 0 AS key", "id AS right_no")
+    per_task = column(many_to_many_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == left_rows * right_rows + 1 and max(per_task) < sum(per_task) / 2
+
+
+def test_rows_with_a_shared_key_get_its_count(spark, both_layouts):
+    rows = spark.range(50).selectExpr("greatest(id, 46) AS key", "id")
+    assert_same_rows(with_shared_key(rows, "key").select("id", "key_rows"), [(no, 47) for no in range(47)])
