@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +12,9 @@ from boardflow.models.training import data_split, load_model, model_location, sa
 from boardflow.session import materialize_counted
 from boardflow.sources.dataset import read_table
 
-VOCABULARY_SIZE = 1 << 15
-SMOOTHING = 0.1
+# Words are hashed, so every word counts however many there are.
+WORD_BUCKETS = 1 << 15
+SMOOTHING = 0.01
 
 
 def _tokens() -> Column:
@@ -29,7 +30,7 @@ def train_category_model(labelled: DataFrame, model_path: str) -> None:
         return
     stages = [
         StringIndexer(inputCol="minor_category", outputCol="label"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=WORD_BUCKETS),
         NaiveBayes(smoothing=SMOOTHING),
     ]
     indexer, *scoring = Pipeline(stages=stages).fit(examples).stages

@@ -1,7 +1,8 @@
 """Estimate a posting's starting pay.
 
-Currency, pay period, category, place and seniority multiply pay, so its logarithm is fitted by a linear
-model. Stated pay has gross errors, such as 0.5 or 1000 in any currency, which refitting weighs down.
+Each currency and pay period has a level, its median pay, however few postings use it. Category, place and
+seniority multiply that level, so the logarithm of the ratio is fitted by a linear model. Stated pay has gross
+errors, such as 0.5 or 1000 in any currency, which the Huber loss weighs down.
 """
 
 from __future__ import annotations
@@ -9,22 +10,21 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.functions.numbers import amount
-from boardflow.models.training import data_split, load_model, model_location, save_model, words
-from boardflow.session import materialize_counted
+from boardflow.models.training import data_split, load_model, load_model_table, model_location, save_model, words
+from boardflow.operators.skew import salted_join
+from boardflow.session import materialize, materialize_counted
 from boardflow.sources.dataset import read_table
 
-FACTORS = ("pay_currentcy", "pay_type", "pay_option", "major_category", "minor_category", "state", "work_schedule")
-# Few enough features for the normal equations, which take one pass over the postings per fit.
-FEATURE_COUNT = 512
-REFITS = 2
-# A posting that is off by this much in log pay keeps half of its weight.
-HALF_WEIGHT_ERROR = 0.4
+UNIT = ("pay_currentcy", "pay_type")
+FACTORS = (*UNIT, "pay_option", "major_category", "minor_category", "state", "work_schedule")
+# Factors and title words are hashed, each into their own buckets, so that no value is dropped.
+BUCKETS = 1 << 14
 # The range of positive amounts, which bounds the estimates.
 LEAST_PAY, MOST_PAY = 1e-4, 1e12
 
@@ -34,24 +34,38 @@ def stated_pay() -> Column:
     return F.when(pay > 0, pay.cast("double"))
 
 
-def _tokens() -> Column:
-    factors = F.array(*(F.concat_ws("=", F.lit(name), name) for name in FACTORS))
-    return F.concat(factors, words("title")).alias("tokens")
+def _with_features(postings: DataFrame) -> DataFrame:
+    factors = F.array(F.to_json(F.struct(*UNIT)), *(F.concat_ws("=", F.lit(name), name) for name in FACTORS))
+    tokens = {"factors": factors, "title_words": words("title")}
+    steps = [HashingTF(inputCol=name, outputCol=f"hashed_{name}", numFeatures=BUCKETS) for name in tokens]
+    both = VectorAssembler(inputCols=[step.getOutputCol() for step in steps], outputCol="features")
+    return PipelineModel([*steps, both]).transform(postings.withColumns(tokens))
+
+
+def _groups() -> Column:
+    """The groups whose median can be a posting's level: its unit, or else its currency, its pay period, or all."""
+    keep_nulls = {"ignoreNullFields": "false"}
+    return F.array(*(F.to_json(F.struct(*names), keep_nulls) for names in (UNIT, UNIT[:1], UNIT[1:])), F.lit("all"))
+
+
+def _with_level(postings: DataFrame, levels: DataFrame, row_count: int | None = None) -> DataFrame:
+    postings = postings.withColumn("groups", _groups())
+    choices = postings.select("groups").distinct().select("groups", F.posexplode("groups").alias("choice", "group"))
+    best = choices.join(levels, "group").groupBy("groups").agg(F.min_by("level", "choice").alias("level"))
+    return salted_join(postings, materialize(best), ["groups"], row_count=row_count)
 
 
 def train_pay_model(postings: DataFrame, model_path: str) -> None:
     """Learn from the postings that state a pay, and save the model if there are any."""
-    examples, count = materialize_counted(postings.select(F.log(stated_pay()).alias("label"), _tokens()).dropna())
+    stated = postings.select("job_id", "title", *FACTORS, F.log(stated_pay()).alias("log_pay"))
+    stated, count = materialize_counted(stated.where("log_pay IS NOT NULL"))
     if not count:
         return
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=FEATURE_COUNT).fit(examples)
-    examples = vectorizer.transform(examples)
-    regression = LinearRegression(solver="normal", regParam=1e-3, standardization=False, weightCol="weight")
-    model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
-    error = (F.col("label") - F.col("prediction")) / HALF_WEIGHT_ERROR
-    for _ in range(REFITS):
-        model = regression.fit(model.transform(examples).withColumn("weight", 1 / (1 + error**2)).drop("prediction"))
-    save_model(postings.sparkSession, PipelineModel([vectorizer, model]), model_path)
+    by_group = stated.select(F.explode(_groups()).alias("group"), "log_pay").groupBy("group")
+    levels = materialize(by_group.agg(F.percentile_approx("log_pay", 0.5).alias("level")))
+    examples = _with_features(_with_level(stated, levels, count)).selectExpr("features", "log_pay - level AS label")
+    model = LinearRegression(loss="huber", regParam=0.1, maxIter=30).fit(materialize(examples))
+    save_model(postings.sparkSession, PipelineModel([model]), model_path, levels=levels)
 
 
 def estimate_pay(postings: DataFrame, model_path: str) -> DataFrame:
@@ -59,8 +73,10 @@ def estimate_pay(postings: DataFrame, model_path: str) -> DataFrame:
     model = load_model(postings.sparkSession, model_path)
     if model is None:
         return postings.withColumn("estimated_pay", F.lit(None).cast("double"))
-    bounded = F.least(F.greatest("prediction", F.lit(math.log(LEAST_PAY))), F.lit(math.log(MOST_PAY)))
-    scored = model.transform(postings.select("*", _tokens()))
+    levels = load_model_table(postings.sparkSession, model_path, "levels")
+    log_pay = F.col("level") + F.nanvl("prediction", F.lit(0.0))
+    bounded = F.least(F.greatest(log_pay, F.lit(math.log(LEAST_PAY))), F.lit(math.log(MOST_PAY)))
+    scored = model.transform(_with_features(_with_level(postings, levels)))
     return scored.select(*postings.columns, F.exp(bounded).alias("estimated_pay"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardflow.files import Folder
@@ -30,12 +30,23 @@ def model_location(spark: SparkSession, label: str, model_dir: str | None, train
     return model_dir or work_folder(spark, label)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save the model as the newest version under `path`. Scoring never sees a half-written one."""
-    Folder(spark, path).publish_next(_MODEL, model.save)
+def save_model(spark: SparkSession, model: PipelineModel, path: str, **tables: DataFrame) -> None:
+    """Save the model and its tables as the newest version under `path`. Scoring never sees a half-written one."""
+
+    def write(version: str) -> None:
+        model.save(version)
+        for name, rows in tables.items():
+            rows.write.parquet(f"{version}/{name}")
+
+    Folder(spark, path).publish_next(_MODEL, write)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
     """The newest model under `path`; None if there was nothing to train on."""
     newest = Folder(spark, path).newest(_MODEL)
     return PipelineModel.load(newest) if newest else None
+
+
+def load_model_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table that was saved with the newest model."""
+    return spark.read.parquet(f"{Folder(spark, path).newest(_MODEL)}/{name}")

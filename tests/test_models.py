@@ -4,7 +4,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -181,3 +181,26 @@ def test_the_busiest_clicker_is_among_few_bots(spark, large_data):
     scores = bots.bot_visitor_scores(spark, large_data).collect()
     assert max(scores, key=lambda row: row.click_count).is_bot
     assert sum(row.is_bot for row in scores) <= 0.01 * len(scores)
+
+
+def test_a_rare_currency_is_estimated_in_its_own_amounts(spark, tmp_path):
+    def paid(count, currency, amount):
+        return [{"pay_currentcy": currency, "pay_type": "monthly", "pay_from": str(amount + no % 50)} for no in range(count)]
+
+    pay.train_pay_model(postings(spark, paid(12_000, "USD", 1000) + paid(15, "VND", 25_000_000)), str(tmp_path))
+    asked = postings(spark, [*paid(1, "USD", 0), *paid(1, "VND", 0), {"pay_currentcy": "VND"}, {}])
+    for row in pay.estimate_pay(asked, str(tmp_path)).collect():
+        assert 0.5 < row.estimated_pay / (25_000_000 if row.pay_currentcy == "VND" else 1000) < 2
+
+
+def test_the_rarest_of_very_many_words_still_decides_a_category(spark, tmp_path):
+    common = " ".join(map("".join, product("abcdefghijklmno", repeat=4)))
+    rows = [{"minor_category": name, "description": f"{common} {name}"} for name in ("welder", "nurse")]
+    category.train_category_model(postings(spark, rows), str(tmp_path))
+    asked = postings(spark, [{"description": name} for name in ("welder", "nurse")])
+    assert all(row.predicted_category == row.description for row in category.predict_categories(asked, str(tmp_path)).collect())
+
+
+def test_a_few_hundred_postings_are_enough_for_a_third_of_the_categories(spark, medium_data):
+    held_out = category.posting_category_model(spark, medium_data).where("data_split = 'test'").collect()
+    assert np.mean([row.predicted_category == row.minor_category for row in held_out]) >= 0.35
