@@ -7,13 +7,24 @@ element is an end mark made from the value's own hash. Only a complete value lea
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
-    """Make the last of a repeated member name count in variants, as it does in `from_json`."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Make the last of a repeated member name count in variants, as it does in `from_json`.
+
+    `build_session` sets this. Spark reads it only when a query runs, so any other session has to keep it too.
+    """
+    if spark.conf.get(_REPEATED_NAMES) != "true":
+        log.warning("setting %s for this session", _REPEATED_NAMES)
+        spark.conf.set(_REPEATED_NAMES, "true")
 
 
 def end_mark(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boardflow.functions.json import allow_repeated_names, end_mark, is_integer, is_object, member, with_end_mark
 from boardflow.operators.keyed import first_per_key
 from boardflow.operators.parsing import with_column_once
-from boardflow.schemas import ARRIVAL_ORDER, CapturedTable
+from boardflow.schemas import ARRIVAL_ORDER, DECIMAL_COLUMNS, CapturedTable
 
 ROW_ID = ("topic", "row_key")
 CHANGE_ID = (*ROW_ID, "lsn")
@@ -28,6 +28,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
+_RESPELLED_NUMBER = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
 _IS_DELIVERY = "op IN ('r', 'c', 'u', 'd') AND lsn >= 0 AND commit_ms BETWEEN 1000000000000 AND 9999999999999"
 
 
@@ -46,7 +47,8 @@ def decode(messages: DataFrame, tables: Sequence[CapturedTable], fields: Sequenc
 
     `image` holds the key column and `fields` as text. `row_key` is null unless the message is a delivery.
     Each value is parsed once, against a schema of just these members. Only a value that departs from the
-    schema is parsed again, as a variant, to tell broken JSON from a member of the wrong type.
+    schema is parsed again, as a variant, to tell broken JSON from a member of the wrong type. So is one with
+    a decimal number that Spark has respelled with an exponent, such as 0.0005 as 5.0E-4.
     """
     allow_repeated_names(messages.sparkSession)
     text = value_text()
@@ -63,13 +65,19 @@ def decode(messages: DataFrame, tables: Sequence[CapturedTable], fields: Sequenc
         is_sound = conforms | has_type(member(document, f"$.payload.{path}"))
         return F.when(is_sound, F.expr(f"get(_json.parts, 0).payload.{path}"))
 
+    image = checked("after", is_object)
+    for name in (name for name in fields if name in DECIMAL_COLUMNS):
+        value = F.expr(f"get(_json.parts, 0).payload.after.{name}")
+        reread = F.try_variant_get(document, f"$.payload.after.{name}", "string")
+        image = image.withField(name, F.when(value.rlike(_RESPELLED_NUMBER), reread).otherwise(value))
+
     payload = F.struct(
         F.expr("get(_json.parts, 0).payload.op").alias("op"),
         checked("source.lsn", is_integer).alias("lsn"),
         checked("source.ts_ms", is_integer).alias("commit_ms"),
         checked("source.txId", is_integer).alias("tx_id"),
         checked("before", is_object).alias("before"),
-        checked("after", is_object).alias("image"),
+        image.alias("image"),
     )
     members = parsed.select(*messages.columns, F.inline(F.array(F.when(is_complete, payload))))
     image_key = by_topic(tables, lambda table: F.col(f"image.{table.key}"))

@@ -25,6 +25,9 @@ EVENT_COLUMNS = (
     "utm_campaign", "utm_content", "utm_medium", "utm_source", "utm_term", "v", "vp",
 )
 
+# Text columns that hold decimal numbers, which some producers send as JSON numbers.
+DECIMAL_COLUMNS = ("bid", "campaign_budget", "lat", "lon", "pay_from", "pay_to")
+
 MESSAGE_SCHEMA = (
     "topic string, partition_no bigint, msg_offset bigint, msg_time timestamp_ntz, "
     "msg_key binary, msg_value binary"

@@ -154,3 +154,10 @@ def test_the_first_delivery_supplies_a_change_and_only_lsn_orders_changes(spark)
     delivered = deliveries(messages(spark, rows), [SEARCH], ["title"])
     assert_same_rows(changes(delivered, "image.title").select("lsn", "title"), [(9, "first"), (2, "late")])
     assert column(newest_changes(delivered, "image.title"), "title") == ["first"]
+
+
+def test_decimal_numbers_sent_for_text_stay_without_an_exponent(spark):
+    bids = [0.0005, 25000000.5, 1.5, "5.0E-4", None]
+    rows = messages(spark, [change("c", str(no), no, bid=bid) for no, bid in enumerate(bids)])
+    decoded = decode(rows, [SEARCH], ["bid"]).orderBy("lsn").select("image.bid").collect()
+    assert [row.bid for row in decoded] == ["0.0005", "25000000.5", "1.5", "5.0E-4", None]
