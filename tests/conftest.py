@@ -12,13 +12,16 @@ from boardflow.operators.skew import HOT_KEY_ROWS
 from boardflow.session import build_session
 from tests.unruly import write_unruly_dataset
 
+# Tests run many short jobs, for which the optimizing compiler costs more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(scratch / "shared"),
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {JVM_OPTIONS}",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
