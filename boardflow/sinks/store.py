@@ -171,8 +171,12 @@ class Store:
         record = self._newest_record()
         used = {folder for layout in record["tables"].values() for folders in layout["buckets"] for folder in folders}
         writes = (f"{table}/{name}" for table in record["definitions"] for name in self._folder.names(f"{table}/*"))
-        parts = ([f"{write}/{name}" for name in self._folder.names(f"{write}/{BUCKET}=*")] or [write] for write in writes)
-        return [self._folder.child(folder) for folders in parts for folder in folders if f"./{folder}" not in used]
+        folders = (
+            write + part
+            for write in writes
+            for part in [f"/{name}" for name in self._folder.names(f"{write}/{BUCKET}=*")] or [""]
+        )
+        return [self._folder.child(folder) for folder in folders if f"./{folder}" not in used]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

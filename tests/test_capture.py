@@ -9,13 +9,11 @@ import pytest
 
 from boardflow.capture import sql
 from boardflow.capture.archive import (
-    (,
-    messages_among,
-)
     CHANGE_LOG,
     archive_changes,
     change_log_archive,
     compact_messages,
+    messages_among,
     topic_compaction,
 )
 from boardflow.capture.dead_letters import dead_letter_messages

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from boardflow.catalog import dataset_jobs
 from boardflow.cli import main
@@ -120,7 +121,8 @@ def test_large_files_are_recut_to_keep_a_batch_limit(spark, run, tmp_path, caplo
     topic.append("second", messages(spark, [change("c", "1", 1)] * 3, first_offset=5))
     run(*command, "--sample", 1)
     batches = Store(spark, str(tmp_path / "streams" / "catch_up")).read(LEDGER)
-    assert_same_rows(batches.select("batch_no", "first_offset", "input_rows"), [(0, 0, 2), (1, 2, 2), (2, 4, 1), (3, 5, 3)])
+    expected = [(0, 0, 2), (1, 2, 2), (2, 4, 1), (3, 5, 3)]
+    assert_same_rows(batches.select("batch_no", "first_offset", "input_rows"), expected)
     assert caplog.text.count("Row(topic=") == 1
 
 
@@ -156,6 +158,7 @@ def test_messages_are_sent_in_kafkas_layout(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(DataStreamWriter, "start", start_without_broker)
     TopicFolder(spark, str(tmp_path / "topic")).append("all", messages(spark, [message("v", msg_key=b"k")]))
     run("send", tmp_path / "topic", "broker.example:9092", tmp_path / "checkpoint")
-    assert asked.items() >= {("format", "kafka"), ("kafka.bootstrap.servers", "broker.example:9092"), ("kafka.acks", "all")}
+    assert (asked["format"], asked["kafka.acks"]) == ("kafka", "all")
+    assert asked["kafka.bootstrap.servers"] == "broker.example:9092"
     sent = spark.read.parquet(str(tmp_path / "sent"))
     assert [row.asDict() for row in sent.collect()] == [{"topic": SEARCH.topic, "key": b"k", "value": b"v"}]

@@ -30,7 +30,8 @@ def streamed(spark, tmp_path):
     def run(job_class, rows, *arguments):
         half = (len(rows) + 1) // 2
         topic = TopicFolder(spark, str(tmp_path / "topic"), half)
-        topic.append("all", messages(spark, [change("c", f"e{no}", no, TRACKING, **row) for no, row in enumerate(rows)]))
+        created = (change("c", f"e{no}", no, TRACKING, **row) for no, row in enumerate(rows))
+        topic.append("all", messages(spark, created))
         job = job_class(Store(spark, str(tmp_path / "store")), *arguments)
         return job.run(topic, str(tmp_path / "checkpoint"), RunOptions(half))
 
@@ -44,7 +45,7 @@ def test_a_click_repeats_up_to_ten_seconds_after_the_one_before(spark):
 
 
 def test_a_click_earns_conversions_for_168_hours_and_the_smallest_key_wins_ties(spark):
-    rows = [event("click", 0), event("click", 0)] + [event("conversion", at) for at in (-0.001, 0, 7 * DAY, 7 * DAY + 0.001)]
+    rows = [event("click", 0)] * 2 + [event("conversion", at) for at in (-0.001, 0, 7 * DAY, 7 * DAY + 0.001)]
     credited = last_click_attribution(events(spark, rows)).select("conversion_uuid", "click_uuid", "delay_ms")
     assert_same_rows(credited, [("e2", None, None), ("e3", "e0", 0), ("e4", "e0", 604_800_000), ("e5", None, None)])
 
@@ -93,7 +94,7 @@ def test_lag_percentiles_are_at_positions_rounded_up(spark):
 
 def test_versions_follow_tracked_columns_and_count_on_through_deletes(spark):
     steps = [("c", "a", "x"), ("u", "a", "y"), ("u", None, "y"), ("d", None, None), ("c", None, "y")]
-    rows = [change(op, "1", lsn, title=title, benefits=untracked) for lsn, (op, title, untracked) in enumerate(steps, 1)]
+    rows = [change(op, "1", lsn, title=title, benefits=other) for lsn, (op, title, other) in enumerate(steps, 1)]
     history = version_history(messages(spark, rows[::-1])).select("version_no", "title", "from_lsn", "to_lsn")
     assert_same_rows(history, [(1, "a", 1, 3), (2, None, 3, 4), (3, None, 5, None)])
 
@@ -110,8 +111,9 @@ def test_a_budget_alerts_once_when_it_is_reached_exactly(spark, streamed):
 
 
 def test_a_conversion_pairs_with_clicks_of_the_hour_before_whichever_arrives_first(streamed):
-    rows = [*(event("conversion", at) for at in (-0.001, HOUR, HOUR + 0.001)), event("click", 0), event("conversion", 0)]
-    assert_same_rows(streamed(ClickConversions, rows).select("conversion_uuid", "delay_ms"), [("e1", 3_600_000), ("e4", 0)])
+    rows = [event("conversion", at) for at in (-0.001, HOUR, HOUR + 0.001)]
+    pairs = streamed(ClickConversions, [*rows, event("click", 0), event("conversion", 0)])
+    assert_same_rows(pairs.select("conversion_uuid", "delay_ms"), [("e1", 3_600_000), ("e4", 0)])
 
 
 def test_a_late_click_corrects_its_quarter_hour_and_a_numeric_bid_counts(streamed):

@@ -185,7 +185,8 @@ def test_the_busiest_clicker_is_among_few_bots(spark, large_data):
 
 def test_a_rare_currency_is_estimated_in_its_own_amounts(spark, tmp_path):
     def paid(count, currency, amount):
-        return [{"pay_currentcy": currency, "pay_type": "monthly", "pay_from": str(amount + no % 50)} for no in range(count)]
+        unit = {"pay_currentcy": currency, "pay_type": "monthly"}
+        return [{**unit, "pay_from": str(amount + no % 50)} for no in range(count)]
 
     pay.train_pay_model(postings(spark, paid(12_000, "USD", 1000) + paid(15, "VND", 25_000_000)), str(tmp_path))
     asked = postings(spark, [*paid(1, "USD", 0), *paid(1, "VND", 0), {"pay_currentcy": "VND"}, {}])
@@ -198,7 +199,8 @@ def test_the_rarest_of_very_many_words_still_decides_a_category(spark, tmp_path)
     rows = [{"minor_category": name, "description": f"{common} {name}"} for name in ("welder", "nurse")]
     category.train_category_model(postings(spark, rows), str(tmp_path))
     asked = postings(spark, [{"description": name} for name in ("welder", "nurse")])
-    assert all(row.predicted_category == row.description for row in category.predict_categories(asked, str(tmp_path)).collect())
+    for row in category.predict_categories(asked, str(tmp_path)).collect():
+        assert row.predicted_category == row.description
 
 
 def test_a_few_hundred_postings_are_enough_for_a_third_of_the_categories(spark, medium_data):

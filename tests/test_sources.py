@@ -89,9 +89,10 @@ def test_a_quote_that_never_closes_joins_no_lines_and_loses_none(spark, tmp_path
 
 
 def test_the_datasets_complete_records_are_found_among_its_cut_ones(spark, large_data, tmp_path):
-    records = read_table(spark, large_data, "search_csv_records").withColumn("fields", field_count(F.col("record_text")))
-    header_fields = F.min_by("fields", F.when(F.col("fields") > 1, F.col("record_no"))).over(Window.partitionBy("file_id"))
-    complete = records.withColumn("header_fields", header_fields).where("fields = header_fields")
+    records = read_table(spark, large_data, "search_csv_records")
+    records = records.withColumn("fields", field_count(F.col("record_text")))
+    header_fields = F.min_by("fields", F.when(F.col("fields") > 1, F.col("record_no")))
+    complete = records.withColumn("wanted", header_fields.over(Window.partitionBy("file_id"))).where("fields = wanted")
     found = read_records(spark, write_lines(as_lines(records), str(tmp_path)))
     assert complete.select("file_id", "record_text").exceptAll(found.drop("record_no")).collect() == []
 
