@@ -155,7 +155,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Item]]:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents in which `find_contamination` finds nothing."""
-    return filter_documents(docs, lambda rows: find_contamination(rows, benchmark, window_words).where("NOT contaminated"))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return find_contamination(rows, benchmark, window_words).where("NOT contaminated")
+
+    return filter_documents(docs, keep)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    page = parse_page(html.removeprefix("﻿"))
+    page = parse_page(html.removeprefix("\ufeff"))
     kept = _ScoredPage(page).main_elements()
     blocks = ("".join(text for element, text in block if element in kept).split() for block in page.blocks)
     return "\n".join(" ".join(words) for words in blocks if words)
@@ -152,10 +152,10 @@ class _ScoredPage:
     def _continues(self, sibling: Element, best: Element) -> bool:
         if self.scores.get(sibling, 0) >= max(_SIBLING_POINTS, _SIBLING_SHARE * self.scores[best]):
             return True
-        style = sibling.attributes.get("class")
-        same_kind = sibling.tag == best.tag and (best.tag == "section" or style and style == best.attributes.get("class"))
+        same_class = "class" in best.attributes and sibling.attributes.get("class") == best.attributes["class"]
+        same_kind = sibling.tag == best.tag and (best.tag == "section" or same_class)
         is_text = sibling.tag in _TEXT_TAGS or sibling.tag in _GROUP_TAGS
-        return bool(same_kind or is_text) and self._link_density(sibling) < _TEXT_LINK_DENSITY
+        return (same_kind or is_text) and self._link_density(sibling) < _TEXT_LINK_DENSITY
 
 
 def _names(element: Element) -> set[str]:

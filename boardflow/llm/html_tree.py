@@ -10,8 +10,9 @@ from html import unescape
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that start and end a block of text.
 BLOCK_TAGS = HEADINGS | frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form header hgroup hr legend li main menu nav ol p pre section summary
+    table tbody td tfoot th thead tr ul""".split()
 )
 _PAGE_TAGS = frozenset("html head body".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())

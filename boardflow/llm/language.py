@@ -191,7 +191,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted language. A quarter of the ids is held out from learning, and null ids with them."""
+    """Every document's predicted language, learned from three quarters of the ids.
+
+    A null id is in no quarter: its document is neither learned from nor marked `held_out`.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     model = learn_languages(docs.where(fold != 2))

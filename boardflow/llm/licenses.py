@@ -63,7 +63,8 @@ def _grams(texts: DataFrame, key: str) -> DataFrame:
     words = texts.select(key, F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     count = F.greatest(F.size("words") - GRAM_WORDS + 1, F.lit(0))
     shifted = (F.slice("words", offset + 1, count).alias(f"word_{offset}") for offset in range(GRAM_WORDS))
-    return words.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("at", "gram")).withColumn("hash", F.xxhash64("gram"))
+    grams = words.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("at", "gram"))
+    return grams.withColumn("hash", F.xxhash64("gram"))
 
 
 def _template_tables(spark: SparkSession, templates: Sequence[Template]) -> tuple[DataFrame, DataFrame]:

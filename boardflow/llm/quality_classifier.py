@@ -159,7 +159,8 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
     host_mean = shrunk("host", corpus_mean, host_strength, F.lit(None))
     path_strength = _prior_strength(salted_join(paths, hosts, ["host"], row_count=row_count), "path", host_mean)
 
-    rows = salted_join(salted_join(scored, hosts, ["host"], "left", row_count), paths, ["host", "path"], "left", row_count)
+    rows = salted_join(scored, hosts, ["host"], "left", row_count)
+    rows = salted_join(rows, paths, ["host", "path"], "left", row_count)
     rows = rows.withColumn("host_prior", shrunk("host", corpus_mean, host_strength, F.col("text_score")))
     rows = rows.withColumn("path_prior", shrunk("path", F.col("host_prior"), path_strength, F.col("text_score")))
     return rows.drop("row_no", "host_n", "host_sum", "path_n", "path_sum")

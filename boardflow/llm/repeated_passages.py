@@ -37,7 +37,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes: i
     Each row is a document whatever its id, so a row that occurs twice repeats itself. An input column `repeats`
     is replaced, and no rows give no rows. `bucket_suffixes` bounds a task's memory and does not affect the result.
     """
-    windows = Windows(min_bytes)
+    windows, cores = Windows(min_bytes), docs.sparkSession.sparkContext.defaultParallelism
     texts = docs.select(document_key(), bytes_of("text").alias("text")).where(F.length("text") >= min_bytes)
 
     def steps() -> DataFrame:
@@ -45,7 +45,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes: i
         results = [suffixes]
         for cut_by in ("ahead", "behind", None):
             if open_count > (bucket_suffixes if cut_by == "behind" else 0):
-                buckets = max(math.ceil(open_count / bucket_suffixes), docs.sparkSession.sparkContext.defaultParallelism)
+                buckets = max(math.ceil(open_count / bucket_suffixes), cores)
                 suffixes, open_count = _materialize_open(_sort_and_compare(suffixes, windows, buckets, cut_by))
                 results.append(suffixes)
         return _merged_spans(reduce(DataFrame.union, results))

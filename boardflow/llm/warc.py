@@ -31,7 +31,8 @@ MIN_REVISIT_BYTES = 100
 # The standard's name for a revisit whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_RECORD_COLUMNS = "archive string, offset long, length long, headers map<string, string>, payload binary, problem string"
+_ARCHIVE_COLUMNS = "archive string, n_records long"
+_RECORD_COLUMNS = "archive string, offset long, length long, headers map<string,string>, payload binary, problem string"
 _BUFFER_BYTES = 4 << 20
 
 
@@ -61,7 +62,7 @@ def write_archives(
         revisits = materialize(_revisits(records.drop("payload").where(F.col("size") >= min_revisit_bytes)))
         responses = records.join(revisits.select("record_id"), "record_id", "left_anti")
         both = responses.unionByName(revisits, allowMissingColumns=True)
-        return both.mapInArrow(lambda batches: _write_archive(batches, location, date), "archive string, n_records long")
+        return both.mapInArrow(lambda batches: _write_archive(batches, location, date), _ARCHIVE_COLUMNS)
 
     return materialize_steps(pages.sparkSession, steps)
 

@@ -107,7 +107,9 @@ def _parse(record: Record, content: bytes) -> Record:
 
     # The payload digest of a revisit, a segment or a truncated record describes bytes that it does not hold.
     is_whole = headers.get("warc-type") != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}
-    record.problem = _verify("block", headers, block) or (_verify("payload", headers, record.payload) if is_whole else None)
+    record.problem = _verify("block", headers, block)
+    if is_whole and not record.problem:
+        record.problem = _verify("payload", headers, record.payload)
     return record
 
 

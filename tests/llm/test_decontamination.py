@@ -49,7 +49,8 @@ def test_odd_items_and_documents_match_brute_force_in_blocks_of_any_size(spark,
     whole = " ".join(item)
     items = [(2, whole), (2, whole), (10, " ".join(item[5:20])), (2, "ONE, two"), (None, unnamed), (4, None), (5, "?!")]
     items.append((6, "äö İstanbul"))
-    texts = ["_".join(item[:10]).upper(), " ".join(item[:9]), f"{whole} {whole}", unnamed, f"{prose(200_000, 3)} {whole}"]
+    texts = ["_".join(item[:10]).upper(), " ".join(item[:9]), f"{whole} {whole}", unnamed]
+    texts.append(f"{prose(200_000, 3)} {whole}")
     rows = with_odd_rows(texts) + [(2, texts[2])]
     found = find_contamination(table(spark, rows), table(spark, items, "item_id long, text string"), 10, block_bytes)
     assert_same_rows(found.select(*RESULT), brute_force.contamination(rows, items))

@@ -21,8 +21,10 @@ COMMENTS = f"<article><p>{OTHER}</p><p>{OTHER}</p></article>" * 8
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{ARTICLE}</article>"
     f"<aside><p>{OTHER}</p></aside></main><footer>{OTHER}</footer>",
-    "named": f'<div id="cookieNotice">{OTHER}</div><div class="post">{ARTICLE}</div><div class=sidebar><p>{OTHER}</div>',
-    "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{ARTICLE}</div><div>Buy now, pay later</div></div><div>© us</div>",
+    "named": f'<div id="cookieNotice">{OTHER}</div><div class="post">{ARTICLE}</div>'
+    f'<div class=sidebar><p>{OTHER}</div>',
+    "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{ARTICLE}</div><div>Buy now, pay later</div></div>"
+    "<div>© us</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>© us</table>",
     "longer_comments": f'<div>{ARTICLE}</div><section id="comments">{COMMENTS}</section>',
     "misnamed_wrapper": f'<form><div class="has-sidebar"><div>{ARTICLE}</div><aside>{OTHER}</aside></div></form>',
@@ -49,7 +51,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><ul><li>one<li>two</ul><blockquote>three</blockquote></article>", "one\ntwo\nthree"),
         ("plain text", "plain text"),
         ("<nav>menu</nav><article></article><footer>foot</footer>", ""),
-        (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "�A"),
+        (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
     ],
     ids=range(8),
 )
@@ -57,7 +59,7 @@ def test_markup_becomes_blocks_of_text(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "p", "a", "li", "td", "<div>", "<article>", "</", "<!--", '"', "=", " "])))
+@given(st.lists(st.sampled_from([*'<>/pa"= ', "li", "td", "<div>", "<article>", "</", "<!--"])))
 def test_no_markup_makes_it_fail(parts):
     assert "\n\n" not in main_text("".join(parts))
 

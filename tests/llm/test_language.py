@@ -25,7 +25,8 @@ LABELLED = "lang string, text string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return learn_languages(table(spark, [*SENTENCES.items(), (None, "no label"), ("xx", None), ("yy", "123")], LABELLED))
+    teach_nothing = [(None, "no label"), ("xx", None), ("yy", "123")]
+    return learn_languages(table(spark, [*SENTENCES.items(), *teach_nothing], LABELLED))
 
 
 def identify(spark, model, texts):
@@ -33,7 +34,9 @@ def identify(spark, model, texts):
     return identify_languages(docs, model).orderBy("doc_id").collect()
 
 
-@pytest.mark.parametrize(("states", "steps", "penalty"), [(1, 5, 1), (2, 1, 3), (3, 50, 1), (4, 3000, 12), (5, 2048, 40)])
+@pytest.mark.parametrize(
+    ("states", "steps", "penalty"), [(1, 5, 1), (2, 1, 3), (3, 50, 1), (4, 3000, 12), (5, 2048, 40)]
+)
 def test_the_path_is_as_good_as_the_step_by_step_recurrence_finds(states, steps, penalty):
     scores = np.random.default_rng(steps).integers(-9, 1, (states, steps))
     values = np.zeros(states, int)
@@ -49,7 +52,8 @@ def test_mixed_text_is_cut_into_spans_but_a_stray_word_is_not(spark, model):
     mixed = "İ😀 " + ". ".join(SENTENCES[lang] for lang in order)
     stray = SENTENCES["en"].replace("woods", "wald")
     first, second = identify(spark, model, [mixed, stray])
-    assert [(span.lang, mixed[span.start : span.end]) for span in first.spans[1:]] == [(lang, SENTENCES[lang]) for lang in order[1:]]
+    labelled = [(span.lang, mixed[span.start : span.end]) for span in first.spans]
+    assert labelled[1:] == [(lang, SENTENCES[lang]) for lang in order[1:]]
     assert first.lang_pred == "en" and 0.3 < first.score < 0.6
     assert [tuple(span) for span in second.spans] == [(0, len(stray), "en")] and second.score > 0.99
 
@@ -62,7 +66,7 @@ def test_scripts_narrow_the_candidates(spark, model):
 
 def test_texts_without_letters_and_very_long_ones(spark, model):
     long = " ".join([SENTENCES["en"]] * 4000 + [SENTENCES["de"]] * 12_000)
-    *letterless, last = identify(spark, model, [None, "", "12 ... 😀 ²", "́", long])
+    *letterless, last = identify(spark, model, [None, "", "12 ... 😀 ²", "\u0301", long])
     assert [(row.lang_pred, row.score, row.spans) for row in letterless] == [("und", 0.0, [])] * 4
     assert last.lang_pred == "de" and [span.lang for span in last.spans] == ["en", "de"]
 
@@ -70,7 +74,8 @@ def test_texts_without_letters_and_very_long_ones(spark, model):
 def test_held_out_documents_are_identified(spark, medium_data):
     truth = dict(stored_rows(medium_data, "documents", "doc_id", "lang"))
     rows = document_languages(spark, medium_data).collect()
-    assert {row.doc_id: row.held_out for row in rows} == {doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in truth}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in truth}
+    assert {row.doc_id: row.held_out for row in rows} == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98
 
 
@@ -78,7 +83,7 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     held_out, learned = (next(n for n in range(99) if zlib.crc32(b"%d" % n) % 4 == fold) for fold in (2, 1))
     rows = [(held_out, "de", SENTENCES["de"]), (None, "ru", SENTENCES["ru"]), *[(learned, "en", SENTENCES["en"])] * 2]
     docs = table(spark, rows, f"doc_id long, {LABELLED}")
-    result = document_languages(spark, write_dataset(tmp_path, documents=docs)).select("doc_id", "held_out", "lang_pred")
+    result = document_languages(spark, write_dataset(tmp_path, documents=docs)).drop("score", "n_spans")
     assert_same_rows(result, [(doc_id, doc_id == held_out, "en") for doc_id, _, _ in rows])
 
 

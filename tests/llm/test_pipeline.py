@@ -44,7 +44,13 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("quality_rules", 5), ("near_duplicates", 14), ("repeated_passages", 10), ("decontamination", 16), ("tokenization", 16)],
+    [
+        ("quality_rules", 5),
+        ("near_duplicates", 14),
+        ("repeated_passages", 10),
+        ("decontamination", 16),
+        ("tokenization", 16),
+    ],
 )
 def test_each_stage_takes_odd_rows(spark, tmp_path, name, rows_left):
     rows = with_odd_rows([prose(50_000, 1)])

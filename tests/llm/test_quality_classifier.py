@@ -21,7 +21,8 @@ SCORES = "host string, path string, text_score double"
 def test_held_out_documents_are_classified_right(spark, medium_data):
     docs, labels = (read_corpus_table(spark, medium_data, name) for name in ("documents", "labels"))
     classifier = TextClassifier.fit(docs, labels.where("doc_id % 3 <> 0"), max_training_rows=250)
-    held_out = classify_quality(docs, classifier, F.col("source"), F.col("lang")).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    scored = classify_quality(docs, classifier, F.col("source"), F.col("lang"))
+    held_out = scored.join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 
@@ -36,8 +37,10 @@ def test_sparse_sites_shrink_toward_their_parent(spark, both_layouts):
         return [(host, path, 1.0)] * good + [(host, path, 0.0)] * bad
 
     rows = site("good", "news", 95, 5) + site("good", "spam", 5, 25) + site("good", "rare", 0, 2)
-    rows += site("bad", "news", 10, 90) + site("rare", "news", 0, 2) + site("single", None, 0, 1) + site(None, "x", 1, 1)
-    priors = {(row.host, row.path): row for row in with_site_priors(table(spark, rows, SCORES)).where("text_score = 0").collect()}
+    rows += site("bad", "news", 10, 90) + site("rare", "news", 0, 2)
+    rows += site("single", None, 0, 1) + site(None, "x", 1, 1)
+    bad_rows = with_site_priors(table(spark, rows, SCORES)).where("text_score = 0").collect()
+    priors = {(row.host, row.path): row for row in bad_rows}
     corpus, good_host = 111 / len(rows), priors["good", "news"].host_prior
     assert priors["bad", "news"].host_prior < 0.15 < priors["rare", "news"].host_prior < corpus < good_host
     assert priors["good", "spam"].path_prior < 0.3 < priors["good", "rare"].path_prior < good_host
@@ -73,5 +76,6 @@ def test_without_both_classes_texts_are_kept(spark, labels):
 
 
 def test_urls_give_host_and_first_path_segment(spark):
-    urls = table(spark, [("https://WWW.Example.org/en/7?x=1",), ("http://example.net",), ("no url",), (None,)], "url string")
-    assert_same_rows(urls.select(*site_of_url("url")), [("example.org", "en"), ("example.net", None), *[(None, None)] * 2])
+    urls = ["https://WWW.Example.org/en/7?x=1", "http://example.net", "no url", None]
+    sites = table(spark, zip(urls), "url string").select(*site_of_url("url"))
+    assert_same_rows(sites, [("example.org", "en"), ("example.net", None), (None, None), (None, None)])

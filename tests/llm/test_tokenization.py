@@ -39,7 +39,8 @@ def tokenizer():
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @settings(deadline=None)
@@ -86,6 +87,6 @@ def test_odd_rows_and_very_long_pieces(spark, tokenizer, expected_ids):
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):
-    rows = table(spark, [(1, None), (2, [64, 10**6]), (3, [-1]), (4, [None]), (5, []), (6, [64])], "n int, token_ids array<int>")
+    rows = table(spark, enumerate([None, [64, 10**6], [-1], [None], [], [64]], 1), "n int, token_ids array<int>")
     expected = [(1, None), (2, None), (3, None), (4, None), (5, b""), (6, b"a")]
     assert_same_rows(decode_tokens(rows, tokenizer).select("n", "decoded"), expected)

@@ -41,7 +41,8 @@ def test_copies_become_revisits_and_odd_rows_survive(spark, tmp_path, both_layou
     lookalike = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 5
     texts = [just_enough, too_small, too_small, None, "", lookalike, long, long, *[just_enough] * 30]
     pages = [(page_id, f"http://example.org/{page_id}", html) for page_id, html in enumerate(texts, start=-1)]
-    pages += [pages[0], pages[-1], (None, None, just_enough), (None, "a\r\nWARC-Type: revisit", "y" * 200), (3, "", "z")]
+    pages += [pages[0], pages[-1], (None, None, just_enough)]
+    pages += [(None, "a\r\nWARC-Type: revisit", "y" * 200), (3, "", "z")]
     data = write_dataset(tmp_path, pages=table(spark, pages, PAGES).withColumn("payload", F.lit(1)))
     output = tmp_path / "odd name 100%"
     assert_same_rows(archived_pages(spark, data, str(output)), expected_index(pages))
@@ -82,7 +83,8 @@ def test_damage_is_reported_and_reading_goes_on():
 def test_a_revisit_without_its_response_is_reported(spark, tmp_path):
     revisit = {"WARC-Type": "revisit", "WARC-Page-ID": 7, "WARC-Refers-To": "<urn:uuid:gone>"}
     (tmp_path / "one.warc.gz").write_bytes(encode_record(revisit, b""))
-    assert_same_rows(index_pages(read_archives(spark, str(tmp_path))), [("7", None, None, "revisit", None, "missing_response")])
+    index = index_pages(read_archives(spark, str(tmp_path)))
+    assert_same_rows(index, [("7", None, None, "revisit", None, "missing_response")])
     with pytest.raises(FileExistsError):
         write_archives(table(spark, [], PAGES), str(tmp_path))
 
