@@ -11,18 +11,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import Column, DataFrame
 
-from boardflow.sources.dataset import TABLE_SCHEMAS, table_path
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the dataset."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
