@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,12 @@ _FURNITURE_NAMES = frozenset(
     cookies footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Headings of comment sections, adverts and teasers, in English, French, German and Spanish.
+_FURNITURE_TITLE = re.compile(
+    r"[\W\d]*+(?:(?:reader )?comments?|commentaires?|kommentare?|comentarios?|leave a (?:comment|reply)"
+    r"|advertisement|publicité|anzeige|publicidad|related (?:articles|posts|stories))[\W\d]*+",
+    re.IGNORECASE,
+)
 # Tags, and words of a class or id, that mark an article.
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 # Paragraphs, and the lists and tables of them that are a part of a text but never the container of one.
@@ -68,7 +74,8 @@ class _ScoredPage:
         self.page = page
         self._count_text(without=set())
         wrappers = self._wrappers()
-        furniture = self._with_descendants(e for e in page.elements if e not in wrappers and _is_furniture(e))
+        marked = {*filter(_is_furniture, page.elements[1:]), *self._titled_as_furniture()}
+        furniture = self._with_descendants(marked - wrappers)
         self._count_text(without=furniture)
         wrappers = self._wrappers()
         menus = (e for e in page.elements if e not in wrappers and self._is_menu(e))
@@ -110,6 +117,18 @@ class _ScoredPage:
         root, prose = self.page.elements[0], self.chars - self.linked
         return {root, *(e for e in around if 2 * prose[e] > prose[root] and self.blocks[e] > 1 and e.tag != "header")}
 
+    def _titled_as_furniture(self) -> Iterator[Element]:
+        """The elements that begin with a heading such as "3 comments"."""
+        begun = set()
+        for block in self.page.blocks:
+            element = block[0][0].block
+            is_title = element.tag in HEADINGS and element.tag != "h1" and element.parent not in begun
+            if is_title and _FURNITURE_TITLE.fullmatch("".join(text for _, text in block)):
+                yield element.parent
+            while element and element not in begun:
+                begun.add(element)
+                element = element.parent
+
     def _is_menu(self, element: Element) -> bool:
         holds_blocks = element.block is element and element.tag not in _TEXT_TAGS and element.tag != "article"
         is_one_cell = element.tag in ("td", "th") and self.blocks[element] == 1
@@ -143,14 +162,17 @@ class _ScoredPage:
         best = max(self.scores, key=self.scores.get, default=None)
         if not self.scores.get(best):
             return set()
+        best_score = self.scores[best]
+        while best.parent and best.parent.tag not in _GROUP_TAGS and self.chars[best.parent] == self.chars[best]:
+            best = best.parent
         article = best
         while article and article.tag != "article":
             article = article.parent
-        siblings = (e for e in self.page.elements if e.parent is best.parent and self._continues(e, best))
+        siblings = (e for e in self.page.elements if e.parent is best.parent and self._continues(e, best, best_score))
         return self._with_descendants([article] if article else [best, *siblings]) - self.furniture
 
-    def _continues(self, sibling: Element, best: Element) -> bool:
-        if self.scores.get(sibling, 0) >= max(_SIBLING_POINTS, _SIBLING_SHARE * self.scores[best]):
+    def _continues(self, sibling: Element, best: Element, best_score: float) -> bool:
+        if self.scores.get(sibling, 0) >= max(_SIBLING_POINTS, _SIBLING_SHARE * best_score):
             return True
         same_class = "class" in best.attributes and sibling.attributes.get("class") == best.attributes["class"]
         same_kind = sibling.tag == best.tag and (best.tag == "section" or same_class)

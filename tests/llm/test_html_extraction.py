@@ -27,6 +27,8 @@ LAYOUTS = {
     "<div>© us</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>© us</table>",
     "longer_comments": f'<div>{ARTICLE}</div><section id="comments">{COMMENTS}</section>',
+    "titled_comments": f"<div>{ARTICLE}</div><div><h3>Comments (8)</h3>{COMMENTS}</div>",
+    "wrapped_body": f"<div><h1>Title</h1><div><div><p>{ONE}<p>{TWO}<p>Short.</div></div></div>",
     "misnamed_wrapper": f'<form><div class="has-sidebar"><div>{ARTICLE}</div><aside>{OTHER}</aside></div></form>',
     "interrupted": f'<article><h1>Title</h1><p>{ONE}<div class="ad-slot">{OTHER}</div><ul>{LINKS}</ul><p>{TWO}'
     f'<form><p>Subscribe</p></form><p hidden>x<p style="display: none">y<p>Short.</article>',
