@@ -70,12 +70,13 @@ class TextClassifier:
             return cls(_regression(examples) if 0 < good < rows else None, (good + 1) / (rows + 2))
 
     def weigh(self, docs: DataFrame) -> DataFrame:
-        """Add `evidence`, the log likelihood ratio of good to bad, which is null for a text without words."""
-        rows, evidence = _with_features(docs), F.lit(0.0)
+        """(doc_id, host, path, evidence): the log likelihood ratio of good to bad; null for a text without words."""
+        kept = ("doc_id", "host", "path")
+        rows, evidence = _with_features(docs.select("text", *kept)), F.lit(0.0)
         if self.model:
             rows = self.model.transform(rows)
             evidence = vector_to_array("rawPrediction")[1] - math.log(self.good_share / (1 - self.good_share))
-        return rows.select(*docs.columns, F.when(F.col("n_words") > 0, evidence).alias("evidence"))
+        return rows.select(*kept, F.when(F.col("n_words") > 0, evidence).alias("evidence"))
 
 
 def _regression(examples: DataFrame) -> PipelineModel:
@@ -114,7 +115,7 @@ def classify_quality(
     path its host's. A score equal to the threshold is kept. Repeated rows and null ids count like any others,
     other columns are ignored, and no rows give no rows.
     """
-    weighed = classifier.weigh(docs.select("doc_id", "text", host.alias("host"), path.alias("path"))).drop("text")
+    weighed = classifier.weigh(docs.select("doc_id", "text", host.alias("host"), path.alias("path")))
     scored = with_site_priors(weighed.withColumn("text_score", _posterior(F.lit(classifier.good_share))))
     score = F.coalesce(_posterior(F.col("path_prior")), F.lit(0.0))
     return scored.select(
