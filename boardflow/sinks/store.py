@@ -79,8 +79,8 @@ class Transaction(Snapshot):
         crowded = [number for number, folders in enumerate(buckets) if len(folders) >= MAX_FOLDERS]
         if self._is_outgrown(table) and table.bucket_by:
             self.replace(table, self.read(table))
-        elif self._is_outgrown(table) and buckets[-1]:
-            buckets.append([])
+        elif self._is_outgrown(table):
+            self._layout(table).update(bytes=0, buckets=[*buckets, []])
         elif crowded:
             self._write(table, self._scan(table, crowded), replacing=crowded)
         return self._write(table, rows)
@@ -118,15 +118,18 @@ class Transaction(Snapshot):
                 self._write(table, merged, replacing=touched)
         return count
 
+    def _open_buckets(self, table: Table) -> int:
+        """How many buckets take new rows. A layout's `bytes` is an estimate of their size."""
+        return len(self._layout(table)["buckets"]) if table.bucket_by else 1
+
     def _is_outgrown(self, table: Table) -> bool:
-        layout = self._layout(table)
-        return buckets_for(self.spark, layout["bytes"]) > len(layout["buckets"])
+        return buckets_for(self.spark, self._layout(table)["bytes"]) > self._open_buckets(table)
 
     def _write(self, table: Table, rows: DataFrame, replacing: Sequence[int] = ()) -> int:
         layout = self._record["tables"][table.name] = self._layout(table)
         buckets, draft = layout["buckets"], Draft(self._folder, f"{table.name}/{self.version:08d}")
         count, written = table.write(rows, draft.path, len(buckets))
-        layout["bytes"] -= layout["bytes"] * len(replacing) // len(buckets)
+        layout["bytes"] -= int(layout["bytes"] * min(len(replacing) / self._open_buckets(table), 1))
         for bucket in replacing:
             buckets[bucket] = []
         if not count:

@@ -17,11 +17,14 @@ from boardflow.session import no_rows, write_counted
 # Session setting: how large buckets grow on average, and so how much a lookup or change of one key reads.
 BUCKET_BYTES = "spark.boardflow.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 128 << 20
+# Beyond this number buckets grow larger instead, so that the list of a table's folders stays short.
+_MAX_BUCKETS = 4096
 BUCKET = "_bucket"
 
 
 def buckets_for(spark: SparkSession, size: int) -> int:
-    return max(math.ceil(size / int(spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))), 1)
+    bucket_bytes = int(spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
+    return min(max(math.ceil(size / bucket_bytes), 1), _MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
