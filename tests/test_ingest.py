@@ -47,6 +47,15 @@ def test_a_repeated_repair_replaces_its_output(spark, tmp_path):
     assert sorted(column(spark.read.text(output, recursiveFileLookup=True), "value")) == ["", "a|b", 'c|"d"']
 
 
+def test_a_load_goes_on_in_a_file_that_has_grown_and_was_repaired_again(spark, tmp_path):
+    repaired, table = str(tmp_path / "repaired"), str(tmp_path / "table")
+    for content in ("job_id\na\n", "job_id\na\nb\n"):
+        repair_files(spark, write_files(tmp_path / "raw", {"grows.csv": content, "2.csv": "job_id\nc\n"}), repaired)
+        report = load_tracking_files(spark, repaired, None, table)
+    assert (report.files, report.refused_files, report.inserted) == (1, 0, 1)
+    assert sorted(column(SourceTable(spark, table, TRACKING).rows(), "job_id")) == list("abc")
+
+
 def test_tracking_files_bind_by_their_own_headers(spark, tmp_path):
     files = {
         "1.txt": '\n  \njob_id|extra|vp;;\n" 7 "|x|NULL;|surplus\n8\n8\n||\n',
