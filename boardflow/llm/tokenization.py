@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY = 1 << 20
 
 # Each distinct piece of a batch is merged once, so large batches save work.
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 class Tokenizer:
@@ -82,25 +82,32 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the `decoded` bytes of each row's `token_ids`, and `ids_sha256`, a digest of the ids as 32-bit little endian.
+    """Add the `decoded` bytes of each row's `token_ids`; null if those are null or hold an unknown id."""
 
-    Both are null where the ids are null or hold one that is not in the vocabulary.
+    def decode(ids: pa.ListArray) -> pa.StructArray:
+        return pa.StructArray.from_arrays([tokenizer.decode(ids)], ["decoded"])
+
+    return with_batch_results(encoded, decode, "decoded binary", F.col("token_ids"))
+
+
+def encode_with_digests(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`encode_texts`, with the SHA-256 of the ids as 32-bit little endian and of the bytes that they decode to.
+
+    The ids are decoded in the same pass, because a second one would double the Python workers on every core.
     """
 
-    def decode(ids: pa.ListArray) -> pa.StructArray:
-        decoded = tokenizer.decode(ids)
-        digests = [
-            hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() if valid else None
-            for row, valid in zip(ids, decoded.is_valid().to_pylist())
-        ]
-        return pa.StructArray.from_arrays([decoded, pa.array(digests, pa.string())], ["decoded", "ids_sha256"])
+    def encode(texts: pa.BinaryArray) -> pa.StructArray:
+        ids = tokenizer.encode(texts)
+        of_ids = [hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids]
+        of_bytes = [hashlib.sha256(text).hexdigest() for text in tokenizer.decode(ids).to_pylist()]
+        return pa.StructArray.from_arrays([ids, of_ids, of_bytes], ["token_ids", "ids_sha256", "decoded_sha256"])
 
-    return with_batch_results(encoded, decode, "decoded binary, ids_sha256 string", F.col("token_ids"))
+    columns = "token_ids array<int>, ids_sha256 string, decoded_sha256 string"
+    encoded = with_batch_results(docs, encode, columns, bytes_of("text"), batch_size=_BATCH_BYTES)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = Tokenizer.load(rank_file)
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    decoded = decode_tokens(encoded, tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_with_digests(read_corpus_table(spark, data_dir, "documents"), Tokenizer.load(rank_file))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

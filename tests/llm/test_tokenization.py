@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from boardflow.llm.tokenization import (
     Tokenizer,
     decode_tokens,
     encode_texts,
+    encode_with_digests,
     token_round_trip,
 )
 from tests.comparison import assert_same_rows, physical_plan
@@ -43,7 +44,6 @@ def expected_ids():
     return encoding.encode_ordinary
 
 
-@settings(deadline=None)
 @given(texts=st.lists(st.text() | st.text(" \n\x1c\x85 'stlva1é"), min_size=1, max_size=60))
 def test_any_texts_are_encoded_as_expected_and_decode_to_themselves(tokenizer, expected_ids, texts):
     ids = tokenizer.encode(pa.array(texts, pa.binary()))
@@ -83,6 +83,7 @@ def test_odd_rows_and_very_long_pieces(spark, tokenizer, expected_ids):
     docs = table(spark, rows).withColumns({"token_ids": F.lit("mine"), "decoded": F.lit(1)})
     result = decode_tokens(encode_texts(docs, tokenizer), tokenizer).select("doc_id", "token_ids", "decoded")
     assert_same_rows(result, [(doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows])
+    assert encode_with_digests(docs, tokenizer).where("NOT decoded_sha256 <=> sha2(coalesce(text, ''), 256)").isEmpty()
     assert encode_texts(table(spark, []), tokenizer).isEmpty()
 
 
