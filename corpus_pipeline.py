@@ -17,7 +17,7 @@ from boardflow.llm.near_duplicates import drop_near_duplicates
 from boardflow.llm.quality_rules import drop_low_quality
 from boardflow.llm.repeated_passages import remove_repeats
 from boardflow.llm.rows import bytes_of, read_corpus_table
-from boardflow.llm.tokenization import Tokenizer, decode_tokens, encode_texts
+from boardflow.llm.tokenization import Tokenizer, encode_with_digests
 from boardflow.session import materialize_steps
 
 # About 50 tokens, and less than any passage of 50 ordinary words.
@@ -47,11 +47,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
-    tokenizer = Tokenizer.load()
     texts = docs.select("doc_id", "text", F.sha2(bytes_of("text"), 256).alias("text_sha256"))
-    decoded = decode_tokens(encode_texts(texts, tokenizer), tokenizer)
-    lossless = F.sha2("decoded", 256) == F.col("text_sha256")
-    return decoded.select("doc_id", "n_tokens", "token_ids", lossless.alias("round_trips"))
+    encoded = encode_with_digests(texts, Tokenizer.load())
+    return encoded.selectExpr("doc_id", "n_tokens", "token_ids", "decoded_sha256 = text_sha256 AS round_trips")
 
 
 STAGES = [
