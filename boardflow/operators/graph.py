@@ -11,6 +11,7 @@ from boardflow.operators.skew import HotKeys, salted_join
 from boardflow.session import materialize, materialize_counted, observed
 
 EDGES_PER_TASK = 250_000
+_ITERATIONS_PER_DRAW = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node is replaced by the member of its
     neighbourhood with the smallest hash. That removes a constant share of the nodes whatever the shape of
-    the graph, so even a long chain takes a logarithmic number of ever smaller iterations.
+    the graph, so even a long chain takes a logarithmic number of ever smaller iterations. Hashes are
+    kept for a few iterations, in which a hub that has taken on its smallest neighbour draws in all the others.
     """
     levels = []
     edges, edge_count = materialize_counted(_undirected(edges))
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         neighbours = edges.select(
             F.explode(F.array("src", "dst")).alias("node"), F.explode(F.array("src", "dst")).alias("other")
         )
-        draw = F.struct(F.xxhash64(F.lit(len(levels)), "other"), "other")
+        draw = F.struct(F.xxhash64(F.lit(len(levels) // _ITERATIONS_PER_DRAW), "other"), "other")
         parents = materialize(neighbours.groupBy("node").agg(F.min_by("other", draw).alias("component")))
         levels.append((parents, 2 * edge_count))
         moved = edges
