@@ -67,7 +67,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash | None = None, block_
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """The sketch of every node that shares a bucket, once per hub, with that hub's number of `blocks`."""
+    """The sketch of every node that shares a bucket, once per hub, with its `blocks` and `fewest` shingles."""
     entries = with_shared_key(nodes.select("node", F.explode("bands").alias("bucket")), "bucket")
     entries, entry_count = materialize_counted(entries)
     reach = entries.groupBy("node").agg(F.sum("key_rows").alias("reach"))
@@ -76,8 +76,8 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
     sketches = nodes.select("node", "row_key", "n_shingles", "block_share", "bands", "signature")
     members, member_count = materialize_counted(members.join(sketches, "node"))
-    blocks = members.groupBy("hub").agg(F.ceil(F.sum("block_share")).alias("blocks"))
-    return salted_join(members, materialize(blocks), ["hub"], row_count=member_count)
+    facts = members.groupBy("hub").agg(F.expr("ceil(sum(block_share)) AS blocks"), F.expr("min(n_shingles) AS fewest"))
+    return salted_join(members, facts, ["hub"], row_count=member_count)
 
 
 def _links(members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -85,14 +85,14 @@ def _links(members: DataFrame, minhash: MinHash) -> DataFrame:
     is_hub = F.col("node") == F.col("hub")
     blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
     labels = _label_tiles(members.withColumns({"tile": F.explode(blocks), "label": F.col("node")}), minhash)
-    left_over = (F.col("blocks") > 1) & (F.col("label") != F.col("hub"))
-    labels, seen = observed(labels, left_over=F.count_if(left_over))
+    labels, seen = observed(labels, left_over=F.expr("count_if(blocks > 1 AND label <> hub)"))
     labels = materialize(labels)
 
     if seen.get["left_over"]:
-        labelled = members.join(labels.select("hub", "node", "label").distinct(), ["hub", "node"])
-        unsettled = salted_join(labelled, labels.where(left_over).select("hub").distinct(), ["hub"])
-        tiles = _block_pairs(_linkable(materialize(unsettled), minhash))
+        large = members.where("blocks > 1")
+        known = labels.where("blocks > 1").select("hub", "node", "label").dropDuplicates(["hub", "node"])
+        placed = _block_pairs(_linkable(large, minhash).join(known, ["hub", "node"]))
+        tiles = large.join(placed, ["hub", "node"]).withColumn("tile", F.explode("tiles"))
         labels = labels.union(_label_tiles(tiles, minhash, only_changed=True))
     return labels.selectExpr("node AS src", "label AS dst")
 
@@ -117,9 +117,10 @@ def _label_tiles(tiles: DataFrame, minhash: MinHash, only_changed: bool = False)
 
 
 def _linkable(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Without the members that share too few shingles with their whole neighbourhood to have a link in it.
+    """(hub, node, block_share) of the members that share enough shingles with their neighbourhood to have a link.
 
-    This is exact, and it dissolves the large buckets of unrelated texts that a common passage causes.
+    Sets of sizes m and n reach a similarity t only with (m + n) t / (1 + t) shingles in common. That bound is
+    exact, and it dissolves the large buckets of unrelated texts that a common passage causes.
     """
     sets = with_row_results(
         members, lambda text: (minhash.shingle_set(text).view("int64"),), "shingles array<long>", F.col("text")
@@ -131,23 +132,25 @@ def _linkable(members: DataFrame, minhash: MinHash) -> DataFrame:
     )
     private = owners.where("owners = 1").groupBy("hub", "node").agg(F.count("*").alias("n_private"))
     n_shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
-    enough = n_shared >= F.floor(F.col("n_shingles") * float(minhash.threshold))
-    return members.join(private, ["hub", "node"], "left").where(enough).drop("n_private")
+    threshold, size = float(minhash.threshold), F.col("n_shingles")
+    smallest_partner = F.greatest("fewest", threshold * size)
+    enough = n_shared >= F.floor((size + smallest_partner) * threshold / (1 + threshold))
+    return members.join(private, ["hub", "node"], "left").where(enough).select("hub", "node", "block_share")
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Copy members into a `tile` per pair of blocks, except for pairs of blocks that both belong to the hub."""
+    """(hub, node, label, tiles): a tile per pair of blocks, except for pairs that both belong to the hub already."""
     members, member_count = materialize_counted(members)
     loose = F.col("label") != F.col("hub")
     sizes = members.groupBy("hub").agg(
         F.ceil(F.sum(F.when(loose, F.col("block_share")).otherwise(0))).alias("loose_blocks"),
         F.ceil(F.sum(F.when(~loose, F.col("block_share")).otherwise(0))).alias("hub_blocks"),
     )
-    members = salted_join(members, materialize(sizes.where("loose_blocks > 0")), ["hub"], row_count=member_count)
+    members = salted_join(members, sizes.where("loose_blocks > 0"), ["hub"], row_count=member_count)
     own = F.when(loose, _block_among("loose_blocks")).otherwise(F.col("loose_blocks") + _block_among("hub_blocks"))
     partners = F.sequence(F.lit(0), F.col("loose_blocks") + F.when(loose, F.col("hub_blocks")).otherwise(0) - 1)
     pairs = F.transform(partners, lambda other: F.array(F.least(own, other), F.greatest(own, other)))
-    return members.repartition("node").withColumn("tile", F.explode(pairs))
+    return members.repartition("hub", "node").select("hub", "node", "label", pairs.alias("tiles"))
 
 
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
