@@ -5,9 +5,9 @@ sorted: splitters drawn from a sample range-partition them by their leading byte
 by multikey quicksort. Splitters may fall between equal suffixes, so a passage that a third of all documents
 share spreads over a third of the buckets.
 
-Windows at a bucket's boundaries are compared across buckets afterwards. If they are many, they are first sample
-sorted by the bytes behind them. What is then still at a boundary agrees with a splitter in both directions, so
-its amount depends on the number of buckets, not on the number of copies.
+The windows at a bucket's boundaries are compared across buckets by a second sample sort, on the bytes behind
+them. What is then still at a boundary agrees with a splitter in both directions, so its amount depends on the
+number of buckets, not on the number of copies. A last pass that keeps equal leads together settles it.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes: i
         suffixes, open_count = _materialize_open(_shared_suffixes(texts, windows))
         results = [suffixes]
         for cut_by in ("ahead", "behind", None):
-            if open_count > (bucket_suffixes if cut_by == "behind" else 0):
+            if open_count:
                 buckets = max(math.ceil(open_count / bucket_suffixes), cores)
                 suffixes, open_count = _materialize_open(_sort_and_compare(suffixes, windows, buckets, cut_by))
                 results.append(suffixes)
