@@ -26,15 +26,18 @@ class Merger:
     """Turns pieces of text into tokens. A token's id is its rank, and every single byte is a token."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        self._pair_ranks = {
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.pair_ranks = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self._pairs = pd.Index(list(self._pair_ranks), dtype=np.int64)
-        self._ranks = np.array([*self._pair_ranks.values(), _NO_RANK])
+        self._pairs = pd.Index(list(self.pair_ranks), dtype=np.int64)
+        self._ranks = np.array([*self.pair_ranks.values(), _NO_RANK])
+
+    def ranks_of(self, pairs: np.ndarray) -> np.ndarray:
+        return self._ranks[self._pairs.get_indexer(pairs)]
 
     def merge(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """The token ids of each piece. Pieces whose trees have the same size are merged side by side."""
@@ -45,81 +48,75 @@ class Merger:
         for width in np.unique(widths).tolist():
             alike = np.flatnonzero(widths == width)
             for rows in np.array_split(alike, min(len(alike) * width // _LEAVES_AT_ONCE + 1, len(alike))):
+                padded = strings[rows].astype(f"S{width}").view(np.uint8).reshape(-1, width)
+                ids.append(_Forest(self, padded, lengths[rows]).merge_all())
                 done.append(rows)
-                if len(rows) < _MIN_PIECES_AT_ONCE:
-                    ids.append(pa.array(map(self.merge_one, strings[rows]), pa.list_(pa.int32())))
-                else:
-                    padded = strings[rows].astype(f"S{width}").view(np.uint8).reshape(-1, width)
-                    ids.append(self.merge_many(padded, lengths[rows]))
         return pa.concat_arrays(ids).take(np.argsort(np.concatenate(done)))
 
-    def merge_one(self, piece: bytes) -> list[int]:
-        """The token ids of one piece."""
-        width = 1 << len(piece).bit_length()
-        ids = [*self._byte_ids[np.frombuffer(piece, np.uint8)].tolist(), -1]
-        following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
-        tree = [_NO_PAIR] * (2 * width)
 
-        def leaf(at: int) -> int:
-            rank = self._pair_ranks.get(ids[at] << 32 | ids[following[at]])
-            return _NO_PAIR if rank is None else rank << 32 | at
+class _Forest:
+    """The trees of the rows of a byte matrix, whose width is a power of two above all their `lengths`.
 
-        tree[width : width + len(piece)] = map(leaf, range(len(piece)))
-        for node in range(width - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    Positions count through the flattened matrix, and one that holds no live token has the id -1. Node `n` of a tree
+    is stored `n` places behind the tree's origin, and has the children `2n` and `2n + 1`.
+    """
 
+    def __init__(self, merger: Merger, pieces: np.ndarray, lengths: np.ndarray):
+        count, width = pieces.shape
+        self.merger, self.width = merger, width
+        self.ids = np.where(np.arange(width) < lengths[:, None], merger.byte_ids[pieces], -1).ravel()
+        positions = np.arange(count * width, dtype=np.int32)
+        self.following, self.preceding = positions + 1, positions - (positions % width > 0)
+
+        trees = np.full((count, 2 * width), _NO_PAIR)
+        trees[:, width:][self.ids.reshape(count, width) >= 0] = self._leaves(positions[self.ids >= 0])
+        while width := width // 2:
+            children = trees[:, 2 * width : 4 * width]
+            trees[:, width : 2 * width] = np.minimum(children[:, ::2], children[:, 1::2])
+        self.nodes = trees.ravel()
+
+    def merge_all(self) -> pa.ListArray:
+        """Merge until no tree has a pair left, and return the ids of each piece."""
+        origins = np.arange(0, len(self.nodes), 2 * self.width)
+        while len(origins := origins[self.nodes[origins + 1] < _NO_PAIR]) >= _MIN_PIECES_AT_ONCE:
+            self._merge_once_in_each(origins)
+        for origin in origins.tolist():
+            self._finish(origin)
+        is_live = self.ids >= 0
+        offsets = np.append(0, np.cumsum(is_live.reshape(-1, self.width).sum(axis=1)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), self.ids[is_live].astype(np.int32))
+
+    def _leaves(self, at: np.ndarray) -> np.ndarray:
+        return self.merger.ranks_of(self.ids[at] << 32 | self.ids[self.following[at]]) << 32 | at
+
+    def _merge_once_in_each(self, origins: np.ndarray) -> None:
+        ids, following, preceding, nodes = self.ids, self.following, self.preceding, self.nodes
+        roots = nodes[origins + 1]
+        at = roots & _LOW_HALF
+        swallowed, left = following[at], preceding[at]
+        ids[at], ids[swallowed] = roots >> 32, -1
+        following[at] = following[swallowed]
+        preceding[following[at]] = at
+        for changed, values in ((swallowed, _NO_PAIR), (left, self._leaves(left)), (at, self._leaves(at))):
+            node = self.width + changed % self.width
+            for _ in range(self.width.bit_length()):
+                slots = origins + node
+                nodes[slots] = values
+                node, values = node >> 1, np.minimum(values, nodes[slots ^ 1])
+
+    def _finish(self, origin: int) -> None:
+        """All remaining merges of one tree. An update stops at the first node that it leaves unchanged."""
+        ids, following, preceding = map(memoryview, (self.ids, self.following, self.preceding))
+        tree, pair_ranks, width = memoryview(self.nodes[origin:]), self.merger.pair_ranks, self.width
         while tree[1] < _NO_PAIR:
             at = tree[1] & _LOW_HALF
             swallowed = following[at]
             ids[at], ids[swallowed] = tree[1] >> 32, -1
             following[at] = following[swallowed]
             preceding[following[at]] = at
-            for changed in (swallowed, max(preceding[at], 0), at):
-                node, value = width + changed, leaf(changed)
+            for changed in (swallowed, preceding[at], at):
+                rank = pair_ranks.get(ids[changed] << 32 | ids[following[changed]])
+                node, value = width + changed % width, _NO_PAIR if rank is None else rank << 32 | changed
                 while node and tree[node] != value:
                     tree[node] = value
                     node, value = node >> 1, min(value, tree[node ^ 1])
-        return [token for token in ids if token >= 0]
-
-    def merge_many(self, pieces: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-        """`merge_one` for each row of a byte matrix, whose width is a power of two above all `lengths`.
-
-        Every step makes one merge in each unfinished piece. Positions count through the flattened matrix.
-        """
-        count, width = pieces.shape
-        ids = np.where(np.arange(width) < lengths[:, None], self._byte_ids[pieces], -1).ravel()
-        positions = np.arange(count * width)
-        following, preceding = positions + 1, positions - (positions % width > 0)
-
-        def leaves(at: np.ndarray) -> np.ndarray:
-            return self._ranks[self._pairs.get_indexer(ids[at] << 32 | ids[following[at]])] << 32 | at
-
-        levels = [np.full((count, width), _NO_PAIR)]
-        levels[0].ravel()[ids >= 0] = leaves(positions[ids >= 0])
-        while levels[-1].shape[1] > 1:
-            levels.append(np.minimum(levels[-1][:, ::2], levels[-1][:, 1::2]))
-        trees = np.hstack([levels[-1], *reversed(levels)]).ravel()
-
-        def update(origins: np.ndarray, at: np.ndarray, values: np.ndarray | int) -> None:
-            nodes = width | at & (width - 1)
-            for _ in levels[1:]:
-                slots = origins + nodes
-                trees[slots] = values
-                values = np.minimum(values, trees[slots ^ 1])
-                nodes >>= 1
-            trees[origins + 1] = values
-
-        origins = np.arange(count) * 2 * width
-        while len(origins := origins[trees[origins + 1] < _NO_PAIR]):
-            roots = trees[origins + 1]
-            at = roots & _LOW_HALF
-            swallowed = following[at]
-            ids[at], ids[swallowed] = roots >> 32, -1
-            following[at] = following[swallowed]
-            preceding[following[at]] = at
-            update(origins, swallowed, _NO_PAIR)
-            for changed in (preceding[at], at):
-                update(origins, changed, leaves(changed))
-
-        offsets = np.append(0, np.cumsum((ids >= 0).reshape(count, width).sum(axis=1)))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[ids >= 0].astype(np.int32))

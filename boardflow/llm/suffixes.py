@@ -14,6 +14,7 @@ Two windows are equal exactly if they agree far enough in both strings. Hashes n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,9 +49,35 @@ class Windows:
         """At how many offsets a window can be anchored."""
         return self.size - self.lead + 1
 
-    def anchors(self, text: bytes) -> np.ndarray:
-        """Rows of (anchor, hash of its lead, start of its first window, end of its last window)."""
-        found = [np.empty((0, 4), np.int64)]
+    def leads(self, text: bytes) -> tuple[np.ndarray]:
+        """The hashes of the text's leads: at least twice those that it repeats, the others once."""
+        found = [np.empty(0, np.int64)]
+        for _, hashes, _, _ in self._anchors(text):
+            distinct, counts = np.unique(hashes, return_counts=True)
+            found += [distinct, distinct[counts > 1]]
+        return (np.concatenate(found),)
+
+    def suffixes(self, text: bytes, leads: list[int]) -> tuple[list[tuple]]:
+        """The `SUFFIX_COLUMNS` of the anchors with the given leads.
+
+        Suffixes that are equal within the text are settled here and sent once, so periodic text stays small.
+        """
+        wanted, lead_length = set(leads), self.lead
+        firsts, recurring, spans = {}, set(), []
+        for columns in self._anchors(text):
+            for anchor, lead, start, end in zip(*(column.tolist() for column in columns)):
+                if lead not in wanted:
+                    continue
+                strings = text[anchor:end], text[start : anchor + lead_length][::-1]
+                first = firsts.setdefault(strings, (anchor, start, end))
+                if first != (anchor, start, end):
+                    recurring.add(first[1:])
+                    spans.append((spans.pop()[0] if spans and spans[-1][1] >= start else start, end))
+        settled = [(None, *span, None, None) for span in (*recurring, *spans)]
+        return (settled + [(anchor, None, None, *strings) for strings, (anchor, _, _) in firsts.items()],)
+
+    def _anchors(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+        """Stretch by stretch, the anchors, the hashes of their leads, and where their windows start and end."""
         for base in range(0, len(text) - self.size + 1, _WINDOWS_AT_ONCE):
             data = np.frombuffer(text[base : base + _WINDOWS_AT_ONCE + self.size - 1], np.uint8)
             hashes = data * _ODD_MULTIPLIERS[-1]
@@ -60,35 +87,7 @@ class Windows:
             chosen = _sliding_minimum(ranked, self.offsets)
             bounds = np.concatenate([[0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]])
             anchors = chosen[bounds[:-1]] & _POSITION_MASK
-            bounds += base
-            found.append(np.column_stack([anchors + base, hashes[anchors], bounds[:-1], bounds[1:] + self.size - 1]))
-        return np.concatenate(found)
-
-    def leads(self, text: bytes) -> tuple[np.ndarray]:
-        """The hashes of the text's leads: twice those that it repeats, the others once."""
-        hashes, counts = np.unique(self.anchors(text)[:, 1], return_counts=True)
-        return (np.append(hashes, hashes[counts > 1]),)
-
-    def suffixes(self, text: bytes, leads: list[int]) -> tuple[list[tuple]]:
-        """The `SUFFIX_COLUMNS` of the anchors with the given leads.
-
-        Suffixes that are equal within the text are settled here and sent once, so periodic text stays small.
-        """
-        anchors = self.anchors(text)
-        anchors = anchors[np.isin(anchors[:, 1], leads)]
-        repeated = np.zeros(len(anchors), bool)
-        first_rows: dict[tuple[bytes, bytes], int] = {}
-        lead = self.lead
-        for row, (anchor, _, start, end) in enumerate(map(np.ndarray.tolist, anchors)):
-            first = first_rows.setdefault((text[anchor:end], text[start : anchor + lead][::-1]), row)
-            if first != row:
-                repeated[first] = repeated[row] = True
-
-        starts, ends = anchors[repeated, 2:].T
-        apart = starts[1:] > ends[:-1]
-        spans = zip([*starts[:1], *starts[1:][apart]], [*ends[:-1][apart], *ends[-1:]])
-        settled = [(None, start, end, None, None) for start, end in spans]
-        return (settled + [(anchors[row, 0], None, None, *strings) for strings, row in first_rows.items()],)
+            yield base + anchors, hashes[anchors], base + bounds[:-1], base + bounds[1:] + self.size - 1
 
     def compare(self, bucket: pa.Table, cut_by: str | None) -> pa.Table:
         """Find the windows that repeat within a bucket, and pass on those that may have an equal in another.
