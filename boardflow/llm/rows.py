@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from boardflow.sources.dataset import table_path
 
 _BATCH_BYTES = 2 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,6 +95,17 @@ def with_batch_results(
             for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]):
                 yield compute(*batch[start:end].flatten())
 
+    _limit_transfers(rows.sparkSession)
     arguments = F.struct(*(value.alias(f"input_{number}") for number, value in enumerate(inputs)))
     # Behind a generator, the call is not copied into later filters, which would run it twice.
     return rows.drop(*StructType.fromDDL(columns).names).select("*", F.inline(F.array(compute_columns(arguments))))
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size.
+
+    At Spark's 64 MB, the copies on both sides take hundreds of MB outside an executor's heap. The setting is read
+    when a query runs, so it has to stay in the session. It changes no result.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
