@@ -77,7 +77,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     sketches = nodes.select("node", "row_key", "n_shingles", "block_share", "bands", "signature")
     members, member_count = materialize_counted(members.join(sketches, "node"))
     facts = members.groupBy("hub").agg(F.expr("ceil(sum(block_share)) AS blocks"), F.expr("min(n_shingles) AS fewest"))
-    return salted_join(members, facts, ["hub"], row_count=member_count)
+    return salted_join(members, materialize(facts), ["hub"], row_count=member_count)
 
 
 def _links(members: DataFrame, minhash: MinHash) -> DataFrame:
