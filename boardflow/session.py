@@ -30,6 +30,10 @@ def build_session(app_name: str, master: str | None = None, **settings: str) ->
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A load or micro-batch generates more than the 100 classes that Spark keeps, and every stream has a class
+        # loader of its own. With these two, each batch runs the code that the one before it compiled.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **settings})
     return (builder.master(master) if master else builder).getOrCreate()
