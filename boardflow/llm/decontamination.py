@@ -22,78 +22,50 @@ from boardflow.llm.rows import (
     with_findings,
     with_row_results,
 )
+from boardflow.llm.wu_manber import WuManber
 from boardflow.session import materialize
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 1 << 20
+# The index of a block of prose takes about five times this size.
+BLOCK_BYTES = 16 << 20
 
+# What an item adds to a block besides its id and text, so that a block of tiny items is bounded too.
+_ITEM_BYTES = 32
 _MATCH_COLUMNS = "n_words long, matches array<struct<start: long, end: long, item_id: string>>"
 _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
 _NORMAL_FORM = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 
-Words = tuple[bytes, ...]
 Item = tuple[str | None, bytes]
 
 
-def split_words(text: bytes) -> Words:
+def split_words(text: bytes) -> list[bytes]:
     """The runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case."""
-    return tuple(text.translate(_NORMAL_FORM).split())
-
-
-class WuManber:
-    """A search for many patterns that all have the same number of words."""
-
-    def __init__(self, patterns: Iterable[Words], length: int):
-        self.length = length
-        self.block = min(3, (length + 1) // 2)
-        self.longest_shift = length - self.block + 1
-        # How far a window that ends in a block may move before the block could be part of a pattern.
-        self.shifts: dict[Words, int] = {}
-        self.by_suffix: dict[Words, list[Words]] = {}
-        for pattern in patterns:
-            self.by_suffix.setdefault(pattern[-self.block :], []).append(pattern)
-            for end in range(self.block, length + 1):
-                block = pattern[end - self.block : end]
-                self.shifts[block] = min(self.shifts.get(block, length), length - end)
-
-    def search(self, words: Words) -> Iterator[tuple[int, Words]]:
-        """The start and pattern of every occurrence, from left to right."""
-        end = self.length
-        while end <= len(words):
-            suffix = words[end - self.block : end]
-            shift = self.shifts.get(suffix, self.longest_shift)
-            if not shift and (window := words[end - self.length : end]) in self.by_suffix[suffix]:
-                yield end - self.length, window
-            end += shift or 1
+    return text.translate(_NORMAL_FORM).split()
 
 
 class BenchmarkIndex:
     """The windows of some items. Each length has a search of its own, so short items shorten no other shifts."""
 
     def __init__(self, items: Iterable[Item], window_words: int):
-        self.items_of: dict[Words, list[str | None]] = {}
+        ids, texts = defaultdict(list), defaultdict(list)
         for item_id, text in items:
             if words := split_words(text):
-                starts = range(max(len(words) - window_words, 0) + 1)
-                for window in {words[start : start + window_words] for start in starts}:
-                    self.items_of.setdefault(window, []).append(item_id)
-        by_length = defaultdict(list)
-        for window in self.items_of:
-            by_length[len(window)].append(window)
-        self.searches = [WuManber(windows, length) for length, windows in by_length.items()]
+                length = min(len(words), window_words)
+                ids[length].append(item_id)
+                texts[length].append(b" ".join(words))
+        self.searches = [(WuManber(texts[length], length), ids[length]) for length in texts]
 
     def match(self, text: bytes) -> tuple[int, list[tuple]]:
         """The number of words, and (start, end, item_id) for each run of an item's overlapping windows."""
         words, runs = split_words(text), []
-        for search in self.searches:
+        for search, ids in self.searches:
             latest = {}
-            for start, window in search.search(words):
-                for item_id in self.items_of[window]:
-                    if item_id in latest and latest[item_id][1] > start:
-                        latest[item_id][1] = start + len(window)
-                    else:
-                        latest[item_id] = [start, start + len(window), item_id]
-                        runs.append(latest[item_id])
+            for start, item in search.search(words):
+                if item in latest and latest[item][1] > start:
+                    latest[item][1] = start + search.length
+                else:
+                    latest[item] = [start, start + search.length, ids[item]]
+                    runs.append(latest[item])
         return len(words), [tuple(run) for run in runs]
 
 
@@ -141,11 +113,12 @@ def find_contamination(
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Item]]:
     """The distinct items in blocks. They are fetched one partition of about a block's size at a time."""
     items = benchmark.select(F.col("item_id").cast("string"), bytes_of("text").alias("text")).where("length(text) > 0")
-    total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    items = items.withColumn("weight", F.length("text") + F.length(bytes_of("item_id")) + _ITEM_BYTES)
+    partitions = (items.agg(F.sum("weight")).first()[0] or 0) // block_bytes + 1
     block, size = [], 0
-    for item_id, text in items.repartition(total_bytes // block_bytes + 1, *items.columns).distinct().toLocalIterator():
+    for item_id, text, weight in items.repartition(partitions, *items.columns).distinct().toLocalIterator():
         block.append((item_id, bytes(text)))
-        size += len(text)
+        size += weight
         if size >= block_bytes:
             yield block
             block, size = [], 0

@@ -1,19 +1,23 @@
 """Benchmark decontamination against a search at every position."""
 
 import hashlib
+import pickle
+from unittest import mock
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from boardflow.llm.decontamination import (
     BLOCK_BYTES,
-    WuManber,
+    BenchmarkIndex,
     benchmark_contamination,
     drop_contaminated,
     find_contamination,
 )
+from boardflow.llm.wu_manber import WuManber
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import prose, stored_rows, table, with_odd_rows, words
@@ -22,12 +26,31 @@ RESULT = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 LETTERS = st.sampled_from([b"a", b"b", b"c"])
 
 
-@given(st.integers(1, 7).flatmap(lambda size: st.sets(st.tuples(*[LETTERS] * size), min_size=1)), st.lists(LETTERS))
-def test_shifts_skip_no_occurrence(patterns, noise):
-    size = len(min(patterns))
-    text = (*noise, *min(patterns), *noise, *max(patterns))
-    expected = [(at, run) for at, run in enumerate(brute_force.runs(text, size)) if run in patterns]
-    assert list(WuManber(patterns, size).search(text)) == expected
+@pytest.mark.parametrize("hash_of", [xxh32_intdigest, lambda text: text.count(b"a")], ids=["real", "colliding"])
+@given(size=st.integers(1, 7), noise=st.lists(LETTERS), data=st.data())
+def test_shifts_skip_no_occurrence_and_equal_hashes_add_none(hash_of, size, noise, data):
+    items = data.draw(st.lists(st.lists(LETTERS, min_size=size).map(tuple), min_size=1))
+    text = (*noise, *min(items), *noise, *max(items))
+    patterns = [set(brute_force.runs(item, size)) for item in items]
+    places = enumerate(brute_force.runs(text, size))
+    expected = [(at, item) for at, run in places for item in range(len(items)) if run in patterns[item]]
+    with mock.patch("boardflow.llm.wu_manber.xxh32_intdigest", hash_of):
+        assert list(WuManber([b" ".join(item) for item in items], size).search(text)) == expected
+
+
+def test_a_pattern_does_not_match_the_start_of_its_last_word():
+    with mock.patch("boardflow.llm.wu_manber.xxh32_intdigest", lambda text: 0):
+        assert list(WuManber([b"one twofold"], 2).search([b"one", b"two", b"one", b"twofold"])) == [(2, 0)]
+
+
+def test_the_index_stays_within_a_few_times_its_text():
+    items = [(str(seed), prose(200, seed).encode()) for seed in range(500)]
+    assert len(pickle.dumps(BenchmarkIndex(items, 10))) < 7 * sum(len(text) for _, text in items)
+
+
+def test_a_repetitive_item_gives_one_match_in_a_repetitive_text():
+    index = BenchmarkIndex([("1", b"no " * 20_000)], 10)
+    assert index.match(b"No, " * 50_000) == (50_000, [(0, 50_000, "1")])
 
 
 def test_the_dataset_matches_brute_force_without_a_shuffle(spark, medium_data):
