@@ -14,6 +14,7 @@ from urllib.parse import quote
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_START = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 14
+_VERSION = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _DIGESTS = {"md5": hashlib.md5, "sha1": hashlib.sha1, "sha256": hashlib.sha256, "sha512": hashlib.sha512}
 _CONTROL_CHARACTER = re.compile(r"[\x00-\x1f\x7f]")
@@ -65,17 +66,31 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
 
 
 def _inflate_member(file: BinaryIO, chunk: bytes) -> tuple[bytes, int, bytes]:
-    """The content and stored length of the member that starts with `chunk`, and the bytes read beyond it."""
-    inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+    """The content and stored length of the member that starts with `chunk`, and the bytes read beyond it.
+
+    Content that has outgrown its record is no longer kept, so a whole archive in one member takes little memory.
+    """
+    inflater, content, length = zlib.decompressobj(_GZIP), bytearray(), 0
     while chunk:
-        parts.append(inflater.decompress(chunk))
+        inflated = inflater.decompress(chunk)
+        if _is_within_record(content):
+            content += inflated
         length += len(chunk)
         if inflater.eof:
-            return b"".join(parts), length - len(inflater.unused_data), inflater.unused_data
+            return bytes(content), length - len(inflater.unused_data), inflater.unused_data
         chunk = file.read(_READ_BYTES)
     raise EOFError("the file ends inside a gzip member")
 
 
+def _is_within_record(content: bytearray) -> bool:
+    """Whether the bytes can be one record, or the start of one."""
+    if not _VERSION.startswith(content[: len(_VERSION)]):
+        return False
+    if (head_end := content.find(_BLANK_LINE)) < 0:
+        return True
+    return len(content) <= head_end + (_stated_length(_headers(content[:head_end])) or 0) + 2 * len(_BLANK_LINE)
+
+
 def _find_member(file: BinaryIO, offset: int) -> tuple[int, bytes]:
     """Where the next gzip header from `offset` on starts, or else the file ends, and the bytes read from there."""
     file.seek(offset)
@@ -88,20 +103,29 @@ def _find_member(file: BinaryIO, offset: int) -> tuple[int, bytes]:
     return offset, b""
 
 
+def _headers(head: bytes | bytearray) -> dict[str, str]:
+    lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\r\n")
+    fields = (line.partition(":") for line in lines[1:])
+    return {name.strip().lower(): value.strip(" \t") for name, _, value in fields}
+
+
+def _stated_length(headers: Mapping[str, str]) -> int | None:
+    length = headers.get("content-length", "")
+    return int(length) if re.fullmatch("[0-9]{1,18}", length) else None
+
+
 def _parse(record: Record, content: bytes) -> Record:
-    head, _, rest = content.partition(_BLANK_LINE)
-    version, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\r\n")
-    if not version.startswith("WARC/"):
+    if not content.startswith(_VERSION):
         record.problem = "not_warc"
         return record
-    fields = (line.partition(":") for line in lines)
-    headers = record.headers = {name.strip().lower(): value.strip(" \t") for name, _, value in fields}
+    head, _, rest = content.partition(_BLANK_LINE)
+    headers = record.headers = _headers(head)
 
-    length = headers.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or rest[int(length) :] != _BLANK_LINE:
+    length = _stated_length(headers)
+    if length is None or rest[length:] != _BLANK_LINE:
         record.problem = "wrong_length"
         return record
-    block = rest[: int(length)]
+    block = rest[:length]
     is_http = headers.get("content-type", "").lower().startswith("application/http")
     record.payload = block.partition(_BLANK_LINE)[2] if is_http else block
 

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,19 @@ def test_a_revisit_without_its_response_is_reported(spark, tmp_path):
 
 def test_no_pages_give_no_records(spark, tmp_path):
     assert archived_pages(spark, write_dataset(tmp_path, pages=table(spark, [], PAGES))).isEmpty()
+
+
+@pytest.mark.parametrize(("head", "problem"), [(b"WARC/1.1", "wrong_length"), (b"other", "not_warc")])
+def test_a_member_far_longer_than_its_record_is_reported_without_being_held(head, problem):
+    # Made up for the test: 30 MB follow a record of two bytes in the same member.
+    surplus = random.Random(1).randbytes(30 << 20)
+    member = gzip.compress(head + b"\r\nContent-Length: 2\r\n\r\nok\r\n\r\n" + surplus, 0)
+    archive = io.BytesIO(member + encode_record({"WARC-Target-URI": surplus[:50_000].hex()}, surplus[:100_000]))
+    tracemalloc.start()
+    try:
+        records = [(record.offset, record.problem, record.payload) for record in read_records(archive)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert records == [(0, problem, None), (len(member), None, surplus[:100_000])]
+    assert peak < 2 << 20
