@@ -21,9 +21,10 @@ from boardflow.llm.rows import bytes_of, read_corpus_table, with_row_results
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments
+    consent cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
 # Headings of comment sections, adverts and teasers, in English, French, German and Spanish.
 _FURNITURE_TITLE = re.compile(
@@ -36,6 +37,8 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 # Paragraphs, and the lists and tables of them that are a part of a text but never the container of one.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre".split())
 _GROUP_TAGS = frozenset("dl figure hgroup ol table tbody tfoot thead tr ul".split())
+# The elements that may be called "header" within a text.
+_TITLE_TAGS = HEADINGS | frozenset("caption th thead tr".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -150,12 +153,16 @@ class _ScoredPage:
                 points[container] += share * earned
                 if not (container := container_of[container.parent]):
                     break
-        return {
-            element: (earned + _ARTICLE_POINTS * (element.tag == "article"))
-            * (_CONTENT_FACTOR if _is_content(element) else 1)
-            * (1 - self._link_density(element))
-            for element, earned in points.items()
-        }
+        for element in filter(_is_content, points.keys() - self._teasers()):
+            points[element] = (points[element] + _ARTICLE_POINTS * (element.tag == "article")) * _CONTENT_FACTOR
+        return {element: earned * (1 - self._link_density(element)) for element, earned in points.items()}
+
+    def _teasers(self) -> set[Element]:
+        """The articles that begin with a link and lack a headline. Only their text speaks for them, not their tag."""
+        firsts = (block[0][0] for block in reversed(self.page.blocks))
+        first_of = {first.article: first for first in firsts if first not in self.furniture}
+        headlined = {element.article for element in self.page.elements if element.tag == "h1"}
+        return {article for article, first in first_of.items() if article and first.in_link} - headlined
 
     def main_elements(self) -> set[Element]:
         """The best container and its like siblings. Inside an `<article>`, that whole article and nothing else."""
@@ -165,11 +172,8 @@ class _ScoredPage:
         best_score = self.scores[best]
         while best.parent and best.parent.tag not in _GROUP_TAGS and self.chars[best.parent] == self.chars[best]:
             best = best.parent
-        article = best
-        while article and article.tag != "article":
-            article = article.parent
         siblings = (e for e in self.page.elements if e.parent is best.parent and self._continues(e, best, best_score))
-        return self._with_descendants([article] if article else [best, *siblings]) - self.furniture
+        return self._with_descendants([best.article] if best.article else [best, *siblings]) - self.furniture
 
     def _continues(self, sibling: Element, best: Element, best_score: float) -> bool:
         if self.scores.get(sibling, 0) >= max(_SIBLING_POINTS, _SIBLING_SHARE * best_score):
@@ -181,10 +185,11 @@ class _ScoredPage:
 
 
 def _names(element: Element) -> set[str]:
-    if not element.attributes:
+    """The words of the class and id. Those in code only colour it, and an id in a heading repeats its text."""
+    if not element.attributes or element.in_code:
         return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    anchor = "" if element.block.tag in HEADINGS else element.attributes.get("id", "")
+    return {word.lower() for word in _NAME_WORD.findall(f"{element.attributes.get('class', '')} {anchor}")}
 
 
 def _is_content(element: Element) -> bool:
@@ -192,11 +197,12 @@ def _is_content(element: Element) -> bool:
 
 
 def _is_furniture(element: Element) -> bool:
-    """The header directly inside an article holds its headline, and so belongs to it."""
+    """The header of an article, or of one of its sections or tables, holds a title and so belongs to it."""
     attributes = element.attributes
     marks = _FURNITURE_TAGS & {element.tag} | _FURNITURE_NAMES & _names(element)
+    holds_title = element.article and (element.parent.tag in ("article", "section") or element.tag in _TITLE_TAGS)
     return bool(
-        (marks - {"header"} if element.parent.tag == "article" else marks)
+        (marks - {"header"} if holds_title else marks)
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"

@@ -41,7 +41,7 @@ _LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 
 
 class Element:
-    """A node of the page. Its `block` is the nearest block element around it, itself included."""
+    """A node of the page. Its `block` and `article` are the nearest such elements around it, itself included."""
 
     def __init__(self, tag: str, attributes: str = "", parent: Element | None = None):
         self.tag = tag
@@ -49,6 +49,8 @@ class Element:
         self.parent = parent
         self.block = parent.block if parent and tag not in BLOCK_TAGS else self
         self.in_link = (tag == "a" and "href" in self.attributes) or bool(parent and parent.in_link)
+        self.in_code = tag in ("code", "pre") or bool(parent and parent.in_code)
+        self.article = self if tag == "article" else parent and parent.article
 
 
 @dataclass

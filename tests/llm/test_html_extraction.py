@@ -17,6 +17,7 @@ ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Short.</p>"
 TEXT = f"Title\n{ONE}\n{TWO}\nShort."
 LINKS = "".join(f'<li><a href="/{number}">Section number {number}, and more</a>' for number in range(30))
 COMMENTS = f"<article><p>{OTHER}</p><p>{OTHER}</p></article>" * 8
+TEASERS = '<article><h2><a href="/next">Next</a></h2><p>What else happened this week, in short.</p></article>' * 2
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>{ARTICLE}</article>"
@@ -34,6 +35,8 @@ LAYOUTS = {
     f'<form><p>Subscribe</p></form><p hidden>x<p style="display: none">y<p>Short.</article>',
     "sections": f"<article><header><h1>Title</h1></header><section><p>{ONE}<p>{TWO}</section><section>Short.</section>",
     "siblings": f"<div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div><p>Short.</p><div><ul>{LINKS}</ul></div></div>",
+    "teasers": f"<div><div>{ARTICLE}</div></div><div>{TEASERS}</div>",
+    "comment_list": f'<div>{ARTICLE}<ol class="commentlist"><li><p>{OTHER}</p></li></ol></div>',
     "line_breaks": f"<div><ul>{LINKS}</ul></div><div>Title<br>{ONE}<br><br>{TWO}<BR/>Short.</div>",
 }
 
@@ -61,6 +64,21 @@ def test_markup_becomes_blocks_of_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<h2 id="share-prices">Share prices</h2>', "Share prices"),
+        ('<h2 class="section-header"><span id="Cookies">Cookies</span></h2>', "Cookies"),
+        ("<section><header><h2>Method</h2></header><p>Stir.</section>", "Method\nStir."),
+        ('<table><tr class="header"><th>Year<tr><td>1999</table>', "Year\n1999"),
+        ('<pre><code>x = 1 <span class="token comment"># why</span></code></pre>', "x = 1 # why"),
+    ],
+    ids=["anchor", "inner_anchor", "section_header", "table_header", "code_comment"],
+)
+def test_parts_of_an_article_that_are_named_like_furniture_stay(part, text):
+    assert main_text(f"<article>{ARTICLE}{part}</article><footer>{OTHER}</footer>") == f"{TEXT}\n{text}"
+
+
 @given(st.lists(st.sampled_from([*'<>/pa"= ', "li", "td", "<div>", "<article>", "</", "<!--"])))
 def test_no_markup_makes_it_fail(parts):
     assert "\n\n" not in main_text("".join(parts))
