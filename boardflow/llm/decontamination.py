@@ -26,7 +26,7 @@ from boardflow.llm.wu_manber import WuManber
 from boardflow.session import materialize
 
 WINDOW_WORDS = 10
-# The index of a block of prose takes about five times this size.
+# The index of a block of prose takes about six times this size.
 BLOCK_BYTES = 16 << 20
 
 # What an item adds to a block besides its id and text, so that a block of tiny items is bounded too.
