@@ -35,3 +35,8 @@ SELECT topic, partition_no, msg_offset,
         ELSE 'no_key' END AS reason,
     octet_length(msg_value)::int AS value_bytes
 FROM messages WHERE image_key IS NULL"""
+
+# Without the partition, the offset and the key's text, which are open.
+BROKER_REPUBLISH_SQL = f"""
+WITH {CHANGES}
+SELECT topic, row_key, lsn, op, octet_length(msg_value)::int AS value_bytes FROM changes"""

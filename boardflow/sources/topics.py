@@ -32,6 +32,7 @@ class KafkaTopics:
 
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
+        self.servers = servers
         self.connection = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def reader_options(self, topics: Sequence[str], max_rows: int | None = None) -> dict[str, str]:
@@ -41,6 +42,14 @@ class KafkaTopics:
     def writer_options(self) -> dict[str, str]:
         return {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.connection}
 
+    def read(self, topics: Sequence[str]) -> DataFrame:
+        return from_kafka_layout(self.spark.read.load(format="kafka", **self.reader_options(topics)))
+
+    def send(self, messages: DataFrame) -> None:
+        """Send messages to the partitions that they name. Those of one task arrive in its order."""
+        records = to_kafka_layout(messages, "CAST(partition_no AS int) AS partition")
+        records.write.save(format="kafka", mode="append", **self.writer_options())
+
     def stream(self, topics: Sequence[str], max_rows: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(topics, max_rows))
         return from_kafka_layout(reader.load())
@@ -61,9 +70,9 @@ def from_kafka_layout(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_layout(messages: DataFrame) -> DataFrame:
-    """The columns that Spark's Kafka writer takes. The broker chooses partitions by key, and gives new offsets."""
-    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+def to_kafka_layout(messages: DataFrame, *more_columns: str) -> DataFrame:
+    """The columns that Spark's Kafka writer takes. Without a `partition` the key chooses one. Offsets are new."""
+    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value", *more_columns)
 
 
 def offsets_behind(source_progress: Mapping[str, Mapping | None]) -> int:
