@@ -8,6 +8,7 @@ element is an end mark made from the value's own hash. Only a complete value lea
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 _REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+# All text from the last match to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_NUMBER_MARK = uuid.uuid4().hex
 
 
 def allow_repeated_names(spark: SparkSession) -> None:
@@ -70,3 +74,24 @@ def json_type_name(sql_type: Column) -> Column:
         "'DOUBLE', 'number', 'BOOLEAN', 'boolean', 'OBJECT', 'object', 'ARRAY', 'array')"
     )
     return F.try_element_at(names, F.regexp_extract(sql_type, "^[A-Z]+", 0))
+
+
+def members_of(value: Column) -> Column:
+    """A variant's members by name; null unless it is an object."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def with_object(members: Column, name: str, inner_members: Column) -> Column:
+    """The members, with the one of this name set to the object of `inner_members`."""
+    others = F.map_filter(members, lambda other, _: other != name)
+    return F.map_concat(others, F.create_map(F.lit(name), F.to_variant_object(inner_members)))
+
+
+def quote_numbers(text: Column) -> Column:
+    """Valid JSON with its numbers as marked strings. A variant would round long ones, and write 5.0 as 5."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquote_numbers(text: Column) -> Column:
+    """Undo `quote_numbers`."""
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
