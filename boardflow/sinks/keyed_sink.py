@@ -22,6 +22,7 @@ class KeyedSink:
     """
 
     def __init__(self, spark: SparkSession, path: str, table: CapturedTable):
+        self.path = path
         self.table = table
         self.store = Store(spark, path)
         self.entries = Table(
@@ -45,6 +46,10 @@ class KeyedSink:
         live = self.store.read(self.entries).where("is_deleted IS NOT TRUE")
         return live.select(*self.table.sink_columns, *more_columns)
 
+    def counts_by(self, column: str) -> DataFrame:
+        """The `count` of rows per value of a text column, as of one commit."""
+        return self.rows().groupBy(column).count()
+
     def quarantined(self) -> DataFrame:
         return self.store.read(self.refused)
 

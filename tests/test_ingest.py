@@ -149,7 +149,8 @@ def test_a_load_goes_on_after_tracking_rows_that_the_database_refuses(spark, tmp
     report = load_tracking_files(spark, files, None, str(tmp_path / "table"), database)
     assert (report.inserted, report.rejected, sorted(column(events.read(), "job_id"))) == (4, 1, list("1245"))
     refused = SourceTable(spark, str(tmp_path / "table"), TRACKING).quarantined()
-    assert_same_rows(refused.drop("text"), [(1, 4, "refused by the database with SQLSTATE 22001")])
+    reason = "A truncation error was encountered trying to shrink VARCHAR 'too long' to length 4."
+    assert_same_rows(refused.drop("text"), [(1, 4, f"refused by the database with SQLSTATE 22001: {reason}")])
 
 
 def test_a_key_too_long_for_the_database_is_quarantined(spark, tmp_path):
