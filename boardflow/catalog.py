@@ -18,6 +18,7 @@ JOB_PACKAGES = ("ingest", "capture", "replication", "streaming", "history", "qua
 _PARSERS = {
     str | None: str,
     int: int,
+    int | None: int,
     bool: lambda text: {"true": True, "false": False}[text.lower()],
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,

@@ -112,3 +112,8 @@ WITH {CHANGES}
 SELECT topic, partition_no, count(*) AS messages, count(image_key) AS decoded_rows,
     min(msg_offset) AS first_offset, max(msg_offset) + 1 AS next_offset
 FROM messages GROUP BY ALL"""
+
+LIVE_SINK_DASHBOARD_SQL = f"""
+SELECT minor_category, count(*) FILTER (job_id IN (SELECT job_id FROM search_sink)) AS first_count,
+    count(*) AS job_count
+FROM ({SEARCH_STREAM_TO_SINK_SQL}) GROUP BY 1 ORDER BY job_count DESC"""
