@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardflow.capture.publish import ALLOW_LIST, publish_snapshots
+from boardflow.capture.publish import ALLOW_LIST, TOPIC_PARTITIONS, publish_snapshots
+from boardflow.capture.replay import replay_dead_letters
+from boardflow.capture.republish import republish_changes
 from boardflow.catalog import dataset_jobs, parse_settings, settings_of, takes_database
 from boardflow.ingest.quote_aware import load_quoted_files
 from boardflow.ingest.repair import repair_files
 from boardflow.ingest.search_load import load_search_files
 from boardflow.ingest.source_table import SourceTable, set_offsets
 from boardflow.ingest.tracking_load import load_tracking_files
-from boardflow.plans.flows import run_search_flow, run_tracking_flow
+from boardflow.plans.flows import run_search_flow, run_tracking_database_flow, run_tracking_flow
 from boardflow.plans.streams import STREAMS, StreamSetup
 from boardflow.replication.apply import apply_changes
 from boardflow.replication.restore import backfill, resync
-from boardflow.reports.postings import category_counts
 from boardflow.schemas import CAPTURED_TABLES, SEARCH, TRACKING, CapturedTable
 from boardflow.session import build_session, materialize
 from boardflow.sinks.database import Database, DatabaseTable
@@ -30,6 +32,7 @@ from boardflow.sinks.store import Store
 from boardflow.sources.dataset import read_table
 from boardflow.sources.exports import read_progress_files
 from boardflow.sources.topics import KafkaTopics, MessageSource, TopicFolder
+from boardflow.streaming.dashboard import Dashboard
 from boardflow.streaming.file_arrivals import watch_landing_folder
 from boardflow.streaming.health import HealthMonitor
 from boardflow.streaming.job import RunOptions
@@ -39,6 +42,7 @@ from boardflow.streaming.topic_copy import copy_topics, send_to_kafka
 TABLES = {"search": SEARCH, "tracking": TRACKING}
 # Credentials come from the environment, which keeps them out of process lists and shell histories.
 JDBC_VARIABLES = {"user": "BOARDFLOW_JDBC_USER", "password": "BOARDFLOW_JDBC_PASSWORD"}
+SOURCE_JDBC_VARIABLES = {"user": "BOARDFLOW_SOURCE_JDBC_USER", "password": "BOARDFLOW_SOURCE_JDBC_PASSWORD"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -133,9 +137,26 @@ def _send(args: Namespace) -> None:
     send_to_kafka(TopicFolder(_spark(), args.topics), kafka, args.checkpoint, args.interval).awaitTermination()
 
 
+def _republish(args: Namespace) -> None:
+    """Publish each change of a topic folder once and in log order, to a new folder and from there to Kafka."""
+    spark = _spark()
+    broker = KafkaTopics(spark, args.broker, dict(args.kafka_option)) if args.broker else None
+    messages, target = TopicFolder(spark, args.topics).read(), TopicFolder(spark, args.folder)
+    _deliver(republish_changes(messages, target, args.partitions, broker), args.output)
+
+
+def _replay(args: Namespace) -> None:
+    """Mend a topic folder's misshapen messages, and publish them to another folder for the sink streams."""
+    print(replay_dead_letters(TopicFolder(_spark(), args.topics).read(), TopicFolder(_spark(), args.folder)))
+
+
 def _dashboard(args: Namespace) -> None:
     """Count the postings per minor category in a search sink, also while a stream fills it."""
-    _deliver(category_counts(open_sink(_spark(), args.sink, SEARCH, _database(args)).rows()), args.output)
+    dashboard = Dashboard(_spark(), args.sink, _database(args))
+    if args.refresh_seconds:
+        dashboard.follow(lambda counts: _deliver(counts, None), wait=lambda: time.sleep(args.refresh_seconds))
+    else:
+        _deliver(dashboard.refresh().drop("first_count"), args.output)
 
 
 def _apply(args: Namespace) -> None:
@@ -159,6 +180,15 @@ def _flow(args: Namespace) -> None:
     _deliver(run(_spark(), args.files, args.folder), args.output)
 
 
+def _database_flow(args: Namespace) -> None:
+    """Take bar-separated tracking files through a source and a sink database, and account for each line."""
+    source = Database(args.source_url, _credentials(SOURCE_JDBC_VARIABLES))
+    sink = Database(args.sink_url, _credentials(JDBC_VARIABLES))
+    options = RunOptions(args.max_rows, sample_rows=args.sample)
+    outcomes = run_tracking_database_flow(_spark(), args.files, args.folder, source, sink, args.offsets, options)
+    _deliver(outcomes, args.output)
+
+
 def _show(args: Namespace) -> None:
     """Show or export one table of a store."""
     store = Store(_spark(), args.store)
@@ -175,9 +205,12 @@ def _spark() -> SparkSession:
     return build_session("boardflow")
 
 
+def _credentials(variables: Mapping[str, str]) -> dict[str, str]:
+    return {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
+
+
 def _database(args: Namespace) -> Database | None:
-    properties = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
-    return Database(args.jdbc_url, properties) if args.jdbc_url else None
+    return Database(args.jdbc_url, _credentials(JDBC_VARIABLES)) if args.jdbc_url else None
 
 
 def _source(args: Namespace) -> MessageSource:
@@ -207,6 +240,7 @@ _ARGUMENTS = {
     "kind": {"choices": TABLES},
     "names": {"nargs": "+", "choices": STREAMS},
     "--allow": {"nargs": "+", "default": ALLOW_LIST, "help": "tables to capture, as schema.table"},
+    "--broker": {"metavar": "SERVERS", "help": "send the records to this Kafka cluster"},
     "--data-dir": {"help": "a dataset folder"},
     "--interval": {"help": "keep running with a batch at this interval, such as '10 seconds'"},
     "--jdbc-url": {"help": f"the database of the table; credentials come from {' and '.join(JDBC_VARIABLES.values())}"},
@@ -215,7 +249,9 @@ _ARGUMENTS = {
     "--max-rows": {"type": int, "help": "the most messages per batch"},
     "--offsets": {"help": "the store that holds each file's offset"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
+    "--partitions": {"type": int, "default": TOPIC_PARTITIONS, "help": "the partitions of each new topic"},
     "--postings": {"help": "a Parquet dump of the postings, for the streams that look them up"},
+    "--refresh-seconds": {"type": float, "help": "keep showing the counts and their growth, with this pause"},
     "--sample": {"type": int, "default": 0, "metavar": "ROWS", "help": "log each batch's schema and first rows"},
     "--set": {**_ASSIGNMENTS, "help": "a parameter of the job"},
     "--stall-seconds": {"type": float, "default": 600, "help": "alert after this long without a finished batch"},
@@ -251,11 +287,15 @@ def _parser() -> ArgumentParser:
     add("stream", _stream, "names", "folder", "checkpoints", *reading, *options, one_of=sources)
     add("copy-topics", _copy_topics, "data_dir", "checkpoint", *reading, one_of=sources)
     add("send", _send, "topics", "servers", "checkpoint", "--kafka-option", "--interval")
-    add("dashboard", _dashboard, "sink", "--jdbc-url", "--output")
+    add("republish", _republish, "topics", "folder", "--partitions", "--broker", "--kafka-option", "--output")
+    add("replay", _replay, "topics", "folder")
+    add("dashboard", _dashboard, "sink", "--jdbc-url", "--refresh-seconds", "--output")
     add("apply", _apply, "kind", "topics", "sink", "--jdbc-url")
     add("resync", _resync, "kind", "dump", "sink", "--jdbc-url")
     add("backfill", _backfill, "kind", "dump", "sink", "--jdbc-url")
     add("flow", _flow, "kind", "files", "folder", "--output")
+    flow_options = ("--offsets", "--max-rows", "--sample", "--output")
+    add("database-flow", _database_flow, "files", "folder", "source_url", "sink_url", *flow_options)
     add("show", _show, "store", "table", "--output")
     add("unused", _unused, "store")
     return parser

@@ -162,3 +162,19 @@ def test_messages_are_sent_in_kafkas_layout(spark, run, tmp_path, monkeypatch):
     assert asked["kafka.bootstrap.servers"] == "broker.example:9092"
     sent = spark.read.parquet(str(tmp_path / "sent"))
     assert [row.asDict() for row in sent.collect()] == [{"topic": SEARCH.topic, "key": b"k", "value": b"v"}]
+
+
+def test_changes_are_republished_and_dead_letters_replayed(spark, run, tmp_path, capsys):
+    misshapen = message(change("c", "b", 2)["msg_value"].replace(b"job_id", b"JOB_ID"))
+    TopicFolder(spark, str(tmp_path / "topic")).append("all", messages(spark, [change("c", "a", 1), misshapen]))
+    run("republish", tmp_path / "topic", tmp_path / "ordered", "--partitions", 2, "--output", tmp_path / "records")
+    assert column(spark.read.parquet(str(tmp_path / "records")), "row_key") == ["a"]
+    run("replay", tmp_path / "topic", tmp_path / "replayed")
+    assert "mended=1, published=1, unusable=0" in capsys.readouterr().out
+
+
+def test_tracking_files_flow_through_two_databases(spark, run, tmp_path):
+    files = write_files(tmp_path / "in", {"1.txt": "job_id|ts\na|1\n"})
+    urls = [Database.embedded(spark).url for _ in range(2)]
+    run("database-flow", files, tmp_path / "flow", *urls, "--sample", 1, "--output", tmp_path / "lines")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "lines")).select("outcome", "job_id"), [("stored", "a")])
