Split texts into words more cheaply in license_labels

Symptom: license_labels took 290 CPU seconds a GB on 0.51 GB of documents (JVM 284, Python 0, GC 5).
Evidence: The two stages that split texts took 98 and 45 JVM seconds. Timed alone, the word pattern, which tries four ranges on each character, and translate were the dearest expressions.
Fix: List the separators one by one, so that Java looks them up in a table. Use lower instead of translate where the templates are ASCII and cannot tell the two apart.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 725 -> 324 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5953 -> 1325 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 69 -> 20 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 320 -> 237 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from boardflow.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from boardflow.llm.rows import document_key, read_corpus_table, text_of
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, because Java looks single characters up in a table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 GRAM_WORDS = 3
 # The templates are broadcast.
 MAX_TEMPLATE_CHARS = 4_000_000
@@ -42,7 +44,7 @@ def scan_licenses(
     """
     places, facts = _template_tables(docs.sparkSession, templates)
     texts = docs.select("doc_id", document_key(), text_of("text").alias("text"))
-    votes = _grams(texts, "row_key").join(F.broadcast(places), "hash").where("gram = template_gram")
+    votes = _grams(texts, templates, "row_key").join(F.broadcast(places), "hash").where("gram = template_gram")
     diagonals = votes.groupBy("row_key", "template", F.expr("at - template_at AS diagonal")).agg(
         F.collect_set("template_at").alias("votes")
     )
@@ -57,9 +59,21 @@ def scan_licenses(
     return counted.join(found, "row_key", "left").select("doc_id", "n_words", licenses)
 
 
-def _grams(texts: DataFrame, key: str) -> DataFrame:
+def _lowered(text: Column, templates: Sequence[Template]) -> Column:
+    """A text with A to Z in lower case, for comparison with the templates.
+
+    `lower` is several times faster than `translate`, but also changes letters beyond ASCII. Templates in ASCII
+    cannot tell, as only the Kelvin sign would turn into plain ASCII. The collation keeps the JVM's locale out.
+    """
+    if not all(template.text.isascii() for template in templates):
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    text = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def _grams(texts: DataFrame, templates: Sequence[Template], key: str) -> DataFrame:
     """(key, at, gram, hash) for every run of `GRAM_WORDS` words."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = _lowered(F.col("text"), templates)
     words = texts.select(key, F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     count = F.greatest(F.size("words") - GRAM_WORDS + 1, F.lit(0))
     shifted = (F.slice("words", offset + 1, count).alias(f"word_{offset}") for offset in range(GRAM_WORDS))
@@ -73,7 +87,8 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template]) -> tupl
         raise ValueError(f"expected templates of up to {MAX_TEMPLATE_CHARS} characters in all")
     rows = (_template_row(number, template) for number, template in enumerate(templates))
     table = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-    return _grams(table, "template").toDF("template", "template_at", "template_gram", "hash"), table.drop("text")
+    places = _grams(table, templates, "template").toDF("template", "template_at", "template_gram", "hash")
+    return places, table.drop("text")
 
 
 def _template_row(number: int, template: Template) -> Column:
