Look word triples up by hash first in license_labels

Symptom: license_labels took 188 CPU seconds a GB on 0.51 GB of documents (JVM 183, Python 0, GC 4), most of it in the voting stage.
Evidence: The plan showed the three words in the join key beside their hash, so every triple of the corpus was copied into a key and hashed a second time. The stage took 65 JVM seconds.
Fix: A semi join on the 64-bit hash alone drops the triples that no template has. The exact join still confirms the rest.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 725 -> 324 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5953 -> 1325 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 69 -> 20 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 320 -> 237 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -44,7 +44,9 @@ def scan_licenses(
     """
     places, facts = _template_tables(docs.sparkSession, templates)
     texts = docs.select("doc_id", document_key(), text_of("text").alias("text"))
-    votes = _grams(texts, templates, "row_key").join(F.broadcast(places), "hash").where("gram = template_gram")
+    # Spark makes the words part of the exact join's key, which is costly to build. Few grams get past the hash alone.
+    grams = _grams(texts, templates, "row_key").join(F.broadcast(places), "hash", "left_semi")
+    votes = grams.join(F.broadcast(places), "hash").where("gram = template_gram")
     diagonals = votes.groupBy("row_key", "template", F.expr("at - template_at AS diagonal")).agg(
         F.collect_set("template_at").alias("votes")
     )
